@@ -125,19 +125,24 @@ def double_ratio(num: str | Column, den: str | Column) -> Column:
     return F.when(d != 0, col(num).cast("double") / d)
 
 
-def _normalize_names(s: pd.Series) -> pd.Series:
-    import unicodedata
+def _name_normalizer():
+    # Built in a factory so the function is shipped to Python workers by
+    # value and does not require the package to be installed there.
+    def normalize(s: pd.Series) -> pd.Series:
+        import unicodedata
 
-    def one(v):
-        if v is None:
-            return None
-        v = unicodedata.normalize("NFC", v)
-        return " ".join(v.split()).lower()
+        def one(v):
+            if v is None:
+                return None
+            v = unicodedata.normalize("NFC", v)
+            return " ".join(v.split()).lower()
 
-    return s.map(one, na_action="ignore").astype(object)
+        return s.map(one, na_action="ignore").astype(object)
 
+    return normalize
 
-name_key = F.pandas_udf(_normalize_names, T.StringType())
+
+name_key = F.pandas_udf(_name_normalizer(), T.StringType())
 name_key.__doc__ = (
     "Matching key of a hand-typed name: Unicode NFC, trimmed, inner white-space"
     " runs collapsed to one space, Unicode lower case.  NULL stays NULL.  Spark"

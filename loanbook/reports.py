@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import marts
+from loanbook.plans import marts, metrics
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables
 from loanbook.session import run_folder
@@ -112,3 +112,116 @@ def roll_rate(spark: SparkSession, base: str) -> DataFrame:
     df = marts.roll_rate(_tables(spark, base), CFG)
     df = df.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
     return _publish(spark, "roll_rate", df, marts.ROLL_RATE_COLUMNS, ["snapshot_month"])
+
+
+# --------------------------------------------------------------------------- metrics
+def portfolio_volume(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.portfolio_volume(_tables(spark, base), CFG)
+
+
+def loan_count(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.loan_count(_tables(spark, base), CFG)
+
+
+def portfolio_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.portfolio_at_risk(_tables(spark, base), CFG)
+
+
+def par30_branch_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.par30_branch_pivot(_tables(spark, base), CFG)
+
+
+def dpd_bucket_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.dpd_bucket_distribution(_tables(spark, base), CFG)
+
+
+def approx_distinct_borrowers(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.approx_distinct_borrowers(_tables(spark, base), CFG)
+
+
+def approx_principal_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.approx_principal_quantiles(_tables(spark, base), CFG)
+
+
+def customer_exposure(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.customer_exposure(_tables(spark, base), CFG)
+
+
+def top_customer_concentration(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.top_customer_concentration(_tables(spark, base), CFG)
+
+
+def office_par_top10(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.office_par_top10(_tables(spark, base), CFG)
+
+
+def product_performance(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.product_performance(_tables(spark, base), CFG)
+
+
+def arrears_by_officer_name(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.arrears_by_officer_name(_tables(spark, base), CFG)
+
+
+def officer_portfolio_quality(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.officer_portfolio_quality(_tables(spark, base), CFG)
+
+
+def collection_workload(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.collection_workload(_tables(spark, base), CFG)
+
+
+def disbursement_summary(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.disbursement_summary(_tables(spark, base), CFG)
+
+
+def fpd_rate(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.fpd_rate(_tables(spark, base), CFG)
+
+
+def reserve_summary(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.reserve_summary(_tables(spark, base), CFG)
+
+
+def repayment_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.repayment_status_summary(_tables(spark, base), CFG)
+
+
+def roll_rate_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.roll_rate_matrix(_tables(spark, base), CFG)
+
+
+def flow_rates(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.flow_rates(_tables(spark, base), CFG)
+
+
+def vintage_curve(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.vintage_curve(_tables(spark, base), CFG)
+
+
+def vintage_triangle_wide(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.vintage_triangle_wide(_tables(spark, base), CFG)
+
+
+def cumulative_default_curve(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.cumulative_default_curve(_tables(spark, base), CFG)
+
+
+def client_status_quality(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.client_status_quality(_tables(spark, base), CFG)
+
+
+def early_warning_list(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.early_warning_list(_tables(spark, base), CFG)
+
+
+def loan_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.loan_lifetime_summary(_tables(spark, base), CFG)
+
+
+def survival_to_30_dpd(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.survival_to_30_dpd(_tables(spark, base), CFG)
+
+
+def markov_bucket_projection(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.markov_bucket_projection(_tables(spark, base), CFG)
