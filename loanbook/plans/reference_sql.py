@@ -244,3 +244,282 @@ pts AS (
 SELECT l.loan_id, p.snapshot_date, l.branch_id, p.principal, p.interest, p.dpd, p.principal_dpd
 FROM pts p JOIN eligible l ON l.loan_key = p.loan_key WHERE p.rn = 1
 """
+
+
+def _book_with(columns: str, first: str = "2025-07-01") -> str:
+    """The month-end book joined to columns of the loan master (``l.``-prefixed)."""
+    return f"""
+WITH {ELIGIBLE_CTE}, {book_cte(first=first)},
+bk AS (SELECT b.*, {columns} FROM book b JOIN status l ON l.loan_key = b.loan_key)
+"""
+
+
+PORTFOLIO_VOLUME = _book_with("l.branch_id") + """
+SELECT snapshot_date, branch_id, CAST(sum(principal) AS DECIMAL(28,2)) AS volume, count(*) AS loans
+FROM bk GROUP BY snapshot_date, branch_id
+"""
+
+LOAN_COUNT = _book_with("l.branch_id, l.client_status") + """
+SELECT snapshot_date, branch_id, client_status, count(*) FILTER (WHERE principal > 0) AS active_loans
+FROM bk GROUP BY snapshot_date, branch_id, client_status
+"""
+
+_PAR_SELECT = """
+SELECT snapshot_date, branch_id, CAST(sum(principal) AS DECIMAL(28,2)) AS volume,
+       CAST(sum(CASE WHEN dpd >= 1 THEN principal END) AS DECIMAL(28,2)) AS par1_principal,
+       CAST(sum(CASE WHEN dpd > 30 THEN principal END) AS DECIMAL(28,2)) AS par30_principal,
+       CAST(sum(CASE WHEN dpd > 90 THEN principal END) AS DECIMAL(28,2)) AS par90_principal
+FROM bk GROUP BY snapshot_date, branch_id
+"""
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CASE WHEN CAST({den} AS DOUBLE) <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END"
+
+
+PORTFOLIO_AT_RISK = _book_with("l.branch_id") + f"""
+, par AS ({_PAR_SELECT})
+SELECT *, {_ratio('par1_principal', 'volume')} AS par1_share, {_ratio('par30_principal', 'volume')} AS par30_share,
+       {_ratio('par90_principal', 'volume')} AS par90_share
+FROM par
+"""
+
+PAR30_BRANCH_PIVOT = _book_with("l.branch_id") + f"""
+, par AS ({_PAR_SELECT}),
+s AS (SELECT branch_id, snapshot_date, {_ratio('par30_principal', 'volume')} AS v FROM par)
+SELECT branch_id,
+""" + ",\n".join(
+    f"  max(CASE WHEN snapshot_date = last_day(DATE '{y}-{m:02d}-01') THEN v END) AS m_{y}_{m:02d}"
+    for y, m in [(2025, 7), (2025, 8), (2025, 9), (2025, 10), (2025, 11), (2025, 12),
+                 (2026, 1), (2026, 2), (2026, 3), (2026, 4), (2026, 5), (2026, 6)]) + """
+FROM s GROUP BY branch_id
+"""
+
+DPD_BUCKET_DISTRIBUTION = _book_with("1 AS one") + f"""
+SELECT snapshot_date, {_BUCKET_SQL.format(c='principal_dpd')} AS bucket, count(*) AS loans,
+       CAST(sum(principal) AS DECIMAL(28,2)) AS principal
+FROM bk GROUP BY ALL
+"""
+
+CUSTOMER_EXPOSURE = _book_with("l.customer_key") + """
+SELECT snapshot_date, customer_key, count(*) AS loans, count(*) FILTER (WHERE principal > 0) AS live_loans,
+       CAST(sum(principal) AS DECIMAL(28,2)) AS principal, max(dpd) AS max_dpd,
+       coalesce(bool_or(dpd > 0), false) AS in_arrears
+FROM bk WHERE customer_key IS NOT NULL GROUP BY snapshot_date, customer_key
+"""
+
+TOP_CUSTOMER_CONCENTRATION = _book_with("l.customer_key") + f"""
+, tot AS (SELECT snapshot_date, sum(principal) AS total FROM bk GROUP BY snapshot_date),
+ex AS (SELECT snapshot_date, customer_key, CAST(sum(principal) AS DECIMAL(28,2)) AS principal
+       FROM bk WHERE customer_key IS NOT NULL GROUP BY ALL HAVING sum(principal) IS NOT NULL),
+rk AS (SELECT e.*, CAST(row_number() OVER (PARTITION BY e.snapshot_date ORDER BY e.principal DESC, e.customer_key) AS INTEGER) AS rank,
+              {_ratio('e.principal', 't.total')} AS share
+       FROM ex e JOIN tot t USING (snapshot_date))
+SELECT snapshot_date, rank, customer_key, principal, share,
+       sum(share) OVER (PARTITION BY snapshot_date ORDER BY rank ROWS UNBOUNDED PRECEDING) AS cumulative_share
+FROM rk WHERE rank <= 20
+"""
+
+OFFICE_PAR_TOP10 = _book_with("l.branch_id, l.office_id") + f"""
+, o AS (SELECT snapshot_date, branch_id, office_id, CAST(sum(principal) AS DECIMAL(28,2)) AS volume,
+               coalesce(sum(CASE WHEN dpd > 30 THEN principal END), 0) AS par30
+        FROM bk WHERE office_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, {_ratio('par30', 'volume')} AS par30_share FROM o WHERE volume <> 0),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date
+                 ORDER BY par30_share DESC, volume DESC, branch_id, office_id) AS INTEGER) AS rank FROM r)
+SELECT snapshot_date, rank, branch_id, office_id, volume, par30_share FROM k WHERE rank <= 10
+"""
+
+PRODUCT_PERFORMANCE = _book_with("l.product_id") + f"""
+, stock AS (SELECT snapshot_date AS month_end, product_id, sum(principal) AS vol,
+                   count(*) FILTER (WHERE principal > 0) AS live,
+                   sum(CASE WHEN dpd > 30 THEN principal END) AS par30
+            FROM bk GROUP BY ALL),
+flow AS (SELECT CAST(last_day(disbursed_on) AS DATE) AS month_end, product_id, count(*) AS n, sum(amount) AS amt
+         FROM status WHERE disbursed_on {PERIOD} GROUP BY ALL),
+j AS (SELECT coalesce(s.month_end, f.month_end) AS month_end, coalesce(s.product_id, f.product_id) AS product_id,
+             CAST(coalesce(s.vol, 0) AS DECIMAL(28,2)) AS volume, coalesce(s.live, 0) AS live_loans,
+             coalesce(s.par30, 0) AS par30, coalesce(f.n, 0) AS disbursed_loans,
+             CAST(coalesce(f.amt, 0) AS DECIMAL(28,2)) AS disbursed_amount
+      FROM stock s FULL JOIN flow f ON s.month_end = f.month_end AND s.product_id = f.product_id)
+SELECT month_end, product_id, volume, live_loans, {_ratio('par30', 'volume')} AS par30_share,
+       disbursed_loans, disbursed_amount FROM j
+"""
+
+_OFFICER_AT_END = """
+, asg AS (
+  SELECT * FROM (
+    SELECT b.loan_key, b.snapshot_date, a.user_key, a.officer_type_id,
+           row_number() OVER (PARTITION BY b.loan_key, b.snapshot_date
+                              ORDER BY a.start_date DESC, a.user_key, a.officer_type_id NULLS LAST) AS rn
+    FROM bk b JOIN officer_assignments a ON a.loan_key = b.loan_key AND a.start_date <= b.snapshot_date
+     AND (a.end_date IS NULL OR b.snapshot_date <= a.end_date)) WHERE rn = 1
+),
+bo AS (SELECT b.*, a.user_key, a.officer_type_id FROM bk b LEFT JOIN asg a
+       ON a.loan_key = b.loan_key AND a.snapshot_date = b.snapshot_date)
+"""
+
+_ROLE = ("CASE WHEN officer_type_id = 5 THEN 'lawyer' WHEN officer_type_id = 6 THEN 'collector' "
+         "ELSE 'credit_officer' END")
+
+OFFICER_PORTFOLIO_QUALITY = _book_with("1 AS one") + _OFFICER_AT_END + f"""
+, g AS (SELECT snapshot_date, user_key, CASE WHEN user_key IS NULL THEN NULL ELSE {_ROLE} END AS officer_role,
+               count(*) AS loans, CAST(coalesce(sum(principal), 0) AS DECIMAL(28,2)) AS volume,
+               CAST(coalesce(sum(CASE WHEN dpd > 30 THEN principal END), 0) AS DECIMAL(28,2)) AS par30_principal
+        FROM bo GROUP BY ALL)
+SELECT g.snapshot_date, g.user_key, g.officer_role, u.full_name AS officer_name, g.loans, g.volume,
+       g.par30_principal, {_ratio('g.par30_principal', 'g.volume')} AS par30_share
+FROM g LEFT JOIN users u ON u.user_key = g.user_key
+"""
+
+COLLECTION_WORKLOAD = _book_with("1 AS one") + _OFFICER_AT_END + f"""
+SELECT snapshot_date, CASE WHEN user_key IS NULL THEN 'unassigned' ELSE {_ROLE} END AS role,
+       count(*) AS loans, CAST(coalesce(sum(principal), 0) AS DECIMAL(28,2)) AS overdue_principal,
+       count(*) FILTER (WHERE dpd > 90) AS over_90, avg(CAST(dpd AS DOUBLE)) AS mean_dpd
+FROM bo WHERE dpd > 0 GROUP BY ALL
+"""
+
+DISBURSEMENT_SUMMARY = f"""
+WITH {ELIGIBLE_CTE}
+SELECT CAST(date_trunc('month', disbursed_on) AS DATE) AS disbursement_month, client_status, product_id,
+       count(*) AS loans, CAST(sum(amount) AS DECIMAL(28,2)) AS amount,
+       count(*) FILTER (WHERE coalesce(closed_on = disbursed_on, false)) AS closed_same_day_loans,
+       avg(CAST(term_months AS DOUBLE)) AS average_term
+FROM status WHERE disbursed_on {PERIOD} GROUP BY ALL
+"""
+
+FPD_RATE = f"""
+WITH fpd AS ({FIRST_PAYMENT_DEFAULT})
+SELECT CAST(date_trunc('month', disbursed_on) AS DATE) AS cohort_month, client_status, count(*) AS loans,
+       count(*) FILTER (WHERE is_fpd) AS fpd_loans,
+       CAST(count(*) FILTER (WHERE is_fpd) AS DOUBLE) / count(*) AS fpd_rate
+FROM fpd GROUP BY ALL
+"""
+
+RESERVE_SUMMARY = f"""
+WITH {ELIGIBLE_CTE},
+r AS (SELECT r.*, CASE WHEN r.reserve_type_id IN (4, 5, 6) THEN 'classified' ELSE 'unclassified' END AS reserve_category
+      FROM reserves r JOIN eligible l ON l.loan_key = r.loan_key WHERE r.reserve_date {PERIOD}),
+g AS (
+  SELECT reserve_date, reserve_category, reserve_type_id, GROUPING(reserve_date, reserve_category, reserve_type_id) AS gid,
+         count(*) AS records, count(DISTINCT loan_id) AS loans,
+         CAST(sum(principal_reserve) AS DECIMAL(28,2)) AS principal_reserve,
+         CAST(sum(interest_reserve) AS DECIMAL(28,2)) AS interest_reserve
+  FROM r GROUP BY ROLLUP (reserve_date, reserve_category, reserve_type_id))
+SELECT reserve_date, CASE gid WHEN 0 THEN 'type' WHEN 1 THEN 'category' ELSE 'date' END AS level,
+       reserve_category, reserve_type_id, records, loans, principal_reserve, interest_reserve,
+       CAST(principal_reserve + interest_reserve AS DECIMAL(29,2)) AS total_reserve
+FROM g WHERE gid <> 7
+"""
+
+REPAYMENT_STATUS_SUMMARY = f"""
+WITH p AS ({PORTFOLIO_SNAPSHOTS})
+SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS snapshot_month, client_status, repayment_status,
+       count(*) AS snapshots, count(DISTINCT loan_id) AS loans, CAST(sum(principal) AS DECIMAL(28,2)) AS principal
+FROM p GROUP BY ALL
+"""
+
+ROLL_RATE_MATRIX = f"""
+WITH {ELIGIBLE_CTE}, {ROLL_RATE_CTE},
+g AS (SELECT snapshot_date, previous_bucket, current_bucket, count(*) AS loans,
+             CAST(coalesce(sum(principal), 0) AS DECIMAL(28,2)) AS principal
+      FROM roll_rate GROUP BY ALL)
+SELECT *, {_ratio('loans', 'sum(loans) OVER (PARTITION BY snapshot_date, previous_bucket)')} AS loan_share,
+       {_ratio('principal', 'sum(principal) OVER (PARTITION BY snapshot_date, previous_bucket)')} AS principal_share
+FROM g
+"""
+
+
+def _flow(a: str, b: str) -> str:
+    return _ratio(f"count(*) FILTER (WHERE previous_bucket = '{a}' AND current_bucket = '{b}')",
+                  f"count(*) FILTER (WHERE previous_bucket = '{a}')")
+
+
+FLOW_RATES = f"""
+WITH {ELIGIBLE_CTE}, {ROLL_RATE_CTE}
+SELECT snapshot_date, {_flow('0', '1-30')} AS flow_0, {_flow('1-30', '31-60')} AS flow_30,
+       {_flow('31-60', '61-90')} AS flow_60, {_flow('61-90', '90+')} AS flow_90, {_flow('1-30', '0')} AS cure
+FROM roll_rate GROUP BY snapshot_date
+"""
+
+VINTAGE_CURVE = f"""
+WITH v AS ({VINTAGE}),
+g AS (SELECT cohort_month, mob, count(*) AS loans, CAST(sum(amount) AS DECIMAL(28,2)) AS cohort_amount,
+             CAST(coalesce(sum(CASE WHEN dpd >= 1 THEN principal END), 0) AS DECIMAL(28,2)) AS overdue_1,
+             CAST(coalesce(sum(CASE WHEN dpd > 30 THEN principal END), 0) AS DECIMAL(28,2)) AS overdue_30
+      FROM v GROUP BY ALL)
+SELECT *, {_ratio('overdue_1', 'cohort_amount')} AS ratio_1, {_ratio('overdue_30', 'cohort_amount')} AS ratio_30 FROM g
+"""
+
+VINTAGE_TRIANGLE_WIDE = f"""
+WITH c AS ({VINTAGE_CURVE})
+SELECT cohort_month, """ + ", ".join(f"max(CASE WHEN mob = {k} THEN ratio_30 END) AS mob_{k}" for k in range(12)) + """
+FROM c GROUP BY cohort_month
+"""
+
+CUMULATIVE_DEFAULT_CURVE = f"""
+WITH v AS ({VINTAGE}),
+cells AS (SELECT DISTINCT cohort_month, mob FROM v),
+size AS (SELECT cohort_month, count(DISTINCT loan_id) AS loans FROM v GROUP BY cohort_month)
+SELECT c.cohort_month, c.mob, s.loans,
+       (SELECT count(DISTINCT v2.loan_id) FROM v v2 WHERE v2.cohort_month = c.cohort_month AND v2.mob <= c.mob
+          AND v2.dpd > 90) AS defaulted,
+       CAST((SELECT count(DISTINCT v2.loan_id) FROM v v2 WHERE v2.cohort_month = c.cohort_month AND v2.mob <= c.mob
+          AND v2.dpd > 90) AS DOUBLE) / s.loans AS cum_default_rate
+FROM cells c JOIN size s USING (cohort_month)
+"""
+
+CLIENT_STATUS_QUALITY = f"""
+WITH v AS ({VINTAGE}),
+f AS (SELECT CAST(date_trunc('month', disbursed_on) AS DATE) AS cohort_month, client_status,
+             CAST(count(*) FILTER (WHERE is_fpd) AS DOUBLE) / count(*) AS fpd_rate
+      FROM ({FIRST_PAYMENT_DEFAULT}) GROUP BY ALL),
+q AS (SELECT cohort_month, client_status, count(DISTINCT loan_id) AS loans,
+             {_ratio("count(*) FILTER (WHERE mob = 3 AND dpd > 30)", "count(*) FILTER (WHERE mob = 3)")} AS bad_3,
+             {_ratio("count(*) FILTER (WHERE mob = 6 AND dpd > 30)", "count(*) FILTER (WHERE mob = 6)")} AS bad_6
+      FROM v GROUP BY ALL)
+SELECT q.cohort_month, q.client_status, q.loans, f.fpd_rate, q.bad_3, q.bad_6
+FROM q LEFT JOIN f USING (cohort_month, client_status)
+"""
+
+EARLY_WARNING_LIST = f"""
+WITH {ELIGIBLE_CTE}, {book_cte(first="2026-04-01")},
+p AS (SELECT loan_id,
+             max(CASE WHEN snapshot_date = DATE '2026-04-30' THEN dpd END) AS dpd_m1,
+             max(CASE WHEN snapshot_date = DATE '2026-05-31' THEN dpd END) AS dpd_m2,
+             max(CASE WHEN snapshot_date = DATE '2026-06-30' THEN dpd END) AS dpd_now,
+             max(CASE WHEN snapshot_date = DATE '2026-06-30' THEN principal END) AS principal
+      FROM book GROUP BY loan_id)
+SELECT * FROM p WHERE dpd_m1 < dpd_m2 AND dpd_m2 < dpd_now
+"""
+
+LOAN_LIFETIME_SUMMARY = f"""
+WITH {ELIGIBLE_CTE}
+SELECT l.loan_id, l.disbursed_on, min(s.valid_from) AS first_state, max(s.valid_from) AS last_state,
+       max(s.dpd) AS max_dpd, min(CASE WHEN s.dpd > 30 THEN s.valid_from END) AS first_30,
+       min(CASE WHEN s.dpd > 90 THEN s.valid_from END) AS first_90,
+       CAST(min(CASE WHEN s.dpd > 30 THEN s.valid_from END) - l.disbursed_on AS INTEGER) AS days_to_30,
+       count(DISTINCT (s.valid_from, s.valid_to)) AS states
+FROM eligible l JOIN loan_states s ON s.loan_key = l.loan_key AND s.valid_from IS NOT NULL
+GROUP BY l.loan_key, l.loan_id, l.disbursed_on
+"""
+
+APPROX_DISTINCT_BORROWERS = None
+APPROX_PRINCIPAL_QUANTILES = None
+
+SURVIVAL_TO_30_DPD = f"""
+WITH {ELIGIBLE_CTE},
+d AS (SELECT * FROM status WHERE disbursed_on {PERIOD}),
+ev AS (SELECT loan_id, min(valid_from) AS e FROM loan_states WHERE dpd > 30 AND valid_from IS NOT NULL GROUP BY loan_id),
+sp AS (SELECT d.client_status, greatest(CAST(coalesce(ev.e, d.closed_on, DATE '2026-08-05') - d.disbursed_on AS INTEGER), 0) AS time,
+              ev.e IS NOT NULL AS event
+       FROM d LEFT JOIN ev USING (loan_id)),
+u AS (SELECT client_status, time, count(*) FILTER (WHERE event) AS dd FROM sp GROUP BY ALL HAVING count(*) FILTER (WHERE event) > 0),
+f AS (SELECT u.client_status, u.time, 1 - u.dd / (SELECT count(*) FROM sp WHERE sp.client_status = u.client_status AND sp.time >= u.time) AS factor FROM u),
+h AS (SELECT DISTINCT client_status, CAST(t AS INTEGER) AS t FROM sp, range(30, 361, 30) r(t))
+SELECT h.client_status, h.t,
+       (SELECT count(*) FROM sp WHERE sp.client_status = h.client_status AND sp.time >= h.t) AS at_risk,
+       coalesce((SELECT CASE WHEN min(factor) <= 0 THEN 0.0 ELSE exp(sum(ln(factor))) END FROM f
+                 WHERE f.client_status = h.client_status AND f.time <= h.t), 1.0) AS survival
+FROM h
+"""
