@@ -523,3 +523,180 @@ SELECT h.client_status, h.t,
                  WHERE f.client_status = h.client_status AND f.time <= h.t), 1.0) AS survival
 FROM h
 """
+
+VALIDATE_LOANS = """
+WITH k AS (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL GROUP BY loan_key HAVING count(*) > 1),
+i AS (SELECT loan_id FROM loans WHERE loan_id IS NOT NULL GROUP BY loan_id
+      HAVING count(DISTINCT loan_key) > 1 OR (count(loan_key) > 0 AND count(loan_key) < count(*))),
+r AS (
+  SELECT loan_key, loan_id, 'null_key' AS reason FROM loans WHERE loan_key IS NULL
+  UNION ALL SELECT loan_key, loan_id, 'repeated_key' FROM loans WHERE loan_key IN (SELECT loan_key FROM k)
+  UNION ALL SELECT loan_key, loan_id, 'loan_id_conflict' FROM loans
+            WHERE loan_id IS NULL OR loan_id IN (SELECT loan_id FROM i))
+SELECT * FROM r
+"""
+
+VALIDATE_LOAN_STATES = """
+WITH s AS (SELECT s.*, l.loan_key AS mk, l.loan_id AS mid FROM loan_states s LEFT JOIN loans l ON l.loan_key = s.loan_key)
+SELECT loan_key, loan_id, valid_from, valid_to, principal, interest, dpd, principal_dpd, loaded_at, 'unknown_loan' AS reason
+FROM s WHERE mk IS NULL
+UNION ALL SELECT loan_key, loan_id, valid_from, valid_to, principal, interest, dpd, principal_dpd, loaded_at, 'loan_id_mismatch'
+FROM s WHERE mk IS NOT NULL AND loan_id IS DISTINCT FROM mid
+UNION ALL SELECT loan_key, loan_id, valid_from, valid_to, principal, interest, dpd, principal_dpd, loaded_at, 'null_start'
+FROM s WHERE valid_from IS NULL
+UNION ALL SELECT loan_key, loan_id, valid_from, valid_to, principal, interest, dpd, principal_dpd, loaded_at, 'empty_range'
+FROM s WHERE valid_to IS NOT NULL AND valid_to <= valid_from
+"""
+
+DEDUPE_LOAN_STATES = "SELECT DISTINCT * FROM loan_states"
+
+HOT_LOAN_STATE_COMPACTION = f"""
+SELECT loan_key, loan_id, valid_from, valid_to, principal, interest, dpd, principal_dpd, loaded_at, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_key, valid_from ORDER BY {STATE_ORDER_SQL}, loaded_at DESC, loan_id DESC) AS rn,
+         count(*) OVER (PARTITION BY loan_key, valid_from) AS versions
+  FROM loan_states) WHERE rn = 1
+"""
+
+OVERLAPPING_STATES = """
+WITH r AS (SELECT DISTINCT loan_key, valid_from, valid_to FROM loan_states
+           WHERE NOT (valid_from IS NOT NULL AND valid_to IS NOT NULL AND valid_to <= valid_from))
+SELECT a.loan_key, a.valid_from, a.valid_to, count(*) AS other_ranges
+FROM r a JOIN r b ON a.loan_key = b.loan_key
+ AND NOT (a.valid_from IS NOT DISTINCT FROM b.valid_from AND a.valid_to IS NOT DISTINCT FROM b.valid_to)
+ AND (a.valid_from IS NULL OR b.valid_to IS NULL OR a.valid_from < b.valid_to)
+ AND (b.valid_from IS NULL OR a.valid_to IS NULL OR b.valid_from < a.valid_to)
+GROUP BY a.loan_key, a.valid_from, a.valid_to
+"""
+
+STATE_GAPS = """
+WITH r AS (SELECT loan_key, coalesce(valid_from, DATE '0001-01-01') AS a, coalesce(valid_to, DATE '9999-12-31') AS b
+           FROM loan_states WHERE NOT (valid_from IS NOT NULL AND valid_to IS NOT NULL AND valid_to <= valid_from)),
+s AS (SELECT loan_key, a, max(b) AS b FROM r GROUP BY loan_key, a),
+w AS (SELECT *, max(b) OVER (PARTITION BY loan_key ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM s)
+SELECT loan_key, reach AS gap_from, a AS gap_to, CAST(a - reach AS INTEGER) AS gap_days FROM w WHERE a > reach
+"""
+
+ORPHAN_REFERENCES = """
+SELECT 'loan_states' AS table_name, 'loan_key' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE loan_key IS NULL OR loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT loan_key) FILTER (WHERE loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL)) AS orphan_values
+FROM loan_states
+UNION ALL
+SELECT 'payment_schedule', 'loan_key', count(*),
+       count(*) FILTER (WHERE loan_key IS NULL OR loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL)),
+       count(DISTINCT loan_key) FILTER (WHERE loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL))
+FROM payment_schedule
+UNION ALL
+SELECT 'officer_assignments', 'loan_key', count(*),
+       count(*) FILTER (WHERE loan_key IS NULL OR loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL)),
+       count(DISTINCT loan_key) FILTER (WHERE loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL))
+FROM officer_assignments
+UNION ALL
+SELECT 'reserves', 'loan_key', count(*),
+       count(*) FILTER (WHERE loan_key IS NULL OR loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL)),
+       count(DISTINCT loan_key) FILTER (WHERE loan_key NOT IN (SELECT loan_key FROM loans WHERE loan_key IS NOT NULL))
+FROM reserves
+UNION ALL
+SELECT 'officer_assignments', 'user_key', count(*),
+       count(*) FILTER (WHERE user_key IS NULL OR user_key NOT IN (SELECT user_key FROM users WHERE user_key IS NOT NULL)),
+       count(DISTINCT user_key) FILTER (WHERE user_key NOT IN (SELECT user_key FROM users WHERE user_key IS NOT NULL))
+FROM officer_assignments
+"""
+
+LATE_ARRIVALS = """
+WITH r AS (
+  SELECT 'loan_states' AS table_name, valid_from AS d, loaded_at FROM loan_states WHERE valid_from IS NOT NULL
+  UNION ALL SELECT 'reserves', reserve_date, loaded_at FROM reserves),
+x AS (SELECT table_name, CAST(date_trunc('month', d) AS DATE) AS business_month,
+             CAST(CAST(timezone('UTC', loaded_at) AS DATE) - last_day(d) AS INTEGER) AS delay FROM r)
+SELECT table_name, business_month, count(*) AS rows, count(*) FILTER (WHERE delay > 5) AS late_rows,
+       max(delay) AS max_delay_days
+FROM x GROUP BY ALL
+"""
+
+RESTRUCTURED_LOANS = """
+WITH p AS (SELECT loan_key, instalment_no FROM payment_schedule WHERE pay_date IS NOT NULL
+           GROUP BY ALL HAVING count(DISTINCT pay_date) >= 2),
+c AS (SELECT loan_key, count(*) AS changed_instalments FROM p GROUP BY loan_key),
+m AS (SELECT loan_key, max(pay_date) AS last_pay_date FROM payment_schedule GROUP BY loan_key)
+SELECT c.loan_key, l.loan_id, l.branch_id, c.changed_instalments, m.last_pay_date
+FROM c JOIN m USING (loan_key) JOIN loans l USING (loan_key)
+"""
+
+BITEMPORAL_STATE_AS_OF = f"""
+SELECT loan_key, loan_id, valid_from, valid_to, principal, interest, dpd, principal_dpd FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_key ORDER BY {STATE_ORDER_SQL}) AS rn
+  FROM loan_states
+  WHERE loaded_at <= TIMESTAMPTZ '2026-04-05 00:00:00+00'
+    AND (valid_from IS NULL OR valid_from <= DATE '2026-03-31')
+    AND (valid_to IS NULL OR DATE '2026-03-31' < valid_to)) WHERE rn = 1
+"""
+
+RESERVES_LATEST_VERSION = """
+SELECT loan_key, loan_id, reserve_date, reserve_type_id, reserve_type_name, principal_reserve, interest_reserve,
+       reserve_reason, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_key, reserve_date
+      ORDER BY loaded_at DESC, principal_reserve DESC, interest_reserve DESC, reserve_type_id DESC NULLS LAST,
+               reserve_type_name ASC NULLS LAST, reserve_reason ASC NULLS LAST, loan_id ASC NULLS LAST) AS rn
+  FROM reserves) WHERE rn = 1
+"""
+
+PAYMENT_SCHEDULE_CURRENT = """
+SELECT loan_key, instalment_no, pay_date, amount_due, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_key, instalment_no
+      ORDER BY loaded_at DESC, pay_date DESC NULLS LAST, amount_due DESC) AS rn
+  FROM payment_schedule) WHERE rn = 1
+"""
+
+ASSIGNMENT_AS_OF = """
+SELECT a.loan_key, a.user_key, a.officer_type_id,
+       CASE WHEN a.officer_type_id = 5 THEN 'lawyer' WHEN a.officer_type_id = 6 THEN 'collector'
+            ELSE 'credit_officer' END AS officer_role,
+       u.full_name AS officer_name, a.start_date
+FROM (SELECT *, row_number() OVER (PARTITION BY loan_key ORDER BY start_date DESC, user_key, officer_type_id NULLS LAST) AS rn
+      FROM officer_assignments
+      WHERE start_date <= DATE '2026-06-30' AND (end_date IS NULL OR DATE '2026-06-30' <= end_date)) a
+LEFT JOIN users u ON u.user_key = a.user_key
+WHERE a.rn = 1
+"""
+
+
+def _name_key_sql(c: str) -> str:
+    return f"lower(regexp_replace(trim(nfc_normalize({c})), '\\s+', ' ', 'g'))"
+
+
+RESERVE_TYPE_NAME_CHECK = f"""
+SELECT reserve_type_id, {_name_key_sql('reserve_type_name')} AS name_key, count(*) AS rows,
+       count(DISTINCT reserve_type_name) AS spellings
+FROM reserves GROUP BY ALL
+"""
+
+ARREARS_BY_OFFICER_NAME = f"""
+WITH {ELIGIBLE_CTE}, {book_cte(first="2026-06-01")},
+b AS (SELECT k.*, {_name_key_sql('l.originating_officer')} AS officer_key FROM book k JOIN eligible l USING (loan_key))
+SELECT officer_key, count(*) AS loans, count(*) FILTER (WHERE dpd > 0) AS overdue_loans,
+       CAST(coalesce(sum(CASE WHEN dpd > 0 THEN principal END), 0) AS DECIMAL(28,2)) AS overdue_principal
+FROM b GROUP BY officer_key
+"""
+
+OFFICER_RESPONSIBILITY_SEGMENTS = """
+WITH a AS (SELECT DISTINCT loan_key, user_key, start_date, end_date, officer_type_id FROM officer_assignments),
+span AS (SELECT loan_key, min(start_date) AS lo,
+                max(greatest(start_date, coalesce(end_date + INTERVAL 1 DAY, start_date))) AS hi
+         FROM a GROUP BY loan_key),
+days AS (SELECT loan_key, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d, hi FROM span),
+resp AS (
+  SELECT * FROM (
+    SELECT d.loan_key, d.d, d.hi, a.user_key, a.officer_type_id,
+           row_number() OVER (PARTITION BY d.loan_key, d.d
+                              ORDER BY a.start_date DESC, a.user_key, a.officer_type_id NULLS LAST) AS rn
+    FROM days d JOIN a ON a.loan_key = d.loan_key AND a.start_date <= d.d AND (a.end_date IS NULL OR d.d <= a.end_date))
+  WHERE rn = 1),
+g AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY loan_key, user_key, officer_type_id ORDER BY d) AS INTEGER) AS grp
+      FROM resp)
+SELECT loan_key, min(d) AS segment_from, CASE WHEN max(d) = max(hi) THEN NULL ELSE max(d) END AS segment_to,
+       user_key, officer_type_id,
+       CASE WHEN officer_type_id = 5 THEN 'lawyer' WHEN officer_type_id = 6 THEN 'collector'
+            ELSE 'credit_officer' END AS officer_role
+FROM g GROUP BY loan_key, user_key, officer_type_id, grp
+"""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import marts, metrics
+from loanbook.plans import marts, metrics, quality
 from loanbook.sources import sinks
-from loanbook.sources.tables import LoanTables
+from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
 
 CFG = ReportConfig()
@@ -225,3 +225,89 @@ def survival_to_30_dpd(spark: SparkSession, base: str) -> DataFrame:
 
 def markov_bucket_projection(spark: SparkSession, base: str) -> DataFrame:
     return metrics.markov_bucket_projection(_tables(spark, base), CFG)
+
+
+# --------------------------------------------------------------------------- data quality
+def validate_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Clean and quarantine tables of the loan master; returns the quarantine."""
+    loans = read_table(spark, base, "loans", validate=True)
+    clean, quarantine = quality.validate_loans(loans)
+    folder = run_folder(spark, "validate_loans")
+    sinks.replace_table(clean, f"{folder}/loans_clean")
+    sinks.replace_table(quarantine, f"{folder}/loans_quarantine")
+    return sinks.read_current(spark, f"{folder}/loans_quarantine")
+
+
+def validate_loan_states(spark: SparkSession, base: str) -> DataFrame:
+    """Clean and quarantine tables of the state history; returns the quarantine."""
+    t = _tables(spark, base)
+    clean, quarantine = quality.validate_loan_states(t.loan_states, t.loans)
+    folder = run_folder(spark, "validate_loan_states")
+    sinks.replace_table(clean, f"{folder}/loan_states_clean")
+    sinks.replace_table(quarantine, f"{folder}/loan_states_quarantine")
+    return sinks.read_current(spark, f"{folder}/loan_states_quarantine")
+
+
+def dedupe_loan_states(spark: SparkSession, base: str) -> DataFrame:
+    df = quality.dedupe_states(_tables(spark, base).loan_states)
+    return _publish(spark, "dedupe_loan_states", df, df.columns)
+
+
+def hot_loan_state_compaction(spark: SparkSession, base: str) -> DataFrame:
+    df = temporal.compact_states(_tables(spark, base).loan_states).select(
+        *temporal.STATE_COLUMNS, "versions")
+    return _publish(spark, "hot_loan_state_compaction", df, df.columns)
+
+
+def overlapping_states(spark: SparkSession, base: str) -> DataFrame:
+    return quality.overlapping_states(_tables(spark, base).loan_states)
+
+
+def state_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return quality.state_gaps(_tables(spark, base).loan_states)
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_references(_tables(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return quality.late_arrivals(t.loan_states, t.reserves)
+
+
+def reserve_type_name_check(spark: SparkSession, base: str) -> DataFrame:
+    return quality.reserve_type_name_check(_tables(spark, base).reserves)
+
+
+def restructured_loans(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return quality.restructured_loans(t.payment_schedule, t.loans)
+
+
+def bitemporal_state_as_of(spark: SparkSession, base: str) -> DataFrame:
+    import datetime as dt
+
+    return quality.bitemporal_state_as_of(_tables(spark, base).loan_states, dt.date(2026, 3, 31),
+                                          dt.datetime(2026, 4, 5))
+
+
+def reserves_latest_version(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all reserve rows into a fresh current-reserves table."""
+    table = f"{run_folder(spark, 'reserves_latest_version')}/reserves_current"
+    merged = quality.merge_latest_reserves(None, _tables(spark, base).reserves)
+    sinks.replace_table(merged, table)
+    return sinks.read_current(spark, table).select(*quality.RESERVE_COLUMNS)
+
+
+def payment_schedule_current(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all schedule rows into a fresh current-schedule table."""
+    table = f"{run_folder(spark, 'payment_schedule_current')}/schedule_current"
+    merged = quality.merge_current_schedule(None, _tables(spark, base).payment_schedule)
+    sinks.replace_table(merged, table)
+    return sinks.read_current(spark, table).select(*quality.SCHEDULE_COLUMNS)
+
+
+def officer_responsibility_segments(spark: SparkSession, base: str) -> DataFrame:
+    df = quality.officer_responsibility_segments(_tables(spark, base).officer_assignments)
+    return _publish(spark, "officer_responsibility_segments", df, df.columns)
