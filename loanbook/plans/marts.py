@@ -45,7 +45,15 @@ def in_period(c: str, cfg: ReportConfig):
 
 
 def loans_with_status(t: LoanTables, cfg: ReportConfig) -> DataFrame:
-    """Eligible loans of all dates with their client status."""
+    """Eligible loans of all dates with their client status.
+
+    When a run has already materialised this table (``t.status``, see
+    :func:`loanbook.plans.jobs.refresh_all_marts`) it is reused, so every mart
+    of the run reads one and the same status per loan.
+    """
+    shared = getattr(t, "status", None)
+    if shared is not None:
+        return shared
     return with_client_status(eligible_loans(t.loans, cfg.excluded_products))
 
 

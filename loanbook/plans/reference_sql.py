@@ -700,3 +700,39 @@ SELECT loan_key, min(d) AS segment_from, CASE WHEN max(d) = max(hi) THEN NULL EL
             ELSE 'credit_officer' END AS officer_role
 FROM g GROUP BY loan_key, user_key, officer_type_id, grp
 """
+
+PORTFOLIO_INCREMENTAL_REFRESH = PORTFOLIO_SNAPSHOTS
+LOAN_RESERVES_INCREMENTAL_APPEND = LOAN_RESERVES
+
+RISK_DASHBOARD = f"""
+WITH {ELIGIBLE_CTE}, {book_cte()},
+bk AS (SELECT b.*, l.branch_id FROM book b JOIN eligible l USING (loan_key)),
+disb AS (SELECT CAST(last_day(disbursed_on) AS DATE) AS month_end, branch_id, count(*) AS n, sum(amount) AS amt
+         FROM status WHERE disbursed_on {PERIOD} GROUP BY ALL),
+par AS (SELECT snapshot_date AS month_end, branch_id, sum(principal) AS vol,
+               sum(CASE WHEN dpd > 30 THEN principal END) AS par30 FROM bk GROUP BY ALL),
+fpd AS (SELECT CAST(last_day(disbursed_on) AS DATE) AS month_end, branch_id, count(*) FILTER (WHERE is_fpd) AS f,
+               count(*) AS c FROM ({FIRST_PAYMENT_DEFAULT}) GROUP BY ALL),
+res AS (SELECT reserve_date AS month_end, branch_id, sum(principal_reserve + interest_reserve) AS r
+        FROM ({LOAN_RESERVES}) WHERE reserve_date = last_day(reserve_date) GROUP BY ALL),
+k AS (SELECT month_end, branch_id FROM disb UNION SELECT month_end, branch_id FROM par
+      UNION SELECT month_end, branch_id FROM fpd UNION SELECT month_end, branch_id FROM res)
+SELECT k.month_end, k.branch_id, coalesce(disb.n, 0) AS disbursed_loans,
+       CAST(coalesce(disb.amt, 0) AS DECIMAL(28,2)) AS disbursed_amount,
+       CAST(coalesce(par.vol, 0) AS DECIMAL(28,2)) AS volume,
+       CAST(coalesce(par.par30, 0) AS DECIMAL(28,2)) AS par30_principal,
+       {_ratio('coalesce(par.par30, 0)', 'coalesce(par.vol, 0)')} AS par30_share,
+       coalesce(fpd.f, 0) AS fpd_loans, coalesce(fpd.c, 0) AS fpd_cohort,
+       CAST(coalesce(res.r, 0) AS DECIMAL(29,2)) AS reserve
+FROM k LEFT JOIN disb USING (month_end, branch_id) LEFT JOIN par USING (month_end, branch_id)
+LEFT JOIN fpd USING (month_end, branch_id) LEFT JOIN res USING (month_end, branch_id)
+"""
+
+REFRESH_ALL_MARTS = f"""
+SELECT 'disbursements' AS mart, (SELECT count(*) FROM ({DISBURSEMENTS})) AS row_count
+UNION ALL SELECT 'portfolio_snapshots', (SELECT count(*) FROM ({PORTFOLIO_SNAPSHOTS}))
+UNION ALL SELECT 'loan_reserves', (SELECT count(*) FROM ({LOAN_RESERVES}))
+UNION ALL SELECT 'first_payment_default', (SELECT count(*) FROM ({FIRST_PAYMENT_DEFAULT}))
+UNION ALL SELECT 'vintage', (SELECT count(*) FROM ({VINTAGE}))
+UNION ALL SELECT 'roll_rate', (SELECT count(*) FROM ({ROLL_RATE}))
+"""

@@ -9,12 +9,14 @@ the written table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import marts, metrics, quality
+from loanbook.plans import jobs, marts, metrics, quality
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -311,3 +313,38 @@ def payment_schedule_current(spark: SparkSession, base: str) -> DataFrame:
 def officer_responsibility_segments(spark: SparkSession, base: str) -> DataFrame:
     df = quality.officer_responsibility_segments(_tables(spark, base).officer_assignments)
     return _publish(spark, "officer_responsibility_segments", df, df.columns)
+
+
+# --------------------------------------------------------------------------- batch jobs
+# Load-time marks at which the incremental reports split the history into
+# separate runs, so the result shows the merge across run boundaries.
+INCREMENTAL_RUN_MARKS = (dt.datetime(2025, 1, 1), dt.datetime(2025, 10, 1), dt.datetime(2026, 4, 1), None)
+
+
+def refresh_all_marts(spark: SparkSession, base: str) -> DataFrame:
+    warehouse = run_folder(spark, "refresh_all_marts")
+    return jobs.refresh_all_marts(_tables(spark, base), warehouse, CFG)
+
+
+def risk_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{run_folder(spark, 'risk_dashboard')}/risk_dashboard"
+    jobs.replace_months(jobs.risk_dashboard(_tables(spark, base), CFG), table, "month_end")
+    cols = ["month_end", "branch_id", "disbursed_loans", "disbursed_amount", "volume", "par30_principal",
+            "par30_share", "fpd_loans", "fpd_cohort", "reserve"]
+    return sinks.read_current(spark, table).select(*cols)
+
+
+def portfolio_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{run_folder(spark, 'portfolio_incremental_refresh')}/portfolio"
+    t = _tables(spark, base)
+    for mark in INCREMENTAL_RUN_MARKS:
+        jobs.refresh_portfolio(t, table, mark, CFG)
+    return jobs.read_portfolio(spark, table)
+
+
+def loan_reserves_incremental_append(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{run_folder(spark, 'loan_reserves_incremental_append')}/loan_reserves"
+    t = _tables(spark, base)
+    for mark in INCREMENTAL_RUN_MARKS:
+        jobs.append_new_reserves(t, table, mark, CFG)
+    return jobs.read_appended(spark, table, marts.RESERVE_COLUMNS)
