@@ -504,8 +504,6 @@ FROM eligible l JOIN loan_states s ON s.loan_key = l.loan_key AND s.valid_from I
 GROUP BY l.loan_key, l.loan_id, l.disbursed_on
 """
 
-APPROX_DISTINCT_BORROWERS = None
-APPROX_PRINCIPAL_QUANTILES = None
 
 SURVIVAL_TO_30_DPD = f"""
 WITH {ELIGIBLE_CTE},

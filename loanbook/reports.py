@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import jobs, marts, metrics, quality
+from loanbook.plans import jobs, marts, metrics, models, quality
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -348,3 +348,7 @@ def loan_reserves_incremental_append(spark: SparkSession, base: str) -> DataFram
     for mark in INCREMENTAL_RUN_MARKS:
         jobs.append_new_reserves(t, table, mark, CFG)
     return jobs.read_appended(spark, table, marts.RESERVE_COLUMNS)
+
+
+def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.default_probability_model(_tables(spark, base), CFG)
