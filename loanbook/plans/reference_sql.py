@@ -734,3 +734,18 @@ UNION ALL SELECT 'first_payment_default', (SELECT count(*) FROM ({FIRST_PAYMENT_
 UNION ALL SELECT 'vintage', (SELECT count(*) FROM ({VINTAGE}))
 UNION ALL SELECT 'roll_rate', (SELECT count(*) FROM ({ROLL_RATE}))
 """
+
+DISPLAY_LABELS = f"""
+WITH p AS ({PORTFOLIO_SNAPSHOTS})
+SELECT customer_id AS "ID клиента", loan_id AS "ID кредита", product_id AS "ID продукта",
+       snapshot_date AS "Дата среза", principal AS "Остаток по ОД", interest AS "Остаток по процентам",
+       dpd AS "Кол-во дней просрочки",
+       CASE client_status WHEN 'new' THEN 'Новый' WHEN 'repeat' THEN 'Повторный' END AS "Статус клиента",
+       CASE repayment_status WHEN 'none_repaid' THEN 'Нет' WHEN 'some_repaid' THEN 'Да'
+            WHEN 'not_overdue' THEN 'Просрочки нет' END AS "Погашения по просроченному кредиту",
+       officer_name AS "Сотрудник",
+       CASE officer_role WHEN 'lawyer' THEN 'Юрист' WHEN 'collector' THEN 'Коллектор'
+            WHEN 'credit_officer' THEN 'КС' END AS "Тип сотрудника",
+       branch_id AS "ID филиала", office_id AS "ID отделения"
+FROM p
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import jobs, marts, metrics, models, quality
+from loanbook.plans import display, jobs, marts, metrics, models, quality
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -79,7 +79,10 @@ def assignment_as_of(spark: SparkSession, base: str, day=None) -> DataFrame:
 
 # --------------------------------------------------------------------------- marts
 def disbursements(spark: SparkSession, base: str) -> DataFrame:
-    df = marts.disbursements(_tables(spark, base), CFG)
+    """The disbursement mart; stops first if the loan master breaks its key rules."""
+    t = _tables(spark, base)
+    quality.assert_loan_keys(t.loans)
+    df = marts.disbursements(t, CFG)
     return _publish(spark, "disbursements", df, marts.DISBURSEMENT_COLUMNS)
 
 
@@ -352,3 +355,8 @@ def loan_reserves_incremental_append(spark: SparkSession, base: str) -> DataFram
 
 def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
     return models.default_probability_model(_tables(spark, base), CFG)
+
+
+def display_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The portfolio mart as the dashboard shows it: display names and labels."""
+    return display.with_display_labels(marts.portfolio_snapshots(_tables(spark, base), CFG), "portfolio_snapshots")
