@@ -105,41 +105,29 @@ def overlapping_states(states: DataFrame) -> DataFrame:
     """Distinct non-empty ranges of a loan that share a day with another of its ranges.
 
     For a range [a, b) the overlapping others number
-    ``#(starts < b) - #(ends <= a) - 1``; both counts come from running
-    counts over one sorted event stream per loan, so no pairs are formed.
+    ``#(starts < b) - #(ends <= a) - 1``.  Starts and ends are counted per
+    loan and day (partial aggregates), turned into running counts by a
+    window over a loan's distinct days -- bounded by the calendar, however
+    often the loan was restated -- and attached to each range by equi-joins
+    on (loan, day).  No pairs of ranges are ever formed.
     """
-    r = (states.select("loan_key", "valid_from", "valid_to").distinct()
-         .where(~(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()
-                  & (F.col("valid_to") <= F.col("valid_from")))))
-    a = F.coalesce(F.col("valid_from"), _low())
-    b = F.coalesce(F.col("valid_to"), _high())
-    base = r.select("loan_key", "valid_from", "valid_to", a.alias("_a"), b.alias("_b"))
-    # kind orders events at the same day: 0 = an end (counts for "end <= a"),
-    # 1 = a range asking "#ends <= a" and "#starts < b", 2 = a start.
-    ends = base.select("loan_key", F.col("_b").alias("_day"), F.lit(0).alias("_kind"),
-                       F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-                       F.lit("end").alias("_what"))
-    starts = base.select("loan_key", F.col("_a").alias("_day"), F.lit(2).alias("_kind"),
-                         F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-                         F.lit("start").alias("_what"))
-    ask_a = base.select("loan_key", F.col("_a").alias("_day"), F.lit(1).alias("_kind"),
-                        "valid_from", "valid_to", F.lit("ask_a").alias("_what"))
-    ask_b = base.select("loan_key", F.col("_b").alias("_day"), F.lit(1).alias("_kind"),
-                        "valid_from", "valid_to", F.lit("ask_b").alias("_what"))
-    events = ends.unionByName(starts).unionByName(ask_a).unionByName(ask_b)
-    w = (Window.partitionBy("loan_key").orderBy("_day", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    counted = events.select(
-        "loan_key", "valid_from", "valid_to", "_what",
-        F.sum(F.when(F.col("_what") == "end", 1).otherwise(0)).over(w).alias("_ends"),
-        F.sum(F.when(F.col("_what") == "start", 1).otherwise(0)).over(w).alias("_starts"))
-    # At an ask_a row, _ends = #ends <= a.  At an ask_b row, _starts = #starts < b
-    # (starts on day b sort after the ask).
-    per_range = counted.where(F.col("_what").startswith("ask")).groupBy("loan_key", "valid_from", "valid_to").agg(
-        F.max(F.when(F.col("_what") == "ask_a", F.col("_ends"))).alias("_e"),
-        F.max(F.when(F.col("_what") == "ask_b", F.col("_starts"))).alias("_s"))
-    other = (F.col("_s") - F.col("_e") - 1).cast("bigint")
-    return per_range.select("loan_key", "valid_from", "valid_to", other.alias("other_ranges")).where(
+    empty = F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))
+    r = states.where(~empty).select("loan_key", "valid_from", "valid_to").distinct()
+    r = r.select("*", F.coalesce(F.col("valid_from"), _low()).alias("_a"),
+                 F.coalesce(F.col("valid_to"), _high()).alias("_b"))
+    marks = (r.select("loan_key", F.col("_a").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_e"))
+             .unionByName(r.select("loan_key", F.col("_b").alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_e"))))
+    per_day = marks.groupBy("loan_key", "_day").agg(F.sum("_s").alias("_starts"), F.sum("_e").alias("_ends"))
+    w = Window.partitionBy("loan_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_day.select(
+        "loan_key", "_day",
+        F.sum("_ends").over(w).alias("_ends_upto"),
+        (F.sum("_starts").over(w) - F.col("_starts")).alias("_starts_before"))
+    at_a = running.select("loan_key", F.col("_day").alias("_a"), "_ends_upto")
+    at_b = running.select("loan_key", F.col("_day").alias("_b"), "_starts_before")
+    counted = r.join(at_a, ["loan_key", "_a"]).join(at_b, ["loan_key", "_b"])
+    other = (F.col("_starts_before") - F.col("_ends_upto") - 1).cast("bigint")
+    return counted.select("loan_key", "valid_from", "valid_to", other.alias("other_ranges")).where(
         F.col("other_ranges") > 0)
 
 

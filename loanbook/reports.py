@@ -50,8 +50,14 @@ def month_end_book(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_book(spark: SparkSession, base: str) -> DataFrame:
+    """The daily book, published partitioned by day.
+
+    Rows are range-partitioned on (day, loan) before the write, so each task
+    writes one or two days and a large day is split over several tasks.
+    """
     df = marts.daily_book(_tables(spark, base), CFG)
     cols = df.columns
+    df = df.repartitionByRange("snapshot_date", "loan_id")
     return _publish(spark, "daily_book", df, cols, ["snapshot_date"])
 
 
