@@ -3,8 +3,11 @@
 Observations are eligible loans at month ends whose covering state is not
 yet 90+ overdue.  Features use only rows the warehouse had loaded by the
 observation day, so training never sees the future; the label looks at the
-following 365 days.  The model is Spark ML's logistic regression, trained
-on several past month ends and applied to a later, held-out one.
+following 365 days.  It is trained
+on several past month ends and applied to a later, held-out one.  The
+model is Spark ML's gradient-boosted trees, which pick up the thresholds in
+arrears features (a loan at 60 DPD behaves unlike one at 5) without manual
+binning; training and scoring are distributed.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -24,8 +27,9 @@ from loanbook.operators import temporal
 from loanbook.operators.sequence import eligible_loans
 from loanbook.sources.tables import LoanTables
 
-FEATURES = ["dpd_now", "principal_dpd_now", "balance_ratio", "mob", "term", "max_dpd_year",
-            "overdue_starts_year", "log_amount", "known_state"]
+FEATURES = ["dpd_now", "principal_dpd_now", "balance_ratio", "interest_ratio", "mob", "term",
+            "max_dpd_year", "max_dpd_quarter", "overdue_starts_year", "days_since_overdue", "log_amount",
+            "known_state", "product"]
 
 
 def _month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -46,7 +50,7 @@ def observations(t: LoanTables, dates: list[dt.date], cfg: ReportConfig) -> Data
     """Features and label of each performing eligible loan at each date."""
     states = t.loan_states
     loans = eligible_loans(t.loans, cfg.excluded_products).select(
-        "loan_key", "loan_id", "amount", "term_months", "disbursed_on")
+        "loan_key", "loan_id", "amount", "term_months", "disbursed_on", "product_id")
     first, last = min(dates), max(dates)
     sample = temporal.sample_states(states, "month_end", first, last, payload=["dpd"])
     sample = sample.where(F.col("snapshot_date").isin(dates))
@@ -55,16 +59,19 @@ def observations(t: LoanTables, dates: list[dt.date], cfg: ReportConfig) -> Data
     loaded = rules.utc_date("loaded_at")
     known_now = temporal.sample_states(
         states.withColumn("_loaded", loaded), "month_end", first, last,
-        payload=["dpd", "principal_dpd", "principal", "_loaded"])
+        payload=["dpd", "principal_dpd", "principal", "interest", "_loaded"])
     known_now = known_now.where(F.col("snapshot_date").isin(dates) & (F.col("_loaded") <= F.col("snapshot_date")))
     known_now = known_now.select("loan_key", F.col("snapshot_date").alias("obs_date"),
                                  F.col("dpd").alias("_dpd"), F.col("principal_dpd").alias("_pdpd"),
-                                 F.col("principal").alias("_principal"))
+                                 F.col("principal").alias("_principal"), F.col("interest").alias("_interest"))
     history = _at_dates(states.where(F.col("valid_from").isNotNull()).withColumn("_loaded", loaded), dates,
                         lambda e: (F.col("valid_from") <= e) & (F.col("valid_from") > F.date_sub(e, 365))
                         & (F.col("_loaded") <= e))
+    recent = F.col("valid_from") > F.date_sub(F.col("obs_date"), 90)
     history = history.groupBy("loan_key", "obs_date").agg(
         F.max("dpd").alias("_max_dpd"),
+        F.max(F.when(recent, F.col("dpd"))).alias("_max_dpd_q"),
+        F.max(F.when(F.col("dpd") > 0, F.col("valid_from"))).alias("_last_overdue"),
         F.count_distinct(F.when(F.col("dpd") > 0, F.col("valid_from"))).alias("_overdue_starts"))
     bad = _at_dates(states.where((F.col("dpd") > 90) & F.col("valid_from").isNotNull()), dates,
                     lambda e: (F.col("valid_from") > e) & (F.col("valid_from") <= F.date_add(e, 365)))
@@ -82,7 +89,11 @@ def observations(t: LoanTables, dates: list[dt.date], cfg: ReportConfig) -> Data
         F.coalesce(rules.months_on_book("disbursed_on", "obs_date"), F.lit(0)).cast("double").alias("mob"),
         F.coalesce(F.col("term_months"), F.lit(0)).cast("double").alias("term"),
         F.coalesce(F.col("_max_dpd"), F.lit(0)).cast("double").alias("max_dpd_year"),
+        F.coalesce(F.col("_max_dpd_q"), F.lit(0)).cast("double").alias("max_dpd_quarter"),
         F.coalesce(F.col("_overdue_starts"), F.lit(0)).cast("double").alias("overdue_starts_year"),
+        F.coalesce(F.datediff("obs_date", "_last_overdue"), F.lit(400)).cast("double").alias("days_since_overdue"),
+        F.coalesce(rules.double_ratio("_interest", "_principal"), F.lit(0.0)).alias("interest_ratio"),
+        F.coalesce(F.col("product_id") - 1200, F.lit(0)).cast("double").alias("product"),
         F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
         F.col("_dpd").isNotNull().cast("double").alias("known_state"),
         F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"))
@@ -102,7 +113,8 @@ def default_probability_model(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     score = obs.where(F.col("obs_date") == F.lit(score_on))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3, stepSize=0.1,
+                      subsamplingRate=0.8, seed=7),
     ]).fit(train)
     scored = model.transform(score)
     return scored.select("loan_id", vector_to_array("probability")[1].alias("pd"), "label")
