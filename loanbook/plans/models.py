@@ -3,11 +3,11 @@
 Observations are eligible loans at month ends whose covering state is not
 yet 90+ overdue.  Features use only rows the warehouse had loaded by the
 observation day, so training never sees the future; the label looks at the
-following 365 days.  It is trained
-on several past month ends and applied to a later, held-out one.  The
-model is Spark ML's gradient-boosted trees, which pick up the thresholds in
-arrears features (a loan at 60 DPD behaves unlike one at 5) without manual
-binning; training and scoring are distributed.
+following 365 days.  The model is trained on several past month ends and
+applied to a later, held-out one.  It is Spark ML's gradient-boosted trees,
+which pick up the thresholds in arrears features (a loan at 60 DPD behaves
+unlike one at 5) without manual binning; training and scoring are
+distributed.
 """
 
 from __future__ import annotations
