@@ -303,20 +303,32 @@ def bitemporal_state_as_of(spark: SparkSession, base: str) -> DataFrame:
                                           dt.datetime(2026, 4, 5))
 
 
+def _merge_in_two_loads(spark: SparkSession, table: str, source: DataFrame, merge, columns: list[str]) -> DataFrame:
+    """Upsert ``source`` into ``table`` as two loads (older rows, then newer
+    ones), each merge publishing a new version of the table."""
+    cut = F.lit(MERGE_SPLIT)
+    for part in (source.where(F.col("loaded_at") < cut), source.where(F.col("loaded_at") >= cut)):
+        current = sinks.read_current(spark, table) if sinks.current_version(spark, table) else None
+        sinks.replace_table(merge(current, part), table)
+    return sinks.read_current(spark, table).select(*columns)
+
+
+# Load time at which the merge reports split their source into two loads.
+MERGE_SPLIT = dt.datetime(2025, 7, 1)
+
+
 def reserves_latest_version(spark: SparkSession, base: str) -> DataFrame:
-    """Merge all reserve rows into a fresh current-reserves table."""
+    """Upsert all reserve rows into a current-reserves table keyed by (loan, month end)."""
     table = f"{run_folder(spark, 'reserves_latest_version')}/reserves_current"
-    merged = quality.merge_latest_reserves(None, _tables(spark, base).reserves)
-    sinks.replace_table(merged, table)
-    return sinks.read_current(spark, table).select(*quality.RESERVE_COLUMNS)
+    return _merge_in_two_loads(spark, table, _tables(spark, base).reserves, quality.merge_latest_reserves,
+                               quality.RESERVE_COLUMNS)
 
 
 def payment_schedule_current(spark: SparkSession, base: str) -> DataFrame:
-    """Merge all schedule rows into a fresh current-schedule table."""
+    """Upsert all schedule rows into a current-schedule table keyed by (loan, instalment)."""
     table = f"{run_folder(spark, 'payment_schedule_current')}/schedule_current"
-    merged = quality.merge_current_schedule(None, _tables(spark, base).payment_schedule)
-    sinks.replace_table(merged, table)
-    return sinks.read_current(spark, table).select(*quality.SCHEDULE_COLUMNS)
+    return _merge_in_two_loads(spark, table, _tables(spark, base).payment_schedule,
+                               quality.merge_current_schedule, quality.SCHEDULE_COLUMNS)
 
 
 def officer_responsibility_segments(spark: SparkSession, base: str) -> DataFrame:
