@@ -18,6 +18,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,12 +109,14 @@ def default_probability_model(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     Returns ``loan_id, pd, label`` for every observation at ``score_on``.
     """
     train_dates = _month_ends(train_from, train_to)
-    obs = observations(t, train_dates + [score_on], cfg)
+    # Training makes several passes over its input; keep the observations
+    # rather than re-deriving them from the state history on every pass.
+    obs = observations(t, train_dates + [score_on], cfg).persist(StorageLevel.MEMORY_AND_DISK)
     train = obs.where(F.col("obs_date") != F.lit(score_on))
     score = obs.where(F.col("obs_date") == F.lit(score_on))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3, stepSize=0.1,
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2,
                       subsamplingRate=0.8, seed=7),
     ]).fit(train)
     scored = model.transform(score)

@@ -33,7 +33,7 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, columns: list[str],
     """Write ``df`` as a new table version and return it as read back."""
     table = f"{run_folder(spark, name)}/{name}"
     sinks.replace_table(df, table, partition_by)
-    return sinks.read_current(spark, table).select(*columns)
+    return sinks.read_current(spark, table, df.schema).select(*columns)
 
 
 # --------------------------------------------------------------------------- building blocks
