@@ -43,10 +43,14 @@ def _batch_writer(table: str, columns: list[str]) -> Callable[[DataFrame, int],
     return write
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def _start(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    return writer.start()
+
+
+def _run(query_builder, checkpoint: str, available_now: bool = True):
+    query = _start(query_builder, checkpoint, available_now)
     if available_now:
         query.awaitTermination()
     return query
@@ -162,19 +166,22 @@ def _fingerprint(columns: list[str]):
 
 def run_state_ingest(spark: SparkSession, landing: str, loans: DataFrame, clean_table: str,
                      quarantine_table: str, checkpoint: str, available_now: bool = True):
-    """Two queries over the same landing folder: valid rows, deduplicated
-    across batches and restarts, to the clean table; rule breakers with their
-    reasons to the quarantine table."""
+    """Two concurrent queries over the same landing folder: valid rows,
+    deduplicated across batches and restarts, to the clean table; rule
+    breakers with their reasons to the quarantine table."""
     cols = STATE_COLUMNS
     clean_src = read_landing(spark, landing, LOAN_STATES)
     clean, _ = quality.validate_loan_states(clean_src, loans)
     deduped = clean.withColumn("_fp", _fingerprint(cols)).dropDuplicates(["_fp"]).select(*cols)
-    q1 = _run(deduped.writeStream.outputMode("append").foreachBatch(_batch_writer(clean_table, cols)),
-              f"{checkpoint}/clean", available_now)
+    q1 = _start(deduped.writeStream.outputMode("append").foreachBatch(_batch_writer(clean_table, cols)),
+                f"{checkpoint}/clean", available_now)
     bad_src = read_landing(spark, landing, LOAN_STATES)
     _, bad = quality.validate_loan_states(bad_src, loans)
-    q2 = _run(bad.writeStream.outputMode("append").foreachBatch(_batch_writer(quarantine_table, cols + ["reason"])),
-              f"{checkpoint}/quarantine", available_now)
+    q2 = _start(bad.writeStream.outputMode("append").foreachBatch(_batch_writer(quarantine_table, cols + ["reason"])),
+                f"{checkpoint}/quarantine", available_now)
+    if available_now:
+        q1.awaitTermination()
+        q2.awaitTermination()
     return q1, q2
 
 
