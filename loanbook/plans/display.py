@@ -1,9 +1,9 @@
-"""Final projection of a mart to the display names and labels of the
-original Russian-language reports, for the BI hand-off.
+"""Final projection of a mart to the Russian-language column names and
+value labels the BI dashboard displays.
 
 The marts keep English column names and codes; this module renames the
 columns and turns codes into the labels the dashboard shows.  The mapping
-values below must match the original reports exactly.
+values below are the dashboard's own names and must be kept verbatim.
 """
 
 from __future__ import annotations
