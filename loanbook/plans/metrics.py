@@ -484,3 +484,13 @@ def markov_bucket_projection(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     inputs = p.unionByName(v).withColumn("_g", F.lit(0))
     out = inputs.groupBy("_g").applyInPandas(_project_mix(horizon), "horizon int, bucket string, share double")
     return out
+
+
+def daily_portfolio_at_risk(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """PAR 1, 30 and 90 per branch on every day of the period.
+
+    The same measures as :func:`portfolio_at_risk`, computed on the daily
+    book, so arrears that build up and cure within a month are visible.
+    """
+    daily = marts.daily_book(t, cfg)
+    return portfolio_at_risk(t, cfg, book=daily)

@@ -749,3 +749,10 @@ SELECT customer_id AS "ID клиента", loan_id AS "ID кредита", produ
        branch_id AS "ID филиала", office_id AS "ID отделения"
 FROM p
 """
+
+DAILY_PAR = f"""
+WITH bk AS ({DAILY_BOOK}), par AS ({_PAR_SELECT})
+SELECT *, {_ratio('par1_principal', 'volume')} AS par1_share, {_ratio('par30_principal', 'volume')} AS par30_share,
+       {_ratio('par90_principal', 'volume')} AS par90_share
+FROM par
+"""

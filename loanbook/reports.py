@@ -378,3 +378,8 @@ def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
 def display_labels(spark: SparkSession, base: str) -> DataFrame:
     """The portfolio mart as the dashboard shows it: display names and labels."""
     return display.with_display_labels(marts.portfolio_snapshots(_tables(spark, base), CFG), "portfolio_snapshots")
+
+
+def daily_par(spark: SparkSession, base: str) -> DataFrame:
+    """PAR 1/30/90 per branch on every day of the period."""
+    return metrics.daily_portfolio_at_risk(_tables(spark, base), CFG)
