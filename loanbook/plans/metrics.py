@@ -494,3 +494,77 @@ def daily_portfolio_at_risk(t: LoanTables, cfg: ReportConfig = ReportConfig()) -
     """
     daily = marts.daily_book(t, cfg)
     return portfolio_at_risk(t, cfg, book=daily)
+
+
+# --------------------------------------------------------------------------- reserve analytics
+def _current_reserves(t: LoanTables, cfg: ReportConfig) -> DataFrame:
+    """Latest version of each eligible loan's reserve per month end, with its
+    total (principal + interest) and the loan's branch."""
+    from loanbook.plans.quality import latest_reserves
+
+    loans = eligible_loans(t.loans, cfg.excluded_products).select("loan_key", "branch_id")
+    latest = latest_reserves(t.reserves).join(loans, "loan_key")
+    return latest.withColumn("reserve", F.col("principal_reserve") + F.col("interest_reserve"))
+
+
+def _with_previous(r: DataFrame, cfg: ReportConfig, how: str) -> DataFrame:
+    """Pairs each loan's reserve at a period month end with its reserve at the
+    month end before (an equi-join on the shifted date)."""
+    ends = [F.lit(e) for e in cfg.month_ends]
+    cur = r.where(F.col("reserve_date").isin(ends)).select(
+        "loan_key", F.col("reserve_date").alias("snapshot_date"), F.col("branch_id").alias("_branch_c"),
+        F.col("reserve_type_id").alias("current_type"), F.col("reserve").alias("_cur"))
+    prev = r.select("loan_key", F.last_day(F.add_months("reserve_date", 1)).alias("snapshot_date"),
+                    F.col("branch_id").alias("_branch_p"),
+                    F.col("reserve_type_id").alias("previous_type"), F.col("reserve").alias("_prev"))
+    prev = prev.where(F.col("snapshot_date").isin(ends))
+    return cur.join(prev, ["loan_key", "snapshot_date"], how)
+
+
+def reserve_class_migration(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Loans and reserves moving between reserve classes from one month end to the next."""
+    pairs = _with_previous(_current_reserves(t, cfg), cfg, "inner")
+    return pairs.groupBy("snapshot_date", "previous_type", "current_type").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("_cur").cast("decimal(29,2)").alias("reserve"))
+
+
+def reserve_movement(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Reserve roll-forward per branch and month end: opening, added on new
+    loans, released on loans that left, changed on continuing loans, closing.
+    By construction opening + added + changed - released = closing."""
+    pairs = _with_previous(_current_reserves(t, cfg), cfg, "full")
+    both = F.col("_cur").isNotNull() & F.col("_prev").isNotNull()
+    zero = F.lit(0).cast("decimal(29,2)")
+    rows = pairs.select("snapshot_date", F.coalesce("_branch_c", "_branch_p").alias("branch_id"), "_cur", "_prev",
+                        both.alias("_both"))
+    agg = rows.groupBy("snapshot_date", "branch_id").agg(
+        F.sum("_prev").alias("_open"), F.sum("_cur").alias("_close"),
+        F.sum(F.when(F.col("_prev").isNull(), F.col("_cur"))).alias("_added"),
+        F.sum(F.when(F.col("_cur").isNull(), F.col("_prev"))).alias("_released"),
+        F.sum(F.when(F.col("_both"), F.col("_cur") - F.col("_prev"))).alias("_changed"))
+    return agg.select(
+        "snapshot_date", "branch_id",
+        F.coalesce(F.col("_open"), zero).cast("decimal(29,2)").alias("opening"),
+        F.coalesce(F.col("_added"), zero).cast("decimal(29,2)").alias("added"),
+        F.coalesce(F.col("_released"), zero).cast("decimal(29,2)").alias("released"),
+        F.coalesce(F.col("_changed"), zero).cast("decimal(30,2)").alias("changed"),
+        F.coalesce(F.col("_close"), zero).cast("decimal(29,2)").alias("closing"))
+
+
+def reserve_coverage(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Reserves against the PAR 90 principal and the whole book, per month end and branch."""
+    ends = [F.lit(e) for e in cfg.month_ends]
+    res = (_current_reserves(t, cfg).where(F.col("reserve_date").isin(ends))
+           .groupBy(F.col("reserve_date").alias("snapshot_date"), "branch_id")
+           .agg(F.sum("reserve").alias("_res")))
+    book = marts.month_end_book(t, cfg, ["branch_id"])
+    p = F.col("principal")
+    stock = book.groupBy("snapshot_date", "branch_id").agg(
+        F.sum(F.when(F.col("dpd") > 90, p)).alias("_par90"), F.sum(p).alias("_vol"))
+    both = res.join(stock, ["snapshot_date", "branch_id"], "full")
+    reserve = F.coalesce(F.col("_res"), F.lit(0)).cast("decimal(29,2)")
+    par90 = F.coalesce(F.col("_par90"), F.lit(0)).cast(MONEY_SUM)
+    vol = F.coalesce(F.col("_vol"), F.lit(0)).cast(MONEY_SUM)
+    return both.select("snapshot_date", "branch_id", reserve.alias("reserve"), par90.alias("par90_principal"),
+                       vol.alias("volume"), double_ratio(reserve, par90).alias("coverage"),
+                       double_ratio(reserve, vol).alias("reserve_ratio"))

@@ -756,3 +756,53 @@ SELECT *, {_ratio('par1_principal', 'volume')} AS par1_share, {_ratio('par30_pri
        {_ratio('par90_principal', 'volume')} AS par90_share
 FROM par
 """
+
+_LATEST_ELIGIBLE_RESERVES = f"""
+lr AS (
+  SELECT r.*, l.branch_id, r.principal_reserve + r.interest_reserve AS reserve
+  FROM ({RESERVES_LATEST_VERSION}) r
+  JOIN loans l ON l.loan_key = r.loan_key
+  WHERE l.product_id IS NOT NULL AND l.product_id NOT IN ({EXCLUDED_LIST})
+)"""
+
+RESERVE_CLASS_MIGRATION = f"""
+WITH {_LATEST_ELIGIBLE_RESERVES}
+SELECT c.reserve_date AS snapshot_date, p.reserve_type_id AS previous_type, c.reserve_type_id AS current_type,
+       count(*) AS loans, CAST(sum(c.reserve) AS DECIMAL(29,2)) AS reserve
+FROM lr c JOIN lr p ON p.loan_key = c.loan_key AND p.reserve_date = last_day(c.reserve_date - INTERVAL 1 MONTH)
+WHERE c.reserve_date {PERIOD} AND c.reserve_date = last_day(c.reserve_date)
+GROUP BY ALL
+"""
+
+RESERVE_MOVEMENT = f"""
+WITH {_LATEST_ELIGIBLE_RESERVES}, {month_ends_cte()},
+cur AS (SELECT m.e, lr.loan_key, lr.branch_id, lr.reserve FROM month_ends m JOIN lr ON lr.reserve_date = m.e),
+prev AS (SELECT m.e, lr.loan_key, lr.branch_id, lr.reserve FROM month_ends m
+         JOIN lr ON lr.reserve_date = last_day(m.e - INTERVAL 1 MONTH)),
+j AS (SELECT coalesce(c.e, p.e) AS snapshot_date, coalesce(c.branch_id, p.branch_id) AS branch_id,
+             c.reserve AS cur, p.reserve AS prv
+      FROM cur c FULL JOIN prev p ON c.e = p.e AND c.loan_key = p.loan_key)
+SELECT snapshot_date, branch_id,
+       CAST(coalesce(sum(prv), 0) AS DECIMAL(29,2)) AS opening,
+       CAST(coalesce(sum(CASE WHEN prv IS NULL THEN cur END), 0) AS DECIMAL(29,2)) AS added,
+       CAST(coalesce(sum(CASE WHEN cur IS NULL THEN prv END), 0) AS DECIMAL(29,2)) AS released,
+       CAST(coalesce(sum(CASE WHEN cur IS NOT NULL AND prv IS NOT NULL THEN cur - prv END), 0) AS DECIMAL(30,2)) AS changed,
+       CAST(coalesce(sum(cur), 0) AS DECIMAL(29,2)) AS closing
+FROM j GROUP BY ALL
+"""
+
+RESERVE_COVERAGE = f"""
+WITH {ELIGIBLE_CTE}, {_LATEST_ELIGIBLE_RESERVES}, {month_ends_cte()}, {book_cte()},
+res AS (SELECT lr.reserve_date AS snapshot_date, lr.branch_id, sum(lr.reserve) AS r
+        FROM lr JOIN month_ends m ON m.e = lr.reserve_date GROUP BY ALL),
+bk AS (SELECT b.snapshot_date, l.branch_id, sum(CASE WHEN b.dpd > 90 THEN b.principal END) AS p90,
+              sum(b.principal) AS vol
+       FROM book b JOIN loans l USING (loan_key) GROUP BY ALL),
+j AS (SELECT coalesce(res.snapshot_date, bk.snapshot_date) AS snapshot_date,
+             coalesce(res.branch_id, bk.branch_id) AS branch_id,
+             CAST(coalesce(res.r, 0) AS DECIMAL(29,2)) AS reserve,
+             CAST(coalesce(bk.p90, 0) AS DECIMAL(28,2)) AS par90_principal,
+             CAST(coalesce(bk.vol, 0) AS DECIMAL(28,2)) AS volume
+      FROM res FULL JOIN bk ON res.snapshot_date = bk.snapshot_date AND res.branch_id = bk.branch_id)
+SELECT *, {_ratio('reserve', 'par90_principal')} AS coverage, {_ratio('reserve', 'volume')} AS reserve_ratio FROM j
+"""

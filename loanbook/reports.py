@@ -383,3 +383,15 @@ def display_labels(spark: SparkSession, base: str) -> DataFrame:
 def daily_par(spark: SparkSession, base: str) -> DataFrame:
     """PAR 1/30/90 per branch on every day of the period."""
     return metrics.daily_portfolio_at_risk(_tables(spark, base), CFG)
+
+
+def reserve_class_migration(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.reserve_class_migration(_tables(spark, base), CFG)
+
+
+def reserve_movement(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.reserve_movement(_tables(spark, base), CFG)
+
+
+def reserve_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.reserve_coverage(_tables(spark, base), CFG)

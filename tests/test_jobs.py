@@ -115,3 +115,10 @@ def test_state_validation_accounts_for_every_row(spark, sf):
     broken_rows = src.join(broken, same, "left_semi").count()
     assert clean.count() + broken_rows == t.loan_states.count()
     assert bad.where("reason = 'null_start'").count() == t.loan_states.where("valid_from IS NULL").count()
+
+
+def test_reserve_roll_forward_balances(spark, sf):
+    from loanbook.plans import metrics
+
+    for r in metrics.reserve_movement(LoanTables(spark, sf), CFG).collect():
+        assert r.opening + r.added + r.changed - r.released == r.closing
