@@ -76,7 +76,9 @@ def month_end_book(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     Per loan and month end, the first covering state in state order.  The
     states are sampled before they meet the loans, so the join only sees at
     most one row per loan and month end.  ``loan_columns`` adds columns
-    from the loan master (``client_status`` included on request).
+    from the loan master (``client_status`` included on request);
+    ``month_ends="with_previous"`` also samples the month end before the
+    period, as transition reports need.
     """
     first = cfg.roll_rate_month_ends[0] if month_ends == "with_previous" else cfg.first_month_end
     sample = temporal.sample_states(t.loan_states, "month_end", first, cfg.last_month_end)

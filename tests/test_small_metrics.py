@@ -1,6 +1,5 @@
 """Metrics without reference SQL on small made-up books with odd rows."""
 
-
 import pytest
 
 from loanbook.config import ReportConfig
