@@ -434,7 +434,8 @@ def survival_to_30_dpd(t: LoanTables, cfg: ReportConfig = ReportConfig(),
 
 
 def _project_mix(horizon: int):
-    # Runs on one tiny group holding the 5x5 matrix and the starting mix.
+    # Runs on one tiny group holding the 5x5 matrix and the starting bucket
+    # counts, which it turns into shares.
     def project(pdf):
         import numpy as np
         import pandas as pd
@@ -448,6 +449,7 @@ def _project_mix(horizon: int):
                 m[index[a], index[b]] = x
             else:
                 v[index[b]] = x
+        v = v / v.sum() if v.sum() else v
         rows = []
         for h in range(1, horizon + 1):
             v = v @ m
@@ -477,10 +479,8 @@ def markov_bucket_projection(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     p = p.unionByName(absorbing).withColumn("kind", F.lit("p"))
     book = marts.month_end_book(t, cfg).where(F.col("snapshot_date") == F.lit(cfg.last_month_end))
     v0 = book.groupBy(rules.dpd_bucket("principal_dpd").alias("b")).agg(F.count(F.lit(1)).alias("_n"))
-    total = v0.agg(F.sum("_n").alias("_tot")).withColumn("_k", F.lit(1))
-    v = (v0.withColumn("_k", F.lit(1)).join(total, "_k")
-         .select(F.lit(None).cast("string").alias("a"), "b", (F.col("_n") / F.col("_tot")).alias("x"))
-         .withColumn("kind", F.lit("v")))
+    v = v0.select(F.lit(None).cast("string").alias("a"), "b", F.col("_n").cast("double").alias("x"),
+                  F.lit("v").alias("kind"))
     inputs = p.unionByName(v).withColumn("_g", F.lit(0))
     out = inputs.groupBy("_g").applyInPandas(_project_mix(horizon), "horizon int, bucket string, share double")
     return out
