@@ -171,6 +171,12 @@ def read_appended(spark: SparkSession, table: str, columns: list[str]) -> DataFr
     return spark.read.parquet(*paths).select(*columns)
 
 
+PORTFOLIO_SCHEMA = (
+    "customer_id bigint, loan_id bigint, product_id int, snapshot_date date, principal decimal(18,2), "
+    "interest decimal(18,2), dpd int, client_status string, repayment_status string, officer_name string, "
+    "officer_role string, branch_id int, office_id int, snapshot_month date")
+
+
 def refresh_portfolio(t: LoanTables, table: str, until: dt.datetime | None = None,
                       cfg: ReportConfig = ReportConfig()) -> int:
     """One run of the incremental portfolio mart.
@@ -178,11 +184,14 @@ def refresh_portfolio(t: LoanTables, table: str, until: dt.datetime | None = Non
     Takes the state rows loaded since the last committed run, recomputes the
     mart rows of every (loan, state start day) they touch from all rows
     known up to this run's mark, and merges them by ``(loan_id,
-    snapshot_date)`` into a new copy of the mart (replace or insert).
+    snapshot_date)`` (replace or insert).  Only the snapshot months the new
+    rows touch are rewritten; the commit marker records which run holds
+    each month, so a run costs what it touches, not the whole mart.
     """
     spark = t.loans.sparkSession
     last, info = last_commit(spark, table)
     lo = info["hwm"] if info else None
+    layout = dict(info.get("months", {})) if info else {}
     hi = _upper_bound(t.loan_states, until)
     if hi is None or (lo is not None and hi <= lo):
         return 0
@@ -190,37 +199,54 @@ def refresh_portfolio(t: LoanTables, table: str, until: dt.datetime | None = Non
     known = _window(t.loan_states, None, hi)
     touched = (_window(t.loan_states, lo, hi).where(marts.in_period("valid_from", cfg))
                .select("loan_key", "valid_from").distinct())
+    # At most one entry per month of the reporting period.
+    months = sorted(r[0].isoformat() for r in touched.select(F.trunc("valid_from", "month")).distinct().collect())
     scoped = LoanTables(spark, t.base, t.validate)
     for name in ("loans", "officer_assignments", "users"):
         setattr(scoped, name, getattr(t, name))
     scoped.loan_states = known.join(touched, ["loan_key", "valid_from"], "left_semi")
     fresh = marts.portfolio_snapshots(scoped, cfg)
-    if last:
-        old = _read_run(spark, table, last)
+    old = _read_months(spark, table, {m: layout[m] for m in months if m in layout})
+    if old is not None:
         keys = fresh.select("loan_id", "snapshot_date")
         merged = old.join(keys, ["loan_id", "snapshot_date"], "left_anti").unionByName(fresh)
     else:
         merged = fresh
     merged = merged.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
-    sinks.write_once(merged, f"{table}/data/run={run}", ["snapshot_month"])
-    _commit(spark, table, run, hi)
+    target = f"{table}/data/run={run}"
+    sinks.write_once(merged, target, ["snapshot_month"])
+    for name in fs.list_dirs(spark, target):
+        if name.startswith("snapshot_month="):
+            layout[name.split("=", 1)[1]] = run
+    fs.write_text(spark, f"{table}/_commits/{run}", json.dumps({"hwm": hi, "months": layout}))
     return run
 
 
-PORTFOLIO_SCHEMA = (
-    "customer_id bigint, loan_id bigint, product_id int, snapshot_date date, principal decimal(18,2), "
-    "interest decimal(18,2), dpd int, client_status string, repayment_status string, officer_name string, "
-    "officer_role string, branch_id int, office_id int, snapshot_month date")
+def _read_months(spark: SparkSession, table: str, layout: dict[str, int]) -> DataFrame | None:
+    """Mart rows of the given months, each read from the run that holds it."""
+    by_run: dict[int, list[str]] = {}
+    for month, run in layout.items():
+        by_run.setdefault(run, []).append(month)
+    parts = []
+    for run, months in sorted(by_run.items()):
+        base = f"{table}/data/run={run}"
+        paths = [f"{base}/snapshot_month={m}" for m in sorted(months)]
+        parts.append(spark.read.schema(PORTFOLIO_SCHEMA).option("basePath", base).parquet(*paths)
+                     .select(*marts.PORTFOLIO_COLUMNS))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def read_portfolio(spark: SparkSession, table: str) -> DataFrame:
-    last, _ = last_commit(spark, table)
+    """The current mart: every month from the run that last rewrote it."""
+    last, info = last_commit(spark, table)
     if not last:
         raise FileNotFoundError(f"no committed run of {table}")
-    return _read_run(spark, table, last)
-
-
-def _read_run(spark: SparkSession, table: str, run: int) -> DataFrame:
-    # An early run may hold no rows at all, so the schema is declared rather than inferred.
-    return (spark.read.schema(PORTFOLIO_SCHEMA).option("basePath", f"{table}/data/run={run}")
-            .parquet(f"{table}/data/run={run}").select(*marts.PORTFOLIO_COLUMNS))
+    out = _read_months(spark, table, info.get("months", {}))
+    if out is None:
+        return spark.createDataFrame([], PORTFOLIO_SCHEMA).select(*marts.PORTFOLIO_COLUMNS)
+    return out
