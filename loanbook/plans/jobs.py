@@ -162,13 +162,20 @@ def append_new_reserves(t: LoanTables, table: str, until: dt.datetime | None = N
     return run
 
 
-def read_appended(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """Union of the committed runs of an append-only table."""
-    last, _ = last_commit(spark, table)
+RESERVE_MART_SCHEMA = (
+    "customer_id bigint, loan_id bigint, product_id int, disbursed_on date, reserve_type_name string, "
+    "reserve_category string, principal_reserve decimal(18,2), interest_reserve decimal(18,2), "
+    "reserve_reason string, reserve_date date, client_status string, branch_id int, office_id int")
+
+
+def read_appended(spark: SparkSession, table: str, columns: list[str],
+                  schema: str = RESERVE_MART_SCHEMA) -> DataFrame:
+    """Union of the committed runs of an append-only table (declared schema,
+    so runs that appended nothing read as empty)."""
     paths = [f"{table}/data/run={n}" for n in sorted(_commits(spark, table))]
     if not paths:
         raise FileNotFoundError(f"no committed run of {table}")
-    return spark.read.parquet(*paths).select(*columns)
+    return spark.read.schema(schema).parquet(*paths).select(*columns)
 
 
 PORTFOLIO_SCHEMA = (

@@ -134,3 +134,12 @@ def test_dashboard_replaces_only_recomputed_months(spark):
     jobs.replace_months(again, table, "month_end")
     got = sorted((r.month_end, r.v) for r in sinks.read_current(spark, table).collect())
     assert got == [(dt.date(2025, 7, 31), 10), (dt.date(2025, 8, 31), 21), (dt.date(2025, 9, 30), 30)]
+
+
+def test_command_line_lists_every_report():
+    from loanbook import reports
+    from loanbook.__main__ import available
+
+    names = available()
+    assert "portfolio_at_risk" in names and "refresh_all_marts" in names
+    assert all(callable(getattr(reports, n)) for n in names)
