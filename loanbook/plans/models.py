@@ -109,15 +109,15 @@ def default_probability_model(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     Returns ``loan_id, pd, label`` for every observation at ``score_on``.
     """
     train_dates = _month_ends(train_from, train_to)
-    # Training makes several passes over its input; keep the observations
-    # rather than re-deriving them from the state history on every pass.
-    obs = observations(t, train_dates + [score_on], cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    train = obs.where(F.col("obs_date") != F.lit(score_on))
-    score = obs.where(F.col("obs_date") == F.lit(score_on))
+    # Training makes several passes over its input; keep the training
+    # observations for the fit rather than re-deriving them on every pass.
+    train = observations(t, train_dates, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    score = observations(t, [score_on], cfg)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2,
                       subsamplingRate=0.8, seed=7),
     ]).fit(train)
+    train.unpersist()
     scored = model.transform(score)
     return scored.select("loan_id", vector_to_array("probability")[1].alias("pd"), "label")
