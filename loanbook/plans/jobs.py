@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +55,17 @@ def refresh_all_marts(t: LoanTables, warehouse: str, cfg: ReportConfig = ReportC
     quality.assert_loan_keys(t.loans)
     status_path = sinks.replace_table(marts.loans_with_status(t, cfg), f"{warehouse}/_work/loan_status")
     t.status = spark.read.parquet(status_path)
-    counts = []
-    for name, (build, columns, day_col) in MART_BUILDERS.items():
+
+    def publish(name: str) -> tuple[str, int]:
+        build, columns, day_col = MART_BUILDERS[name]
         df, parts = _with_month(build(t, cfg).select(*columns), day_col)
         path = sinks.replace_table(df, f"{warehouse}/{name}", parts)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # The marts are independent once the status table exists; their jobs are
+    # submitted together so the scheduler can overlap them.
+    with ThreadPoolExecutor(max_workers=len(MART_BUILDERS)) as pool:
+        counts = list(pool.map(publish, MART_BUILDERS))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
