@@ -149,3 +149,12 @@ name_key.__doc__ = (
     " has no built-in Unicode normalisation, so this is an Arrow-batched pandas"
     " UDF; callers apply it to distinct names only."
 )
+
+
+def consecutive_months(previous: str | Column, current: str | Column) -> Column:
+    """True when ``previous`` falls in the month right before ``current``'s.
+
+    Compared on month starts, so day-of-month clamping never matters
+    (31 January and 28 February are consecutive).
+    """
+    return F.trunc(F.add_months(col(previous), 1), "month") == F.trunc(col(current), "month")

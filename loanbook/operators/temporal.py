@@ -131,5 +131,14 @@ def assignment_as_of(facts: DataFrame, assignments: DataFrame, day_col: str,
 __all__ = [
     "STATE_COLUMNS", "STATE_VALUES", "assignment_as_of", "assignment_at_month_ends",
     "assignment_on_day", "compact_states", "covered_days", "covered_month_ends", "covers",
-    "sample_states",
+    "month_calendar", "sample_states",
 ]
+
+
+def month_calendar(spark, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per month from ``first``'s month to ``last``'s, both included,
+    with ``month_start`` and ``month_end``."""
+    start = F.trunc(F.lit(first), "month")
+    n = (last.year - first.year) * 12 + last.month - first.month + 1
+    months = spark.range(max(n, 0)).select(F.add_months(start, F.col("id").cast("int")).alias("month_start"))
+    return months.select("month_start", F.last_day("month_start").alias("month_end"))

@@ -262,7 +262,7 @@ def roll_rate(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     paired = (bucketed
               .withColumn("_prev_date", F.lag("snapshot_date").over(w))
               .withColumn("previous_bucket", F.lag("bucket").over(w))
-              .where(F.col("_prev_date") == F.last_day(F.add_months("snapshot_date", -1))))
+              .where(rules.consecutive_months("_prev_date", "snapshot_date")))
     loans = loans_with_status(t, cfg).select(
         "loan_key", "product_id", "branch_id", "office_id", "client_status")
     return paired.join(loans, "loan_key").select(

@@ -90,3 +90,20 @@ def test_config_rejects_bad_periods(bad):
 
     with pytest.raises(ValueError):
         ReportConfig(start=bad[0], end=bad[1])
+
+
+def test_consecutive_months(spark):
+    rows = [(D(2025, 1, 31), D(2025, 2, 28)), (D(2025, 1, 31), D(2025, 3, 31)), (D(2024, 12, 31), D(2025, 1, 31)),
+            (D(2025, 2, 28), D(2025, 2, 28))]
+    assert one(spark, rules.consecutive_months("a", "b"), "a date, b date", rows) == [True, False, True, False]
+
+
+def test_month_calendar(spark):
+    from loanbook.operators.temporal import month_calendar
+
+    got = [(r.month_start, r.month_end) for r in month_calendar(spark, D(2025, 6, 15), D(2026, 6, 1))
+           .orderBy("month_start").collect()]
+    assert len(got) == 13
+    assert got[0] == (D(2025, 6, 1), D(2025, 6, 30))
+    assert got[8] == (D(2026, 2, 1), D(2026, 2, 28))
+    assert got[-1] == (D(2026, 6, 1), D(2026, 6, 30))
