@@ -1,4 +1,5 @@
-"""Physical plans: no Python in the marts, no Cartesian products, partial
+"""Physical plans: no Python in the marts, no Cartesian products or
+single-partition exchanges (unpartitioned windows), partial
 aggregation before the shuffle when sampling history, pruned scans."""
 
 import pytest
@@ -17,7 +18,8 @@ def plan(df):
 @pytest.mark.parametrize("name", MARTS)
 def test_no_python_or_cartesian(spark, sf, name):
     p = plan(getattr(reports, name)(spark, sf))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SinglePartition"):
         assert bad not in p, bad
 
 
@@ -34,3 +36,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf):
     df = reports.first_due_date(spark, sf)
     scan = [line for line in plan(df).splitlines() if "FileScan parquet" in line][0]
     assert "amount_due" not in scan and "instalment_no" not in scan
+
+
+@pytest.mark.parametrize("name", ["disbursements", "portfolio_snapshots", "loan_reserves", "first_payment_default",
+                                  "vintage", "roll_rate", "daily_book"])
+def test_mart_builders_have_no_python_or_cartesian(spark, sf, name):
+    from loanbook.config import ReportConfig
+    from loanbook.plans import marts
+    from loanbook.sources.tables import LoanTables
+
+    p = plan(getattr(marts, name)(LoanTables(spark, sf), ReportConfig()))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SinglePartition"):
+        assert bad not in p, bad
+    assert "Exchange" in p
