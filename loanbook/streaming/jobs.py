@@ -89,22 +89,34 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- overdue starts
-def overdue_starts_stream(states: DataFrame, loans: DataFrame) -> DataFrame:
+def overdue_starts_stream(states: DataFrame, loans: DataFrame, late_days: int | None = None) -> DataFrame:
     """Running counts per start day, branch and loan (a stream-static join
-    for the branch; unknown loans drop out)."""
+    for the branch; unknown loans drop out).
+
+    With ``late_days`` the start day is an event-time column with that
+    watermark: state for days older than the latest start seen minus
+    ``late_days`` is dropped, and rows arriving later than that no longer
+    count.  Without it every late row counts and state is kept for all days.
+    """
     branch = loans.select("loan_key", "branch_id")
     rows = states.where(F.col("valid_from").isNotNull()).join(branch, "loan_key")
-    return rows.groupBy(F.col("valid_from").alias("day"), "branch_id", "loan_key").agg(
+    day = F.col("valid_from")
+    if late_days is not None:
+        rows = rows.withColumn("_event", F.col("valid_from").cast("timestamp")).withWatermark(
+            "_event", f"{late_days} days")
+        day = F.col("_event")
+    counts = rows.groupBy(day.alias("_day"), "branch_id", "loan_key").agg(
         F.count(F.lit(1)).alias("states"),
         F.count(F.when(F.col("dpd") > 0, F.lit(1))).alias("overdue_states"))
+    return counts.select(F.to_date("_day").alias("day"), "branch_id", "loan_key", "states", "overdue_states")
 
 
 OVERDUE_SCHEMA = "day date, branch_id int, loan_key bigint, states bigint, overdue_states bigint"
 
 
 def run_overdue_starts(spark: SparkSession, landing: str, loans: DataFrame, table: str, checkpoint: str,
-                       available_now: bool = True):
-    stream = overdue_starts_stream(read_landing(spark, landing, LOAN_STATES), loans)
+                       available_now: bool = True, late_days: int | None = None):
+    stream = overdue_starts_stream(read_landing(spark, landing, LOAN_STATES), loans, late_days)
     cols = ["day", "branch_id", "loan_key", "states", "overdue_states"]
     builder = stream.writeStream.outputMode("update").foreachBatch(_batch_writer(table, cols))
     return _run(builder, checkpoint, available_now)
