@@ -38,14 +38,17 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, columns: list[str],
 
 # --------------------------------------------------------------------------- building blocks
 def eligible_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Loans with a reportable product; the base set of every mart."""
     return sequence.eligible_loans(_tables(spark, base).loans)
 
 
 def loan_sequence(spark: SparkSession, base: str) -> DataFrame:
+    """Position of each eligible loan among its customer's, from 1 without gaps."""
     return sequence.loan_sequence(sequence.eligible_loans(_tables(spark, base).loans))
 
 
 def month_end_book(spark: SparkSession, base: str) -> DataFrame:
+    """Every eligible loan's state at each month end of the period."""
     return marts.month_end_book(_tables(spark, base), CFG)
 
 
@@ -62,14 +65,21 @@ def daily_book(spark: SparkSession, base: str) -> DataFrame:
 
 
 def expand_months(spark: SparkSession, base: str) -> DataFrame:
+    """Each eligible loan disbursed in the period at every month end from its disbursement month to
+    the period's end, with months on book.
+    """
     return marts.expand_months(_tables(spark, base), CFG)
 
 
 def first_due_date(spark: SparkSession, base: str) -> DataFrame:
+    """Earliest non-NULL due day per loan over all schedule versions, and the number of distinct due
+    days.
+    """
     return marts.first_due_dates(_tables(spark, base).payment_schedule)
 
 
 def assignment_as_of(spark: SparkSession, base: str, day=None) -> DataFrame:
+    """The responsible assignment per loan on one day (latest start wins)."""
     import datetime as dt
 
     t = _tables(spark, base)
@@ -93,33 +103,46 @@ def disbursements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def portfolio_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """One row per eligible loan and state start day in the period."""
     df = marts.portfolio_snapshots(_tables(spark, base), CFG)
     df = df.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
     return _publish(spark, "portfolio_snapshots", df, marts.PORTFOLIO_COLUMNS, ["snapshot_month"])
 
 
 def loan_reserves(spark: SparkSession, base: str) -> DataFrame:
+    """Every reserve record dated in the period for an eligible loan, as stored (repeats and
+    recalculations are all kept).
+    """
     df = marts.loan_reserves(_tables(spark, base), CFG)
     df = df.withColumn("reserve_month", F.trunc("reserve_date", "month"))
     return _publish(spark, "loan_reserves", df, marts.RESERVE_COLUMNS, ["reserve_month"])
 
 
 def first_payment_default(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled eligible loans disbursed in the period, flagged when an overdue state starts 1 to
+    ``fpd_days`` days after the first due date. Loans whose window lies in the future are not
+    flagged.
+    """
     df = marts.first_payment_default(_tables(spark, base), CFG)
     return _publish(spark, "first_payment_default", df, marts.FPD_COLUMNS)
 
 
 def first_payment_default_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Early-default flags over several windows after the first due date."""
     return marts.first_payment_default_bands(_tables(spark, base), CFG)
 
 
 def vintage(spark: SparkSession, base: str) -> DataFrame:
+    """Each eligible loan disbursed in the period observed at every month end from its disbursement
+    month on, closed or not.
+    """
     df = marts.vintage(_tables(spark, base), CFG)
     return _publish(spark, "vintage", df.withColumn("cohort", F.col("cohort_month")),
                     marts.VINTAGE_COLUMNS, ["cohort"])
 
 
 def roll_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Arrears-bucket transitions of each eligible loan between consecutive month ends."""
     df = marts.roll_rate(_tables(spark, base), CFG)
     df = df.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
     return _publish(spark, "roll_rate", df, marts.ROLL_RATE_COLUMNS, ["snapshot_month"])
@@ -127,114 +150,146 @@ def roll_rate(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- metrics
 def portfolio_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Outstanding principal and book rows per month end and branch."""
     return metrics.portfolio_volume(_tables(spark, base), CFG)
 
 
 def loan_count(spark: SparkSession, base: str) -> DataFrame:
+    """Live loans (principal > 0) per month end, branch and client status."""
     return metrics.loan_count(_tables(spark, base), CFG)
 
 
 def portfolio_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    """PAR 1, 30 and 90 on overall DPD per month end and branch."""
     return metrics.portfolio_at_risk(_tables(spark, base), CFG)
 
 
 def par30_branch_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """PAR 30 share per branch, one column per month end of the period."""
     return metrics.par30_branch_pivot(_tables(spark, base), CFG)
 
 
 def dpd_bucket_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Loans and principal per principal-arrears bucket at each month end."""
     return metrics.dpd_bucket_distribution(_tables(spark, base), CFG)
 
 
 def approx_distinct_borrowers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct borrowers per month end and branch by HyperLogLog++ (1% target error)."""
     return metrics.approx_distinct_borrowers(_tables(spark, base), CFG)
 
 
 def approx_principal_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of principal per product and month end, from a mergeable
+    quantile sketch (rank error 1/10000 of the group).
+    """
     return metrics.approx_principal_quantiles(_tables(spark, base), CFG)
 
 
 def customer_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Each borrower's total debt and worst arrears per month end."""
     return metrics.customer_exposure(_tables(spark, base), CFG)
 
 
 def top_customer_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """The largest borrowers per month end and their share of the whole book."""
     return metrics.top_customer_concentration(_tables(spark, base), CFG)
 
 
 def office_par_top10(spark: SparkSession, base: str) -> DataFrame:
+    """The offices with the worst PAR 30 share at each month end."""
     return metrics.office_par_top10(_tables(spark, base), CFG)
 
 
 def product_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end volume, live loans and PAR 30 per product, with the month's new business."""
     return metrics.product_performance(_tables(spark, base), CFG)
 
 
 def arrears_by_officer_name(spark: SparkSession, base: str) -> DataFrame:
+    """Overdue book per originating officer at one month end, with names matched regardless of case,
+    spacing and Unicode form.
+    """
     return metrics.arrears_by_officer_name(_tables(spark, base), CFG)
 
 
 def officer_portfolio_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio and PAR 30 of each responsible employee and role per month end."""
     return metrics.officer_portfolio_quality(_tables(spark, base), CFG)
 
 
 def collection_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Size and depth of the overdue book per responsible role and month end."""
     return metrics.collection_workload(_tables(spark, base), CFG)
 
 
 def disbursement_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly disbursements by client status and product."""
     return metrics.disbursement_summary(_tables(spark, base), CFG)
 
 
 def fpd_rate(spark: SparkSession, base: str) -> DataFrame:
+    """First-payment-default rate per disbursement month and client status."""
     return metrics.fpd_rate(_tables(spark, base), CFG)
 
 
 def reserve_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve totals per date, category and class, with category and date subtotals."""
     return metrics.reserve_summary(_tables(spark, base), CFG)
 
 
 def repayment_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Overdue snapshots with and without repayment, per month and client status."""
     return metrics.repayment_status_summary(_tables(spark, base), CFG)
 
 
 def roll_rate_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Bucket transition matrix between consecutive month ends, by count and balance."""
     return metrics.roll_rate_matrix(_tables(spark, base), CFG)
 
 
 def flow_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly flow rates down the arrears buckets, and the cure rate."""
     return metrics.flow_rates(_tables(spark, base), CFG)
 
 
 def vintage_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Overdue principal over the cohort's disbursed amount, per cohort and months on book."""
     return metrics.vintage_curve(_tables(spark, base), CFG)
 
 
 def vintage_triangle_wide(spark: SparkSession, base: str) -> DataFrame:
+    """The vintage triangle: one row per cohort, ``mob_k`` holds ratio_30 at age k."""
     return metrics.vintage_triangle_wide(_tables(spark, base), CFG)
 
 
 def cumulative_default_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each cohort that has reached 90+ DPD by each month on book."""
     return metrics.cumulative_default_curve(_tables(spark, base), CFG)
 
 
 def client_status_quality(spark: SparkSession, base: str) -> DataFrame:
+    """New versus repeat borrowers: early default and arrears at 3 and 6 months on book."""
     return metrics.client_status_quality(_tables(spark, base), CFG)
 
 
 def early_warning_list(spark: SparkSession, base: str) -> DataFrame:
+    """Loans whose DPD rose strictly at each of the last three month ends."""
     return metrics.early_warning_list(_tables(spark, base), CFG)
 
 
 def loan_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per eligible loan: span of its state history, worst DPD and first 30+/90+ days."""
     return metrics.loan_lifetime_summary(_tables(spark, base), CFG)
 
 
 def survival_to_30_dpd(spark: SparkSession, base: str) -> DataFrame:
+    """Kaplan-Meier survival to the first 30+ DPD state, for new and repeat borrowers."""
     return metrics.survival_to_30_dpd(_tables(spark, base), CFG)
 
 
 def markov_bucket_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Bucket mix projected ``horizon`` months ahead with the recent average transition matrix."""
     return metrics.markov_bucket_projection(_tables(spark, base), CFG)
 
 
@@ -260,43 +315,54 @@ def validate_loan_states(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_loan_states(spark: SparkSession, base: str) -> DataFrame:
+    """One copy of each distinct state row (all nine columns, NULLs equal)."""
     df = quality.dedupe_states(_tables(spark, base).loan_states)
     return _publish(spark, "dedupe_loan_states", df, df.columns)
 
 
 def hot_loan_state_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """One state per loan and start day: the first in state order, with the number of rows it stands
+    for. Sampling a compacted history at any date gives the same answer as sampling the raw one.
+    """
     df = temporal.compact_states(_tables(spark, base).loan_states).select(
         *temporal.STATE_COLUMNS, "versions")
     return _publish(spark, "hot_loan_state_compaction", df, df.columns)
 
 
 def overlapping_states(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-empty ranges of a loan that share a day with another of its ranges."""
     return quality.overlapping_states(_tables(spark, base).loan_states)
 
 
 def state_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of days inside a loan's history that no state covers."""
     return quality.state_gaps(_tables(spark, base).loan_states)
 
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose loan or employee reference has no master row, per table and column."""
     return quality.orphan_references(_tables(spark, base))
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Rows loaded after their business month was reported, per table and month."""
     t = _tables(spark, base)
     return quality.late_arrivals(t.loan_states, t.reserves)
 
 
 def reserve_type_name_check(spark: SparkSession, base: str) -> DataFrame:
+    """Class names per class code once case, spacing and Unicode form are ignored."""
     return quality.reserve_type_name_check(_tables(spark, base).reserves)
 
 
 def restructured_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Loans whose schedule was reissued with different due days for an instalment."""
     t = _tables(spark, base)
     return quality.restructured_loans(t.payment_schedule, t.loans)
 
 
 def bitemporal_state_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each loan's state on ``as_of`` as the warehouse knew it at ``known_at`` (UTC)."""
     import datetime as dt
 
     return quality.bitemporal_state_as_of(_tables(spark, base).loan_states, dt.date(2026, 3, 31),
@@ -332,6 +398,7 @@ def payment_schedule_current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def officer_responsibility_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Disjoint periods of responsibility per loan."""
     df = quality.officer_responsibility_segments(_tables(spark, base).officer_assignments)
     return _publish(spark, "officer_responsibility_segments", df, df.columns)
 
@@ -343,11 +410,15 @@ INCREMENTAL_RUN_MARKS = (dt.datetime(2025, 1, 1), dt.datetime(2025, 10, 1), dt.d
 
 
 def refresh_all_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Build the six marts and publish each as a new version of its table."""
     warehouse = run_folder(spark, "refresh_all_marts")
     return jobs.refresh_all_marts(_tables(spark, base), warehouse, CFG)
 
 
 def risk_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Publish ``df`` as a new version of ``table`` in which the months it holds replace the same
+    months of the current version; other months are carried over unchanged.
+    """
     table = f"{run_folder(spark, 'risk_dashboard')}/risk_dashboard"
     jobs.replace_months(jobs.risk_dashboard(_tables(spark, base), CFG), table, "month_end")
     cols = ["month_end", "branch_id", "disbursed_loans", "disbursed_amount", "volume", "par30_principal",
@@ -356,6 +427,7 @@ def risk_dashboard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def portfolio_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The current mart: every month from the run that last rewrote it."""
     table = f"{run_folder(spark, 'portfolio_incremental_refresh')}/portfolio"
     t = _tables(spark, base)
     for mark in INCREMENTAL_RUN_MARKS:
@@ -364,6 +436,9 @@ def portfolio_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loan_reserves_incremental_append(spark: SparkSession, base: str) -> DataFrame:
+    """Union of the committed runs of an append-only table (declared schema, so runs that appended
+    nothing read as empty).
+    """
     table = f"{run_folder(spark, 'loan_reserves_incremental_append')}/loan_reserves"
     t = _tables(spark, base)
     for mark in INCREMENTAL_RUN_MARKS:
@@ -372,6 +447,7 @@ def loan_reserves_incremental_append(spark: SparkSession, base: str) -> DataFram
 
 
 def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train on the month ends ``train_from``..``train_to``, score ``score_on``."""
     return models.default_probability_model(_tables(spark, base), CFG)
 
 
@@ -386,12 +462,18 @@ def daily_par(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reserve_class_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Loans and reserves moving between reserve classes from one month end to the next."""
     return metrics.reserve_class_migration(_tables(spark, base), CFG)
 
 
 def reserve_movement(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve roll-forward per branch and month end: opening, added on new loans, released on loans
+    that left, changed on continuing loans, closing. By construction opening + added + changed -
+    released = closing.
+    """
     return metrics.reserve_movement(_tables(spark, base), CFG)
 
 
 def reserve_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Reserves against the PAR 90 principal and the whole book, per month end and branch."""
     return metrics.reserve_coverage(_tables(spark, base), CFG)
