@@ -119,3 +119,20 @@ def test_roll_rate_key_on_validated_states(spark, data_root):
     t.loan_states = clean
     rr = marts.roll_rate(t, ReportConfig())
     assert rr.groupBy("loan_id", "snapshot_date").count().where("count > 1").count() == 0
+
+
+def test_later_knowledge_only_changes_or_adds(spark, sf):
+    import datetime as dt
+
+    from loanbook.plans import quality
+    from loanbook.sources.tables import LoanTables
+
+    states = LoanTables(spark, sf).loan_states
+    day = dt.date(2026, 3, 31)
+    early = quality.bitemporal_state_as_of(states, day, dt.datetime(2026, 4, 1))
+    late = quality.bitemporal_state_as_of(states, day, dt.datetime(2026, 6, 1))
+    early_keys = {r.loan_key for r in early.select("loan_key").collect()}
+    late_keys = {r.loan_key for r in late.select("loan_key").collect()}
+    assert early_keys <= late_keys
+    everything = quality.bitemporal_state_as_of(states, day, dt.datetime(2100, 1, 1))
+    assert late.count() <= everything.count()
