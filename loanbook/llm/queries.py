@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm import chat, exact_dedup, language, packing, quality, sentencepiece_bpe, vector_search
+from loanbook.llm import chat, exact_dedup, html_text, language, near_dedup, packing, quality, sentencepiece_bpe, substring_dedup, vector_search
 from loanbook.llm.storage import stored
 
 
@@ -46,12 +46,23 @@ def sequence_packing(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack(checked).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, the group of near duplicates it belongs to."""
+    return near_dedup.near_duplicates(_table(spark, base, "documents").select("doc_id", "text"))
+
+
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For every document, which of the documents with an equal text stays."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return exact_dedup.duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document has too."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs, keep_text=False)
+
+
 def chat_conversations(rows: DataFrame) -> DataFrame:
     """Format conversations given as rows (``conv_id``, ``turn``, ``role``, ``text``) and sum up what the output says.
 
@@ -106,6 +117,12 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
 
 
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, base, "pages").select("page_id", "url", "html")
+    return html_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     path = _tokenizer("piece_bpe_32k.model")
