@@ -46,12 +46,13 @@ def identities(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYT
                name: Callable[[Column, int], Column] = content_name) -> DataFrame:
     """``docs`` without ``text``, with ``text_sha256`` and ``identity``, equal exactly for equal normalised texts."""
     docs = docs.drop("text_sha256", "identity")
-    content = F.encode(normalised(text), "UTF-8")
-    last = F.greatest(F.octet_length(content) - 1, F.lit(0))
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(last / block_bytes).cast("int")),
-                         lambda i: F.substring(content, i * block_bytes + 1, F.lit(block_bytes)))
-    rows = stored(docs.select(*[c for c in docs.columns if c != text], F.sha2(content, 256).alias("text_sha256"),
-                              F.octet_length(content).alias("_bytes"), _named(docs, blocks, name).alias("_names")), "block-names")
+    # A column of its own, so that the text is normalised once and not for every block.
+    docs = docs.select(*[c for c in docs.columns if c != text], F.encode(normalised(text), "UTF-8").alias("_content"))
+    size = F.octet_length("_content")
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(size - 1, F.lit(0)) / block_bytes).cast("int")),
+                         lambda i: F.substring("_content", i * block_bytes + 1, F.lit(block_bytes)))
+    rows = stored(docs.select(*[c for c in docs.columns if c != "_content"], F.sha2("_content", 256).alias("text_sha256"),
+                              size.alias("_bytes"), _named(docs, blocks, name).alias("_names")), "block-names")
     while not (longer := rows.where(F.size("_names") > 1)).isEmpty():
         pairs = F.transform(F.sequence(F.lit(0), F.floor((F.size("_names") - 1) / 2).cast("int")),
                             lambda i: F.to_binary(F.concat_ws(",", *(
