@@ -35,7 +35,11 @@ GROUP = 16  # bytes that make an anchor
 SLICE_BYTES = 1 << 20
 RUN_ITEMS = 1 << 20  # items sorted together before they are sent
 KNOWN, OPEN = 1, 2  # an earlier document has it all; there are other surroundings
-RUNS = "part int, a binary, b binary, doc binary, start binary, size binary, known binary"
+SIDE = 33  # a string of 49 bytes or more around an anchor reaches at least this far from one of the anchor's ends
+# What is sent of an anchor, column by column: its hash, the hash of all it stands for, hashes of SIDE bytes that
+# begin and end with it (0 where its strings don't reach so far), document, first start, number of starts.
+ITEM = {"a": np.uint32, "b": np.uint32, "right": np.uint16, "left": np.uint16, "doc": np.int64, "start": np.int32, "size": np.uint8, "known": np.bool_}
+RUNS = "part int, " + ", ".join(f"{name} binary" for name in ITEM)
 FOUND = "doc_id long, start binary, size binary, state int"
 
 
@@ -62,6 +66,22 @@ def _hash(words: np.ndarray, start: np.ndarray, size: np.ndarray | int, seed: in
     return h
 
 
+def _side(words: np.ndarray, start: np.ndarray, there: np.ndarray, seed: int) -> np.ndarray:
+    """Hash, never 0, of SIDE bytes from each start; 0 where they are not ``there``."""
+    start = np.where(there, start, 0)
+    h = np.full(len(start), seed, np.uint64)
+    for offset in (0, 8, 16, 24, SIDE - 8):
+        h = _mix(h + words[start + offset * there])
+    return np.where(there, h % np.uint64(0xFFFF) + np.uint64(1), np.uint64(0))
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns differs from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
 class _Slice:
     """Several texts in one array of bytes."""
 
@@ -114,39 +134,44 @@ class _Runs:
     def send(self) -> Iterator[pa.RecordBatch]:
         if not self.n:
             return
-        a, b, doc, start, size = (np.concatenate(c) for c in zip(*self.items))
+        a, b, right, left, doc, start, size = (np.concatenate(c) for c in zip(*self.items))
         self.items, self.n = [], 0
-        order = np.lexsort((doc, b, a))
-        a, b, doc, start, size = (c[order] for c in (a, b, doc, start, size))
-        first = np.ones(len(a), bool)
-        first[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-        known = doc > doc[np.flatnonzero(first)[np.cumsum(first) - 1]]
+        part = (a >> np.uint64(32)) % np.uint64(self.parts)
+        item = {"a": a, "b": b, "right": right, "left": left, "doc": doc, "start": start, "size": size}
+        item = {name: c.astype(ITEM[name]) for name, c in item.items()}
+        same = [item[name] for name in ("left", "right", "b", "a")]
+        order = np.lexsort((item["doc"], *same, part))
+        part, item = part[order], {name: c[order] for name, c in item.items()}
+        first = _changes(part, *(item[name] for name in ("a", "b", "right", "left")))
+        item["known"] = item["doc"] > item["doc"][np.flatnonzero(first)[np.cumsum(first) - 1]]
         # Settled items only have to reach some task: they are dealt out evenly.
-        part = np.where(known, np.arange(len(a)) % self.parts, (a >> np.uint64(32)) % np.uint64(self.parts)).astype(np.int32)
-        # Further places in the same first document need not be compared either, but share its answer, so they stay.
+        part = np.where(item["known"], np.arange(len(part)) % self.parts, part.astype(np.int64))
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(self.parts + 1))
-        columns = [c[order] for c in (a.astype(np.uint32), b, doc, start.astype(np.int32), size.astype(np.int16), known)]
         rows = [p for p in range(self.parts) if cuts[p + 1] > cuts[p]]
-        blobs = [pa.array([c[cuts[p] : cuts[p + 1]].tobytes() for p in rows], pa.binary()) for c in columns]
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *blobs], names=["part", "a", "b", "doc", "start", "size", "known"])
+        blobs = [pa.array([c[cuts[p] : cuts[p + 1]].tobytes() for p in rows], pa.binary()) for c in (item[name][order] for name in ITEM)]
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *blobs], names=["part", *ITEM])
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """Merge the runs of one part; one row for each document and state, with the places found."""
-    a, b, doc, start, size, known = (
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in
-        (("a", np.uint32), ("b", np.uint64), ("doc", np.int64), ("start", np.int32), ("size", np.int16), ("known", bool)))
-    state = np.where(known, KNOWN, 0)
-    at = np.flatnonzero(~known)
-    at = at[np.lexsort((doc[at], b[at], a[at]))]
+    item = {name: np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in ITEM.items()}
+    state = np.where(item["known"], KNOWN, 0)
+    at = np.flatnonzero(~item["known"])
+    at = at[np.lexsort([item[name][at] for name in ("doc", "left", "right", "b", "a")])]
+    a, b, right, left, doc = (item[name][at] for name in ("a", "b", "right", "left", "doc"))
     if len(at):
-        new_a = np.append(True, a[at][1:] != a[at][:-1])
-        new_b = new_a | np.append(True, b[at][1:] != b[at][:-1])
-        owner = doc[at][np.flatnonzero(new_b)[np.cumsum(new_b) - 1]]
-        group = np.cumsum(new_a) - 1
-        several = np.bincount(group, new_b)[group] > 1
-        state[at] = np.where(doc[at] > owner, KNOWN, np.where(several, OPEN, 0))
+        new = _changes(a, b, right, left)
+        state[at[doc > doc[np.flatnonzero(new)[np.cumsum(new) - 1]]]] = KNOWN
+        for side in (right, left):
+            order = np.flatnonzero(side)
+            order = order[np.lexsort((side[order], a[order]))]
+            if len(order):
+                group = np.cumsum(_changes(a[order], side[order])) - 1
+                several = np.bincount(group, new[order])[group] > 1
+                open_here = at[order[several]]
+                state[open_here[state[open_here] == 0]] = OPEN
+    doc, start, size = item["doc"], item["start"], item["size"]
     found = np.flatnonzero(state)
     found = found[np.lexsort((state[found], doc[found]))]
     doc, start, size, state = doc[found], start[found], size[found], state[found]
@@ -169,7 +194,7 @@ def _exchange(rows: DataFrame, items: Callable[[pa.RecordBatch], tuple], parts:
 
 
 def _places(starts: list[bytes], sizes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(starts), np.int32).astype(np.int64), np.frombuffer(b"".join(sizes), np.int16).astype(np.int64)
+    return np.frombuffer(b"".join(starts), np.int32).astype(np.int64), np.frombuffer(b"".join(sizes), np.uint8).astype(np.int64)
 
 
 def _each(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -178,36 +203,37 @@ def _each(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def repeated_places(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text", parts: int | None = None) -> DataFrame:
-    """``doc_id`` and ``places``: where strings start that an earlier document has too, as ranges (start, size)."""
-    if not 48 <= length <= 60:
-        raise ValueError("length must be 48 to 60 bytes")
-    spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
+def _with_places(docs: DataFrame, length: int, parts: int) -> DataFrame:
+    """``docs`` (``_key``, ``_text``, ...) with ``starts`` and ``sizes``: where strings start that an earlier document has too."""
 
     def anchors(batch: pa.RecordBatch) -> tuple:
-        s = _Slice(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), length)
+        s = _Slice(batch.column("_key").to_pylist(), batch.column("_text").to_pylist(), length)
         anchor, document, start, size = s.anchors()
-        a = _mix(_mix(s.words[anchor]) + s.words[np.minimum(anchor + 8, max(len(s.words) - 1, 0))]) if len(anchor) else np.zeros(0, np.uint64)
-        return a, _hash(s.words, start, size + length - 1, 1), s.keys[document], start - s.begins[document], size
-
-    found = stored(_exchange(rows, anchors, parts, "text"), "anchors")
+        a = _mix(_mix(s.words[anchor]) + s.words[anchor + 8 * (size > 0)])
+        right = _side(s.words, anchor, anchor + SIDE <= start + size + length - 1, 1)
+        left = _side(s.words, anchor + GROUP - SIDE, anchor + GROUP - SIDE >= start, 2)
+        return a, _hash(s.words, start, size + length - 1, 3), right, left, s.keys[document], start - s.begins[document], size
 
     def strings(batch: pa.RecordBatch) -> tuple:
-        s = _Slice(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), length)
+        s = _Slice(batch.column("_key").to_pylist(), batch.column("_text").to_pylist(), length)
         start, document = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, (starts, sizes) in enumerate(zip(batch.column("starts").to_pylist(), batch.column("sizes").to_pylist())):
-            start.append(s.begins[i] + _each(*_places(starts, sizes)))
-            document.append(np.full(len(start[-1]), i))
+            if starts:
+                start.append(s.begins[i] + _each(*_places(starts, sizes)))
+                document.append(np.full(len(start[-1]), i))
         start, document = np.concatenate(start), np.concatenate(document)
-        return (_hash(s.words, start, length, 2), _hash(s.words, start, length, 3), s.keys[document], start - s.begins[document],
+        b = _hash(s.words, start, length, 5)
+        return (_hash(s.words, start, length, 4), b, b >> np.uint64(32), b >> np.uint64(48), s.keys[document], start - s.begins[document],
                 np.ones(len(start), np.int64))
 
     lists = [F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")]
+    with_key = docs.where("_key is not null").select("_key", "_text")
+    found = stored(_exchange(with_key, anchors, parts, "_text"), "anchors")
     unsettled = found.where(F.col("state") == OPEN).groupBy("doc_id").agg(*lists)
-    single = _exchange(rows.join(unsettled, "doc_id"), strings, parts, "text")
-    return found.unionByName(single).where(F.col("state") == KNOWN).groupBy("doc_id").agg(*lists)
+    # Both joins are outer joins by the same key, so that Spark can use one exchange of the texts for both.
+    single = _exchange(docs.join(unsettled, F.col("_key") == F.col("doc_id"), "left"), strings, parts, "_text")
+    places = found.unionByName(single).where(F.col("state") == KNOWN).groupBy("doc_id").agg(*lists)
+    return docs.join(places, F.col("_key") == F.col("doc_id"), "left").drop("doc_id")
 
 
 def _cut(data: bytes, starts: list[bytes] | None, sizes: list[bytes] | None, length: int) -> tuple[bytes, int]:
@@ -226,31 +252,33 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
 
     Null texts count as empty.  A cut through a character leaves bytes that
     are no text; they are left out of ``text`` but count in the digest.  Keys
-    must be unique; rows with a null key stay as they are and are not compared.
+    must be unique whole numbers; rows with a null key stay as they are and are not compared.
     ``keep_text=False`` leaves the texts out of the result.
     """
+    if not 49 <= length <= 52:
+        raise ValueError("length must be 49 to 52 bytes")
     made = [StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()),
             StructField("kept_sha256", StringType())]
     kept = [c for c in docs.columns if (keep_text or c != text) and c not in {f.name for f in made}]
     schema = StructType([*(docs.schema[c] for c in kept), *made])
-    places = repeated_places(docs, length, key, text, parts).withColumnRenamed("doc_id", "_key")
-    joined = docs.select(*dict.fromkeys([*kept, text]), F.col(key).cast("long").alias("_own")).join(
-        places, F.col("_own") == F.col("_key"), "left").drop("_own", "_key")
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c in kept if c not in (key, text)]
+    joined = _with_places(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), *others), length, parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, "_text"):
             rest, sizes, spans = [], [], []
-            for t, starts, ranges in zip(*(batch.column(c).to_pylist() for c in (text, "starts", "sizes"))):
+            for t, starts, ranges in zip(*(batch.column(c).to_pylist() for c in ("_text", "starts", "sizes"))):
                 data = (t or "").encode()
                 cut, n = _cut(data, starts, ranges, length)
                 rest.append(cut)
                 sizes.append(len(data))
                 spans.append(n)
-            columns = {c: batch.column(c) for c in kept}
+            columns = {c: batch.column({key: "_key"}.get(c, c)) for c in kept if c != text}
             if keep_text:
                 columns[text] = pa.array([r.decode("utf-8", "ignore") for r in rest], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*columns.values(), pa.array(sizes, pa.int64()), pa.array([n - len(r) for n, r in zip(sizes, rest)], pa.int64()),
+                [*(columns[c] for c in kept), pa.array(sizes, pa.int64()), pa.array([n - len(r) for n, r in zip(sizes, rest)], pa.int64()),
                  pa.array(spans, pa.int64()), pa.array([hashlib.sha256(r).hexdigest() for r in rest])], names=schema.names)
 
     return joined.mapInArrow(run, schema)
