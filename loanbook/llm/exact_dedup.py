@@ -11,6 +11,7 @@ Equal identities therefore mean equal texts, not merely equal hashes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,11 @@ def content_name(content: Column, seed: int) -> Column:
 def _named(df: DataFrame, contents: Column, name: Callable[[Column, int], Column]) -> Column:
     """Names of an array of contents, no two different contents under one name."""
     for seed in range(100):
-        each = df.select(F.explode(contents).alias("content")).select(name(F.col("content"), seed).alias("name"), "content")
+        named = partial(name, seed=seed)
+        each = df.select(F.explode(contents).alias("content")).select(named(F.col("content")).alias("name"), "content")
         clash = each.distinct().groupBy("name").count().where("count > 1")
         if clash.isEmpty():
-            return F.transform(contents, lambda c, s=seed: name(c, s))
+            return F.transform(contents, lambda c: named(c))
     raise RuntimeError("no seed names all blocks apart")
 
 

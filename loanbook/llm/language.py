@@ -79,7 +79,7 @@ def fit(docs: DataFrame, per_language: int = 1500, max_words: int = 100_000, key
     wide = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct(lang, "count"))).alias("by"), F.sum("count").alias("n"))
     known = wide.orderBy(F.desc("n"), "word").limit(max_words).toPandas()
     languages = sorted({name for by in known["by"] for name in by})
-    counts = np.array([[by.get(name, 0) for name in languages] for by in known["by"]], float).reshape(-1, len(languages))
+    counts = np.array([[by.get(name, 0) for name in languages] for by in known["by"]], float).reshape(len(known), len(languages))
     vocabulary = pa.array(known["word"], pa.string())
     found = []
     for size in range(1, LONGEST + 1):
