@@ -55,19 +55,24 @@ def state_last_day(valid_to: Column) -> Column:
 
 
 def sample_states(states: DataFrame, dates: str, first: dt.date, last: dt.date,
-                  require_start: bool = False, payload: Sequence[str] | None = None) -> DataFrame:
+                  require_start: bool = False, payload: Sequence[str] | None = None,
+                  known: Column | None = None) -> DataFrame:
     """The first state in state order covering each sampled date, per loan.
 
     ``dates`` is ``"month_end"`` (every month end in ``[first, last]``) or
     ``"day"`` (every day).  Returns ``loan_key, snapshot_date`` plus the
     payload columns (by default ``loan_id`` and the six state values).  With
-    ``require_start`` states without a start date are ignored.
+    ``require_start`` states without a start date are ignored.  ``known`` is a
+    condition on a state and its ``snapshot_date`` that must hold for the
+    state to be considered at all.
     """
     payload = list(payload or ["loan_id", *STATE_VALUES])
     src = states.where(F.col("valid_from").isNotNull()) if require_start else states
     lo, hi = F.col("valid_from"), state_last_day(F.col("valid_to"))
     expand = covered_month_ends if dates == "month_end" else covered_days
     points = src.withColumn("snapshot_date", F.explode(expand(lo, hi, first, last)))
+    if known is not None:
+        points = points.where(known)
     return first_per_group(points, ["loan_key", "snapshot_date"], ordering.state_order(), payload)
 
 

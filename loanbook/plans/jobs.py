@@ -13,6 +13,7 @@ row is lost or repeated.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -53,14 +54,16 @@ def refresh_all_marts(t: LoanTables, warehouse: str, cfg: ReportConfig = ReportC
     """
     spark = t.loans.sparkSession
     quality.assert_loan_keys(t.loans)
-    status_path = sinks.replace_table(marts.loans_with_status(t, cfg), f"{warehouse}/_work/loan_status")
-    t.status = spark.read.parquet(status_path)
+    status = marts.loans_with_status(t, cfg)
+    status_path = sinks.replace_table(status, f"{warehouse}/_work/loan_status")
+    shared = copy.copy(t)  # the caller's tables stay as they are
+    shared.status = spark.read.schema(status.schema).parquet(status_path)
 
     def publish(name: str) -> tuple[str, int]:
         build, columns, day_col = MART_BUILDERS[name]
-        df, parts = _with_month(build(t, cfg).select(*columns), day_col)
+        df, parts = _with_month(build(shared, cfg).select(*columns), day_col)
         path = sinks.replace_table(df, f"{warehouse}/{name}", parts)
-        return name, spark.read.parquet(path).count()
+        return name, spark.read.schema(df.schema).parquet(path).count()  # a mart may be empty
 
     # The marts are independent once the status table exists; their jobs are
     # submitted together so the scheduler can overlap them.
@@ -101,16 +104,16 @@ def risk_dashboard(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFra
         F.coalesce(F.col("_res"), F.lit(0)).cast("decimal(29,2)").alias("reserve"))
 
 
-def replace_months(df: DataFrame, table: str, month_col: str) -> str:
-    """Publish ``df`` as a new version of ``table`` in which the months it
-    holds replace the same months of the current version; other months are
-    carried over unchanged."""
+def replace_months(df: DataFrame, table: str, month_col: str, months: list[dt.date]) -> str:
+    """Publish ``df``, recomputed for ``months``, as a new version of ``table``.
+
+    All earlier rows of these months go, also of a month that now has none;
+    other months are carried over unchanged."""
     spark = df.sparkSession
     current = sinks.current_version(spark, table)
     if current is not None:
-        old = spark.read.parquet(current).select(*df.columns)
-        months = df.select(month_col).distinct()
-        df = old.join(months, month_col, "left_anti").select(*df.columns).unionByName(df)
+        old = spark.read.schema(df.schema).option("basePath", current).parquet(current).select(*df.columns)
+        df = old.where(~F.col(month_col).isin(months)).unionByName(df.where(F.col(month_col).isin(months)))
     return sinks.replace_table(df, table, [month_col])
 
 
@@ -137,10 +140,10 @@ def _commit(spark: SparkSession, table: str, run: int, hwm_micros: int | None) -
 
 def _window(df: DataFrame, lo: int | None, hi: int) -> DataFrame:
     """Rows loaded in (lo, hi], in microseconds since the epoch."""
-    us = F.unix_micros("loaded_at")
-    cond = us <= F.lit(hi)
+    # The bare column is compared, so that the condition reaches the Parquet scan.
+    cond = F.col("loaded_at") <= F.timestamp_micros(F.lit(hi))
     if lo is not None:
-        cond = cond & (us > F.lit(lo))
+        cond = cond & (F.col("loaded_at") > F.timestamp_micros(F.lit(lo)))
     return df.where(cond)
 
 

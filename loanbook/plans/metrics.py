@@ -400,11 +400,12 @@ def survival_to_30_dpd(t: LoanTables, cfg: ReportConfig = ReportConfig(),
     and day; the product-limit estimate is a running sum of log factors over
     those counts, read off at each horizon by a second running window.
     """
-    loans = marts.disbursements(t, cfg).select("loan_id", "disbursed_on", "client_status")
-    closed = eligible_loans(t.loans, cfg.excluded_products).select("loan_id", "closed_on")
+    loans = (marts.loans_with_status(t, cfg).where(marts.in_period("disbursed_on", cfg))
+             .select("loan_key", "disbursed_on", "closed_on", "client_status"))
+    # States may carry another loan's number, so they are matched by key.
     first30 = (t.loan_states.where((F.col("dpd") > 30) & F.col("valid_from").isNotNull())
-               .groupBy("loan_id").agg(F.min("valid_from").alias("_event")))
-    spell = loans.join(closed, "loan_id", "left").join(first30, "loan_id", "left")
+               .groupBy("loan_key").agg(F.min("valid_from").alias("_event")))
+    spell = loans.join(first30, "loan_key", "left")
     end = F.coalesce(F.col("_event"), F.col("closed_on"), F.lit(cfg.data_end))
     spell = spell.select("client_status",
                          F.greatest(F.datediff(end, "disbursed_on"), F.lit(0)).alias("time"),
@@ -509,8 +510,10 @@ def _current_reserves(t: LoanTables, cfg: ReportConfig) -> DataFrame:
 
 def _with_previous(r: DataFrame, cfg: ReportConfig, how: str) -> DataFrame:
     """Pairs each loan's reserve at a period month end with its reserve at the
-    month end before (an equi-join on the shifted date)."""
+    month end before (an equi-join on the shifted date).  Reserves dated within
+    a month are no month-end balance."""
     ends = [F.lit(e) for e in cfg.month_ends]
+    r = r.where(F.col("reserve_date") == F.last_day("reserve_date"))
     cur = r.where(F.col("reserve_date").isin(ends)).select(
         "loan_key", F.col("reserve_date").alias("snapshot_date"), F.col("branch_id").alias("_branch_c"),
         F.col("reserve_type_id").alias("current_type"), F.col("reserve").alias("_cur"))
@@ -568,3 +571,67 @@ def reserve_coverage(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataF
     return both.select("snapshot_date", "branch_id", reserve.alias("reserve"), par90.alias("par90_principal"),
                        vol.alias("volume"), double_ratio(reserve, par90).alias("coverage"),
                        double_ratio(reserve, vol).alias("reserve_ratio"))
+
+
+def reserve_vs_arrears(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Reserve and principal of the same loans per month end, reserve class and arrears bucket.
+
+    Loans with a reserve but no balance have a null bucket; loans with a
+    balance but no reserve are the rows that are not ``reserved``.
+    """
+    reserves = (_current_reserves(t, cfg).where(F.col("reserve_date").isin([F.lit(e) for e in cfg.month_ends]))
+                .select("loan_key", F.col("reserve_date").alias("snapshot_date"), "reserve_type_id", "reserve",
+                        F.lit(True).alias("reserved")))
+    book = marts.month_end_book(t, cfg).select("loan_key", "snapshot_date", "principal",
+                                               rules.dpd_bucket("principal_dpd").alias("bucket"))
+    both = reserves.join(book, ["loan_key", "snapshot_date"], "full").withColumn("reserved", F.coalesce("reserved", F.lit(False)))
+    sums = both.groupBy("snapshot_date", "reserved", "reserve_type_id", "bucket").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.coalesce(F.sum("reserve"), F.lit(0)).cast("decimal(29,2)").alias("reserve"),
+        F.coalesce(F.sum("principal"), F.lit(0)).cast(MONEY_SUM).alias("principal"))
+    return sums.withColumn("coverage", double_ratio(F.col("reserve"), F.col("principal")))
+
+
+# --------------------------------------------------------------------------- recovery and handovers
+def cure_and_recovery(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Recovery within 6 and 12 months after a loan first passed 90 days past due, by cohort and branch.
+
+    A loan recovers on the first later day on which a state with no day past
+    due begins, or when it closes.  Only loans whose 6 or 12 months are over
+    by the last known day count in a rate.
+    """
+    states = t.loan_states.where(F.col("valid_from").isNotNull())
+    bad = states.where(F.col("dpd") > 90).groupBy("loan_key").agg(F.min("valid_from").alias("_bad"))
+    # Days, not rows, meet the default day: a loan restated all day long brings one row.
+    current = states.where(F.col("dpd") == 0).select("loan_key", "valid_from").distinct()
+    cured = (current.join(bad, "loan_key").where(F.col("valid_from") > F.col("_bad"))
+             .groupBy("loan_key").agg(F.min("valid_from").alias("_cured")))
+    loans = eligible_loans(t.loans, cfg.excluded_products).select("loan_key", "branch_id", "disbursed_on", "closed_on")
+    rows = loans.join(bad, "loan_key").join(cured, "loan_key", "left")
+    closed = F.when(F.col("closed_on") >= F.col("_bad"), F.col("closed_on"))
+    rows = rows.withColumn("_recovered", F.least("_cured", closed))
+    counts = [F.count(F.lit(1)).alias("loans")]
+    for n in (6, 12):
+        end = F.add_months("_bad", n)
+        over = end <= F.lit(cfg.data_end)
+        counts += [F.count(F.when(over, 1)).alias(f"observed_{n}"),
+                   F.count(F.when(over & (F.col("_recovered") <= end), 1)).alias(f"recovered_{n}")]
+    out = rows.groupBy(F.trunc("disbursed_on", "month").alias("cohort_month"), "branch_id").agg(*counts)
+    rate = {n: double_ratio(F.col(f"recovered_{n}"), F.col(f"observed_{n}")).alias(f"rate_{n}") for n in (6, 12)}
+    return out.select("cohort_month", "branch_id", "loans", "observed_6", "recovered_6", rate[6],
+                      "observed_12", "recovered_12", rate[12])
+
+
+def officer_handovers(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Changes of the responsible employee in the period, per month and pair of roles."""
+    from loanbook.plans.quality import officer_responsibility_segments
+
+    loans = eligible_loans(t.loans, cfg.excluded_products).select("loan_key")
+    segments = officer_responsibility_segments(t.officer_assignments).join(loans, "loan_key", "left_semi")
+    before = Window.partitionBy("loan_key").orderBy("segment_from")
+    changed = (segments.withColumn("from_role", F.lag("officer_role").over(before))
+               .withColumn("_from_user", F.lag("user_key").over(before))
+               .where((F.col("user_key") != F.col("_from_user")) & marts.in_period("segment_from", cfg)))
+    return changed.groupBy(F.trunc("segment_from", "month").alias("handover_month"), "from_role",
+                           F.col("officer_role").alias("to_role")).agg(
+        F.count(F.lit(1)).alias("handovers"), F.count_distinct("loan_key").alias("loans"))

@@ -58,10 +58,10 @@ def observations(t: LoanTables, dates: list[dt.date], cfg: ReportConfig) -> Data
     performing = sample.where(F.col("dpd").isNull() | (F.col("dpd") <= 90)).select(
         "loan_key", F.col("snapshot_date").alias("obs_date"))
     loaded = rules.utc_date("loaded_at")
+    # Rows loaded later are left out before the state is picked, not after.
     known_now = temporal.sample_states(
-        states.withColumn("_loaded", loaded), "month_end", first, last,
-        payload=["dpd", "principal_dpd", "principal", "interest", "_loaded"])
-    known_now = known_now.where(F.col("snapshot_date").isin(dates) & (F.col("_loaded") <= F.col("snapshot_date")))
+        states, "month_end", first, last, payload=["dpd", "principal_dpd", "principal", "interest"],
+        known=F.col("snapshot_date").isin(dates) & (loaded <= F.col("snapshot_date")))
     known_now = known_now.select("loan_key", F.col("snapshot_date").alias("obs_date"),
                                  F.col("dpd").alias("_dpd"), F.col("principal_dpd").alias("_pdpd"),
                                  F.col("principal").alias("_principal"), F.col("interest").alias("_interest"))

@@ -152,7 +152,7 @@ def state_gaps(states: DataFrame) -> DataFrame:
 
 def bitemporal_state_as_of(states: DataFrame, as_of: dt.date, known_at: dt.datetime) -> DataFrame:
     """Each loan's state on ``as_of`` as the warehouse knew it at ``known_at`` (UTC)."""
-    known = states.where(F.unix_micros("loaded_at") <= F.lit(rules.utc_micros(known_at)))
+    known = states.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(rules.utc_micros(known_at))))
     picked = temporal.sample_states(known, "day", as_of, as_of)
     return picked.select("loan_key", "loan_id", *temporal.STATE_VALUES)
 

@@ -508,10 +508,10 @@ GROUP BY l.loan_key, l.loan_id, l.disbursed_on
 SURVIVAL_TO_30_DPD = f"""
 WITH {ELIGIBLE_CTE},
 d AS (SELECT * FROM status WHERE disbursed_on {PERIOD}),
-ev AS (SELECT loan_id, min(valid_from) AS e FROM loan_states WHERE dpd > 30 AND valid_from IS NOT NULL GROUP BY loan_id),
+ev AS (SELECT loan_key, min(valid_from) AS e FROM loan_states WHERE dpd > 30 AND valid_from IS NOT NULL GROUP BY loan_key),
 sp AS (SELECT d.client_status, greatest(CAST(coalesce(ev.e, d.closed_on, DATE '2026-08-05') - d.disbursed_on AS INTEGER), 0) AS time,
               ev.e IS NOT NULL AS event
-       FROM d LEFT JOIN ev USING (loan_id)),
+       FROM d LEFT JOIN ev USING (loan_key)),
 u AS (SELECT client_status, time, count(*) FILTER (WHERE event) AS dd FROM sp GROUP BY ALL HAVING count(*) FILTER (WHERE event) > 0),
 f AS (SELECT u.client_status, u.time, 1 - u.dd / (SELECT count(*) FROM sp WHERE sp.client_status = u.client_status AND sp.time >= u.time) AS factor FROM u),
 h AS (SELECT DISTINCT client_status, CAST(t AS INTEGER) AS t FROM sp, range(30, 361, 30) r(t))
@@ -806,3 +806,54 @@ j AS (SELECT coalesce(res.snapshot_date, bk.snapshot_date) AS snapshot_date,
       FROM res FULL JOIN bk ON res.snapshot_date = bk.snapshot_date AND res.branch_id = bk.branch_id)
 SELECT *, {_ratio('reserve', 'par90_principal')} AS coverage, {_ratio('reserve', 'volume')} AS reserve_ratio FROM j
 """
+
+_STATUS_LABEL = "CASE client_status WHEN 'new' THEN 'Новый' WHEN 'repeat' THEN 'Повторный' END AS client_status"
+_YES_NO = "CASE {c} WHEN true THEN 'Да' WHEN false THEN 'Нет' END AS {c}"
+
+DISBURSEMENTS_DISPLAY = f"SELECT * REPLACE ({_STATUS_LABEL}, {_YES_NO.format(c='closed_same_day')}) FROM ({DISBURSEMENTS})"
+LOAN_RESERVES_DISPLAY = f"""
+SELECT * REPLACE ({_STATUS_LABEL}, CASE reserve_category WHEN 'classified' THEN 'Классифицированные активы'
+       ELSE 'Неклассифицированные активы' END AS reserve_category) FROM ({LOAN_RESERVES})
+"""
+FIRST_PAYMENT_DEFAULT_DISPLAY = f"SELECT * REPLACE ({_STATUS_LABEL}, {_YES_NO.format(c='is_fpd')}) FROM ({FIRST_PAYMENT_DEFAULT})"
+VINTAGE_DISPLAY = f"SELECT * REPLACE ({_STATUS_LABEL}) FROM ({VINTAGE})"
+ROLL_RATE_DISPLAY = f"SELECT * REPLACE ({_STATUS_LABEL}) FROM ({ROLL_RATE})"
+
+
+def _recovered(n: int) -> str:
+    seen = f"d + INTERVAL {n} MONTH <= DATE '2026-08-05'"
+    back = f"{seen} AND least(coalesce(cured, closed), coalesce(closed, cured)) <= d + INTERVAL {n} MONTH"
+    return (f"count(*) FILTER (WHERE {seen}) AS observed_{n}, count(*) FILTER (WHERE {back}) AS recovered_{n}, "
+            f"count(*) FILTER (WHERE {back}) / nullif(count(*) FILTER (WHERE {seen}), 0) AS rate_{n}")
+
+
+CURE_AND_RECOVERY = f"""
+WITH {ELIGIBLE_CTE},
+bad AS (SELECT loan_key, min(valid_from) AS d FROM loan_states WHERE dpd > 90 AND valid_from IS NOT NULL GROUP BY loan_key),
+r AS (SELECT e.disbursed_on, e.branch_id, b.d, CASE WHEN e.closed_on >= b.d THEN e.closed_on END AS closed,
+             (SELECT min(s.valid_from) FROM loan_states s WHERE s.loan_key = b.loan_key AND s.dpd = 0 AND s.valid_from > b.d) AS cured
+      FROM eligible e JOIN bad b USING (loan_key))
+SELECT CAST(date_trunc('month', disbursed_on) AS DATE) AS cohort_month, branch_id, count(*) AS loans, {_recovered(6)}, {_recovered(12)}
+FROM r GROUP BY ALL
+"""
+
+OFFICER_HANDOVER_REPORT = f"""
+WITH {ELIGIBLE_CTE},
+g AS (SELECT *, lag(user_key) OVER w AS u, lag(officer_role) OVER w AS from_role FROM ({OFFICER_RESPONSIBILITY_SEGMENTS})
+      WHERE loan_key IN (SELECT loan_key FROM eligible) WINDOW w AS (PARTITION BY loan_key ORDER BY segment_from))
+SELECT CAST(date_trunc('month', segment_from) AS DATE) AS handover_month, from_role, officer_role AS to_role,
+       count(*) AS handovers, count(DISTINCT loan_key) AS loans
+FROM g WHERE u <> user_key AND segment_from {PERIOD} GROUP BY ALL
+"""
+
+RESERVE_VS_PAR_BY_CLASS = f"""
+WITH {ELIGIBLE_CTE}, {_LATEST_ELIGIBLE_RESERVES}, {month_ends_cte()}, {book_cte()},
+res AS (SELECT lr.* FROM lr JOIN month_ends m ON m.e = lr.reserve_date),
+j AS (SELECT coalesce(res.reserve_date, b.snapshot_date) AS snapshot_date, res.loan_key IS NOT NULL AS reserved, res.reserve_type_id,
+             CASE WHEN b.loan_key IS NOT NULL THEN {_BUCKET_SQL.format(c='b.principal_dpd')} END AS bucket, res.reserve, b.principal
+      FROM res FULL JOIN book b ON b.loan_key = res.loan_key AND b.snapshot_date = res.reserve_date)
+SELECT snapshot_date, reserved, reserve_type_id, bucket, count(*) AS loans,
+       CAST(coalesce(sum(reserve), 0) AS DECIMAL(29,2)) AS reserve, CAST(coalesce(sum(principal), 0) AS DECIMAL(28,2)) AS principal,
+       CAST(coalesce(sum(reserve), 0) AS DOUBLE) / nullif(CAST(coalesce(sum(principal), 0) AS DOUBLE), 0) AS coverage
+FROM j GROUP BY ALL
+"""

@@ -409,39 +409,41 @@ def officer_responsibility_segments(spark: SparkSession, base: str) -> DataFrame
 INCREMENTAL_RUN_MARKS = (dt.datetime(2025, 1, 1), dt.datetime(2025, 10, 1), dt.datetime(2026, 4, 1), None)
 
 
-def refresh_all_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Build the six marts and publish each as a new version of its table."""
-    warehouse = run_folder(spark, "refresh_all_marts")
-    return jobs.refresh_all_marts(_tables(spark, base), warehouse, CFG)
+def refresh_all_marts(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Build the six marts and publish each as a new version of its table in ``warehouse`` (a new folder by default)."""
+    return jobs.refresh_all_marts(_tables(spark, base), warehouse or run_folder(spark, "refresh_all_marts"), CFG)
 
 
-def risk_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    """Publish ``df`` as a new version of ``table`` in which the months it holds replace the same
-    months of the current version; other months are carried over unchanged.
+def risk_dashboard(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """New business, portfolio, arrears, first-payment default and reserves per month end and branch.
+
+    Published to ``table`` (a new one by default), where the months of the
+    period replace their earlier rows and other months stay.
     """
-    table = f"{run_folder(spark, 'risk_dashboard')}/risk_dashboard"
-    jobs.replace_months(jobs.risk_dashboard(_tables(spark, base), CFG), table, "month_end")
-    cols = ["month_end", "branch_id", "disbursed_loans", "disbursed_amount", "volume", "par30_principal",
-            "par30_share", "fpd_loans", "fpd_cohort", "reserve"]
-    return sinks.read_current(spark, table).select(*cols)
+    table = table or f"{run_folder(spark, 'risk_dashboard')}/risk_dashboard"
+    df = jobs.risk_dashboard(_tables(spark, base), CFG)
+    jobs.replace_months(df, table, "month_end", CFG.month_ends)
+    return sinks.read_current(spark, table, df.schema).select(*df.columns)
 
 
-def portfolio_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """The current mart: every month from the run that last rewrote it."""
-    table = f"{run_folder(spark, 'portfolio_incremental_refresh')}/portfolio"
-    t = _tables(spark, base)
-    for mark in INCREMENTAL_RUN_MARKS:
+def portfolio_incremental_refresh(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The portfolio mart, kept up to date from the rows loaded since the last run.
+
+    With a standing ``table`` a call does one run from where the last one
+    ended.  Without one, a new table is filled in several runs.
+    """
+    t, marks = _tables(spark, base), INCREMENTAL_RUN_MARKS if table is None else (None,)
+    table = table or f"{run_folder(spark, 'portfolio_incremental_refresh')}/portfolio"
+    for mark in marks:
         jobs.refresh_portfolio(t, table, mark, CFG)
     return jobs.read_portfolio(spark, table)
 
 
-def loan_reserves_incremental_append(spark: SparkSession, base: str) -> DataFrame:
-    """Union of the committed runs of an append-only table (declared schema, so runs that appended
-    nothing read as empty).
-    """
-    table = f"{run_folder(spark, 'loan_reserves_incremental_append')}/loan_reserves"
-    t = _tables(spark, base)
-    for mark in INCREMENTAL_RUN_MARKS:
+def loan_reserves_incremental_append(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The reserve mart, appended to from the reserves loaded since the last run; ``table`` as for the portfolio."""
+    t, marks = _tables(spark, base), INCREMENTAL_RUN_MARKS if table is None else (None,)
+    table = table or f"{run_folder(spark, 'loan_reserves_incremental_append')}/loan_reserves"
+    for mark in marks:
         jobs.append_new_reserves(t, table, mark, CFG)
     return jobs.read_appended(spark, table, marts.RESERVE_COLUMNS)
 
@@ -456,6 +458,55 @@ def display_labels(spark: SparkSession, base: str) -> DataFrame:
     return display.with_display_labels(marts.portfolio_snapshots(_tables(spark, base), CFG), "portfolio_snapshots")
 
 
+def _displayed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Write a mart as a table with the dashboard's column names and labels; return it under its own column names."""
+    build, columns, _ = jobs.MART_BUILDERS[name]
+    shown = display.with_display_labels(build(_tables(spark, base), CFG).select(*columns), name)
+    table = f"{run_folder(spark, f'{name}_display')}/{name}"
+    sinks.replace_table(shown, table)
+    return sinks.read_current(spark, table, shown.schema).toDF(*display.DISPLAY_NAMES[name])
+
+
+def disbursements_display(spark: SparkSession, base: str) -> DataFrame:
+    """The disbursement mart with the dashboard's labels, also written under its column names."""
+    return _displayed(spark, base, "disbursements")
+
+
+def loan_reserves_display(spark: SparkSession, base: str) -> DataFrame:
+    """The reserve mart with the dashboard's labels, also written under its column names."""
+    return _displayed(spark, base, "loan_reserves")
+
+
+def first_payment_default_display(spark: SparkSession, base: str) -> DataFrame:
+    """The first-payment-default mart with the dashboard's labels, also written under its column names."""
+    return _displayed(spark, base, "first_payment_default")
+
+
+def vintage_display(spark: SparkSession, base: str) -> DataFrame:
+    """The vintage mart with the dashboard's labels, also written under its column names."""
+    return _displayed(spark, base, "vintage")
+
+
+def roll_rate_display(spark: SparkSession, base: str) -> DataFrame:
+    """The roll-rate mart with the dashboard's labels, also written under its column names."""
+    return _displayed(spark, base, "roll_rate")
+
+
+def cure_and_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Share of loans back to current, or closed, within 6 and 12 months after 90 days past due."""
+    return metrics.cure_and_recovery(_tables(spark, base), CFG)
+
+
+def officer_handover_report(spark: SparkSession, base: str) -> DataFrame:
+    """Changes of the responsible employee per month and pair of roles."""
+    return metrics.officer_handovers(_tables(spark, base), CFG)
+
+
+def reserve_vs_par_by_class(spark: SparkSession, base: str) -> DataFrame:
+    """Reserves against principal per reserve class and arrears bucket at each month end."""
+    return metrics.reserve_vs_arrears(_tables(spark, base), CFG)
+
+
 def daily_par(spark: SparkSession, base: str) -> DataFrame:
     """PAR 1/30/90 per branch on every day of the period."""
     return metrics.daily_portfolio_at_risk(_tables(spark, base), CFG)

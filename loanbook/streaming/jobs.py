@@ -29,17 +29,18 @@ from loanbook.operators.temporal import STATE_COLUMNS
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType,
-                 files_per_batch: int | None = 1) -> DataFrame:
-    """Stream the Parquet files of ``landing`` in arrival order."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``landing``; a micro-batch takes all new files or at most ``files_per_batch``."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
 
 
-def _batch_writer(table: str, columns: list[str]) -> Callable[[DataFrame, int], None]:
+def _batch_writer(table: str, columns: list[str],
+                  finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        finish(batch).select(*columns).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     return write
 
 
@@ -76,8 +77,8 @@ def current_state_stream(states: DataFrame) -> DataFrame:
 
 
 def run_current_state(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                      available_now: bool = True):
-    stream = current_state_stream(read_landing(spark, landing, LOAN_STATES))
+                      available_now: bool = True, files_per_batch: int | None = None):
+    stream = current_state_stream(read_landing(spark, landing, LOAN_STATES, files_per_batch))
     builder = stream.writeStream.outputMode("update").foreachBatch(_batch_writer(table, STATE_COLUMNS))
     return _run(builder, checkpoint, available_now)
 
@@ -89,36 +90,28 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- overdue starts
-def overdue_starts_stream(states: DataFrame, loans: DataFrame, late_days: int | None = None) -> DataFrame:
-    """Running counts per start day, branch and loan (a stream-static join
-    for the branch; unknown loans drop out).
-
-    With ``late_days`` the start day is an event-time column with that
-    watermark: state for days older than the latest start seen minus
-    ``late_days`` is dropped, and rows arriving later than that no longer
-    count.  Without it every late row counts and state is kept for all days.
-    """
-    branch = loans.select("loan_key", "branch_id")
-    rows = states.where(F.col("valid_from").isNotNull()).join(branch, "loan_key")
-    day = F.col("valid_from")
-    if late_days is not None:
-        rows = rows.withColumn("_event", F.col("valid_from").cast("timestamp")).withWatermark(
-            "_event", f"{late_days} days")
-        day = F.col("_event")
-    counts = rows.groupBy(day.alias("_day"), "branch_id", "loan_key").agg(
+def overdue_starts_stream(states: DataFrame) -> DataFrame:
+    """Running counts per start day and loan; every late row counts."""
+    return states.where(F.col("valid_from").isNotNull()).groupBy(F.col("valid_from").alias("day"), "loan_key").agg(
         F.count(F.lit(1)).alias("states"),
         F.count(F.when(F.col("dpd") > 0, F.lit(1))).alias("overdue_states"))
-    return counts.select(F.to_date("_day").alias("day"), "branch_id", "loan_key", "states", "overdue_states")
 
 
 OVERDUE_SCHEMA = "day date, branch_id int, loan_key bigint, states bigint, overdue_states bigint"
 
 
 def run_overdue_starts(spark: SparkSession, landing: str, loans: DataFrame, table: str, checkpoint: str,
-                       available_now: bool = True, late_days: int | None = None):
-    stream = overdue_starts_stream(read_landing(spark, landing, LOAN_STATES), loans, late_days)
+                       available_now: bool = True, files_per_batch: int | None = None):
+    """Counts with their loan's branch; unknown loans drop out.
+
+    States are counted before they meet the loans, so a loan that is restated
+    all the time joins with one row per day.
+    """
+    stream = overdue_starts_stream(read_landing(spark, landing, LOAN_STATES, files_per_batch))
     cols = ["day", "branch_id", "loan_key", "states", "overdue_states"]
-    builder = stream.writeStream.outputMode("update").foreachBatch(_batch_writer(table, cols))
+    branch = loans.select("loan_key", "branch_id")
+    builder = stream.writeStream.outputMode("update").foreachBatch(
+        _batch_writer(table, cols, lambda batch: batch.join(branch, "loan_key")))
     return _run(builder, checkpoint, available_now)
 
 
@@ -152,8 +145,8 @@ RESERVE_VERSION_SCHEMA = ("loan_key bigint, reserve_date date, principal_reserve
 
 
 def run_reserve_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       available_now: bool = True):
-    stream = reserve_versions_stream(read_landing(spark, landing, RESERVES))
+                       available_now: bool = True, files_per_batch: int | None = None):
+    stream = reserve_versions_stream(read_landing(spark, landing, RESERVES, files_per_batch))
     cols = ["loan_key", "reserve_date", "principal_reserve", "interest_reserve"]
     builder = stream.writeStream.outputMode("update").foreachBatch(_batch_writer(table, cols))
     return _run(builder, checkpoint, available_now)
@@ -172,22 +165,27 @@ def read_reserve_totals(spark: SparkSession, table: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- state ingest
 def _fingerprint(columns: list[str]):
-    """SHA-256 of a row's values: the dedup state keeps 32 bytes per row."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    """SHA-256 of a row's values: the dedup state keeps 32 bytes per row.
+
+    JSON text cuts times to milliseconds, so the load time enters as whole
+    microseconds; null fields are left out of it, names tell the rest apart.
+    """
+    exact = [F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c) for c in columns]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def run_state_ingest(spark: SparkSession, landing: str, loans: DataFrame, clean_table: str,
-                     quarantine_table: str, checkpoint: str, available_now: bool = True):
+                     quarantine_table: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None):
     """Two concurrent queries over the same landing folder: valid rows,
     deduplicated across batches and restarts, to the clean table; rule
     breakers with their reasons to the quarantine table."""
     cols = STATE_COLUMNS
-    clean_src = read_landing(spark, landing, LOAN_STATES)
+    clean_src = read_landing(spark, landing, LOAN_STATES, files_per_batch)
     clean, _ = quality.validate_loan_states(clean_src, loans)
     deduped = clean.withColumn("_fp", _fingerprint(cols)).dropDuplicates(["_fp"]).select(*cols)
     q1 = _start(deduped.writeStream.outputMode("append").foreachBatch(_batch_writer(clean_table, cols)),
                 f"{checkpoint}/clean", available_now)
-    bad_src = read_landing(spark, landing, LOAN_STATES)
+    bad_src = read_landing(spark, landing, LOAN_STATES, files_per_batch)
     _, bad = quality.validate_loan_states(bad_src, loans)
     q2 = _start(bad.writeStream.outputMode("append").foreachBatch(_batch_writer(quarantine_table, cols + ["reason"])),
                 f"{checkpoint}/quarantine", available_now)

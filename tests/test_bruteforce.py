@@ -107,9 +107,9 @@ def test_responsibility_segments_match_day_by_day(spark, seed):
 def test_survival_matches_product_limit(spark, sf):
     got = {(r.client_status, r.t): (r.at_risk, r.survival) for r in reports.survival_to_30_dpd(spark, sf).collect()}
     spells = duck(sf, """
-        WITH d AS (SELECT * FROM loans), ev AS (SELECT loan_id, min(valid_from) e FROM loan_states
-                   WHERE dpd > 30 AND valid_from IS NOT NULL GROUP BY loan_id)
-        SELECT loan_id, e, closed_on, disbursed_on FROM d LEFT JOIN ev USING (loan_id)""")
+        WITH d AS (SELECT * FROM loans), ev AS (SELECT loan_key, min(valid_from) e FROM loan_states
+                   WHERE dpd > 30 AND valid_from IS NOT NULL GROUP BY loan_key)
+        SELECT loan_id, e, closed_on, disbursed_on FROM d LEFT JOIN ev USING (loan_key)""")
     status = {r.loan_id: r.client_status for r in reports.disbursements(spark, sf).collect()}
     times = {}
     for r in spells.itertuples():

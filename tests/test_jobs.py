@@ -128,10 +128,10 @@ def test_dashboard_replaces_only_recomputed_months(spark):
     table = f"{run_folder(spark, 'dash')}/dash"
     first = spark.createDataFrame([(dt.date(2025, 7, 31), 1, 10), (dt.date(2025, 8, 31), 1, 20)],
                                   "month_end date, branch_id int, v int")
-    jobs.replace_months(first, table, "month_end")
+    jobs.replace_months(first, table, "month_end", [dt.date(2025, 7, 31), dt.date(2025, 8, 31)])
     again = spark.createDataFrame([(dt.date(2025, 8, 31), 1, 21), (dt.date(2025, 9, 30), 1, 30)],
                                   "month_end date, branch_id int, v int")
-    jobs.replace_months(again, table, "month_end")
+    jobs.replace_months(again, table, "month_end", [dt.date(2025, 8, 31), dt.date(2025, 9, 30)])
     got = sorted((r.month_end, r.v) for r in sinks.read_current(spark, table).collect())
     assert got == [(dt.date(2025, 7, 31), 10), (dt.date(2025, 8, 31), 21), (dt.date(2025, 9, 30), 30)]
 
