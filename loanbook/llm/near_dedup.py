@@ -10,7 +10,7 @@ full sets.
 Documents with equal sets are one class and enter once.  A band shared by many
 classes is not turned into all its pairs: one member is compared with the
 others, what is linked merges, and only members that are still apart are
-compared further, with twice as many leaders each time.
+compared further, those in small groups first, with more leaders each time.
 """
 
 from __future__ import annotations
@@ -166,8 +166,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     links, tested, leaders = None, None, 1
     while not members.isEmpty():
-        order = Window.partitionBy("band").orderBy("doc")
-        leading = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= leaders)
+        # Members of the band's smallest components lead: once they have met everyone, a large group needs no more looks.
+        sizes = members.groupBy("band", "component").agg(F.count("*").alias("size"))
+        order = Window.partitionBy("band").orderBy("size", "doc")
+        leading = members.join(sizes, ["band", "component"]).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= leaders)
         leading = leading.select("band", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
         pairs = (members.join(leading, "band").where("component != component_a")
                  .where(F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent)
@@ -182,7 +184,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                 .join(joined, "doc", "left").select("band", "doc", "n", F.coalesce("joined", "doc").alias("component")))
         open_bands = rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
         members = stored(rest.join(open_bands, "band", "left_semi"), "members")
-        leaders *= 2
+        leaders *= 4
 
     component = F.col("doc")
     if links is not None:
