@@ -8,9 +8,13 @@ that agree in a band are candidates.  With 46 bands a pair at the threshold of
 full sets.
 
 Documents with equal sets are one class and enter once.  A band shared by many
-classes is not turned into all its pairs: one member is compared with the
-others, what is linked merges, and only members that are still apart are
-compared further, those in small groups first, with more leaders each time.
+classes is not turned into all its pairs.  Its smallest set leads and is
+compared with the others; most near copies are linked then.  If two sets are
+linked with each other but not both with the leader, they share a shingle that
+the leader lacks, because the leader is no larger than either.  So a band with
+unlinked members is split by such shingles, and each part again has a leader.
+No link is lost, and edited copies of one text, which have little in common
+beyond it, are not compared with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ WORDS = 5  # in a shingle
 ROWS, BANDS = 5, 46  # values in a band, bands
 PERMUTATIONS = ROWS * BANDS // 2
 CHUNK = 1 << 12  # shingles permuted at once
+FEW = 32  # so many members are compared with each other; more are split
 
 
 class _Hashes(dict):
@@ -158,33 +163,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     signed = stored(signatures(docs, key, text), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.min_by("bands", "doc_id").alias("bands")), "classes")
-    entries = classes.select("doc", "n", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("band")
     # component: the smallest document known to be linked.
-    members = stored(entries.join(shared, "band").withColumn("component", F.col("doc")), "members")
+    entries = classes.select(F.explode("bands").alias("part"), "doc", "n", F.col("doc").alias("component"))
+    members = stored(_undecided(entries), "members")
     sets = stored(full_sets(docs.join(members.select(F.col("doc").alias(key)).distinct(), key, "left_semi"), key, text), "sets")
 
-    links, tested, leaders = None, None, 1
-    while not members.isEmpty():
-        # Members of the band's smallest components lead: once they have met everyone, a large group needs no more looks.
-        sizes = members.groupBy("band", "component").agg(F.count("*").alias("size"))
-        order = Window.partitionBy("band").orderBy("size", "doc")
-        leading = members.join(sizes, ["band", "component"]).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= leaders)
-        leading = leading.select("band", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-        pairs = (members.join(leading, "band").where("component != component_a")
-                 .where(F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent)
-                 .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct())
+    links = tested = others = None
+    while not (members.isEmpty() and (others is None or others.isEmpty())):
+        leaders = members.groupBy("part").agg(F.min(F.struct("n", "doc", "component")).alias("leader"))
+        led = stored(members.join(leaders, "part").where("doc != leader.doc"), "led")
+        pairs = _to_compare(led.select("doc", "n", "component", "leader"), percent)
+        pairs = (pairs if others is None else pairs.union(others)).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
         found = _confirmed(pairs, sets, percent)
         links = stored(found if links is None else links.union(found), "confirmed")
         joined = components(links).select(F.col("node").alias("doc"), F.col("component").alias("joined"))
-        # The leaders have met everyone in their band; bands whose other members are all linked are done.
-        rest = (members.join(leading.select("band", F.col("a").alias("doc")), ["band", "doc"], "left_anti")
-                .join(joined, "doc", "left").select("band", "doc", "n", F.coalesce("joined", "doc").alias("component")))
-        open_bands = rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-        members = stored(rest.join(open_bands, "band", "left_semi"), "members")
-        leaders *= 4
+        rest = led.join(joined, "doc", "left").select("part", "doc", "n", F.coalesce("joined", "component").alias("component"), "leader")
+        rest = stored(_undecided(rest), "rest")
+        few = rest.groupBy("part").count().withColumn("few", F.col("count") <= FEW).drop("count")
+        rest = rest.join(few, "part")
+        near = rest.where("few").select("part", F.struct("n", "doc", "component").alias("leader"))
+        others = stored(_to_compare(rest.where("few").drop("leader").join(near, "part").where("doc < leader.doc"), percent), "others")
+        members = stored(_undecided(_split(rest.where("not few"), sets, percent)), "members")
 
     component = F.col("doc")
     if links is not None:
@@ -196,6 +197,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of those parts that hold more than one component."""
+    ends = members.groupBy("part").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    return members.join(ends.where("first < last").select("part"), "part", "left_semi")
+
+
+def _to_compare(led: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member and its leader, unless they are linked already or differ too much in size."""
+    small, large = F.least("n", "leader.n"), F.greatest("n", "leader.n")
+    return (led.where("component != leader.component").where(small * 100 >= large * percent)
+            .select(F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")).distinct())
+
+
+def _split(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members by the shingles that their leader lacks.
+
+    A partner must share ``needed`` of them at least, since the rest of the
+    overlap lies within the leader.  All members sort theirs from rare to
+    common, so partners still meet if each leaves out its last ``needed - 1``,
+    and what most members share seldom decides.
+    """
+    leading = sets.select(F.col("doc_id").alias("lead"), F.col("shingles").alias("led_by"))
+    apart = (members.select("doc", "n", "component", F.col("leader.doc").alias("lead"), F.col("leader.n").alias("least")).distinct()
+             .join(sets.withColumnRenamed("doc_id", "doc"), "doc").join(leading, "lead")
+             .withColumn("own", F.array_except("shingles", "led_by")))
+    partner = F.greatest("least", F.ceil(F.col("n") * percent / 100))
+    overlap = F.ceil((F.col("n") + partner) * percent / (100 + percent))
+    needed = F.greatest(F.lit(1), overlap - (F.col("n") - F.size("own")))
+    shown = stored(apart.select("lead", "doc", "n", "component", (F.size("own") - needed + 1).alias("shown"), F.explode("own").alias("shingle"))
+                   .where("shown > 0").withColumn("part", F.xxhash64("lead", "shingle")), "shingles")
+    order = Window.partitionBy("lead", "doc").orderBy("members", "part")
+    return (shown.join(shown.groupBy("part").agg(F.count("*").alias("members")), "part")
+            .withColumn("nth", F.row_number().over(order)).where("nth <= shown").select("part", "doc", "n", "component"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough."""
     a, b = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))

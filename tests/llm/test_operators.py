@@ -78,25 +78,47 @@ def test_exact_duplicates(spark, docs, by_id):
     assert exact_dedup.duplicates(empty(spark)).isEmpty()
 
 
-def test_near_duplicates(spark, docs, by_id):
+def linked_groups(texts_by_id):
+    """Shingle count and smallest linked id of every document, by comparing all pairs."""
     def shingles(t):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    sets = {i: shingles(t) for i, t in by_id.items()}
+    sets = {i: shingles(t) for i, t in sorted(texts_by_id.items())}
     root = {i: i for i in sets}
-    for _ in sets:  # enough rounds for any chain
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
-        if all(root[root[i]] == root[i] for i in root):
-            break
+    for i, a in sets.items():
+        for j, b in sets.items():
+            if i < j and a and b and root[i] != root[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    return {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
+
+
+def test_near_duplicates(spark, docs, by_id):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
+    assert got == linked_groups(by_id)
     assert near_dedup.near_duplicates(empty(spark)).isEmpty()
 
 
+def test_near_duplicates_in_crowded_bands(spark, monkeypatch):
+    """Made-up edited copies of one text: some linked with it, some only with each other, some with none."""
+    monkeypatch.setattr(near_dedup, "FEW", 3)
+    r = random.Random(5)
+    word = lambda: r.choice(WORDS) + str(r.randrange(1000))
+    base, copies = [word() for _ in range(120)], []
+    for _ in range(90):
+        copy = list(r.choice([base, base, *copies[-20:]]))
+        for _ in range(r.choice([1, 2, 4, 5, 6])):
+            at = r.randrange(len(copy))
+            copy[at : at + r.randint(0, 2)] = [word() for _ in range(r.randint(0, 2))]
+        copies.append(copy)
+    by_id = {i: " ".join(c) for i, c in enumerate(copies)}
+    expected = linked_groups(by_id)
+    assert 3 < len({component for _, component, _ in expected.values()}) < 80
+    docs = spark.createDataFrame(list(by_id.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()} == expected
+
+
 def test_components_of_a_long_chain(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = spark.createDataFrame(list(zip(chain, chain[1:])) + [(500, 501), (7, 7)], "a long, b long")
