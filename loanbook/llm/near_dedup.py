@@ -8,13 +8,14 @@ that agree in a band are candidates.  With 46 bands a pair at the threshold of
 full sets.
 
 Documents with equal sets are one class and enter once.  A band shared by many
-classes is not turned into all its pairs.  Its smallest set leads and is
-compared with the others; most near copies are linked then.  If two sets are
-linked with each other but not both with the leader, they share a shingle that
-the leader lacks, because the leader is no larger than either.  So a band with
-unlinked members is split by such shingles, and each part again has a leader.
-No link is lost, and edited copies of one text, which have little in common
-beyond it, are not compared with each other.
+classes is not turned into all its pairs.  The member that agrees with the
+others in most bands leads and is compared with them; most near copies are
+linked then.  Two sets that are linked with each other, but not both with the
+leader, either share a shingle that the leader lacks, or one of them is smaller
+than the leader and both lie largely within it.  So a band with unlinked
+members is split by such shingles, with one more part for the second case, and
+each part again has a leader.  No link is lost, and edited copies of one text,
+which have little in common beyond it, are not compared with each other.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ ROWS, BANDS = 5, 46  # values in a band, bands
 PERMUTATIONS = ROWS * BANDS // 2
 CHUNK = 1 << 12  # shingles permuted at once
 FEW = 32  # so many members are compared with each other; more are split
+REST = 1  # pairs a set: once all parts together hold no more, they are compared instead of split again
 
 
 class _Hashes(dict):
@@ -168,29 +170,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     members = stored(_undecided(entries), "members")
     sets = stored(full_sets(docs.join(members.select(F.col("doc").alias(key)).distinct(), key, "left_semi"), key, text), "sets")
 
-    links = tested = others = None
+    n_classes = classes.count()
+    links = tested = others = joined = None
     while not (members.isEmpty() and (others is None or others.isEmpty())):
-        leaders = members.groupBy("part").agg(F.min(F.struct("n", "doc", "component")).alias("leader"))
-        led = stored(members.join(leaders, "part").where("doc != leader.doc"), "led")
+        led = stored(_led(members), "led")
         pairs = _to_compare(led.select("doc", "n", "component", "leader"), percent)
         pairs = (pairs if others is None else pairs.union(others)).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = _confirmed(pairs, sets, percent)
-        links = stored(found if links is None else links.union(found), "confirmed")
-        joined = components(links).select(F.col("node").alias("doc"), F.col("component").alias("joined"))
-        rest = led.join(joined, "doc", "left").select("part", "doc", "n", F.coalesce("joined", "component").alias("component"), "leader")
+        found = stored(_confirmed(pairs, sets, percent), "confirmed")
+        if joined is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            joined = components(links).select(F.col("node").alias("doc"), F.col("component").alias("joined"))
+        rest = led.join(joined, "doc", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
         rest = stored(_undecided(rest), "rest")
-        few = rest.groupBy("part").count().withColumn("few", F.col("count") <= FEW).drop("count")
+        sizes = rest.groupBy("part").count()
+        n_pairs = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+        few = sizes.select("part", ((F.col("count") <= FEW) | F.lit(n_pairs <= REST * n_classes)).alias("few"))
         rest = rest.join(few, "part")
-        near = rest.where("few").select("part", F.struct("n", "doc", "component").alias("leader"))
+        near = rest.where("few").select("part", F.struct("doc", "n", "component").alias("leader"))
         others = stored(_to_compare(rest.where("few").drop("leader").join(near, "part").where("doc < leader.doc"), percent), "others")
         members = stored(_undecided(_split(rest.where("not few"), sets, percent)), "members")
 
     component = F.col("doc")
     if links is not None:
-        classes = classes.join(components(links).withColumnRenamed("node", "doc"), "doc", "left")
-        component = F.coalesce("component", "doc")
+        classes = classes.join(joined, "doc", "left")
+        component = F.coalesce("joined", "doc")
     named = classes.select("set_id", component.alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -203,6 +208,22 @@ def _undecided(members: DataFrame) -> DataFrame:
     return members.join(ends.where("first < last").select("part"), "part", "left_semi")
 
 
+def _led(members: DataFrame) -> DataFrame:
+    """Members with their part's leader and smallest size; leaders themselves go.
+
+    A part is led by the set that meets most others, among all parts that its
+    members are in: the parts of one text overlap, so one leader serves most.
+    """
+    sizes = members.groupBy("part").agg(F.count("*").alias("size"))
+    met = members.join(sizes, "part").groupBy("doc").agg(F.sum("size").alias("met"))
+    leaders = members.join(met, "doc").groupBy("part").agg(
+        F.max(F.struct("met", "doc", "n", "component")).alias("leader"), F.min("n").alias("least"))
+    near = stored(members.join(leaders, "part"), "near")
+    wider = near.groupBy("doc").agg(F.max("leader").alias("wider"))
+    common = near.select("part", "doc").join(wider, "doc").groupBy("part").agg(F.max("wider").alias("leader"))
+    return near.drop("leader").join(common, "part").where("doc != leader.doc")
+
+
 def _to_compare(led: DataFrame, percent: int) -> DataFrame:
     """Pairs of a member and its leader, unless they are linked already or differ too much in size."""
     small, large = F.least("n", "leader.n"), F.greatest("n", "leader.n")
@@ -211,25 +232,38 @@ def _to_compare(led: DataFrame, percent: int) -> DataFrame:
 
 
 def _split(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members by the shingles that their leader lacks.
-
-    A partner must share ``needed`` of them at least, since the rest of the
-    overlap lies within the leader.  All members sort theirs from rare to
-    common, so partners still meet if each leaves out its last ``needed - 1``,
-    and what most members share seldom decides.
+    """Members by the shingles that their leader lacks, and those that may be linked without any.
+
+    Linked sets of n and m shingles have ``share * (n + m)`` in common at
+    least.  What a set has in common with the leader covers partners up to a
+    size of ``within``; for larger ones it must share ``needed`` of its other
+    shingles.  All members sort theirs from rare to common, so partners still
+    meet if each leaves out its last ``needed - 1``, and what most members
+    share seldom decides.  If ``within`` is below the leader's size, a set is
+    not linked with the leader, and its partners without such a shingle are
+    smaller than the leader.
     """
     leading = sets.select(F.col("doc_id").alias("lead"), F.col("shingles").alias("led_by"))
-    apart = (members.select("doc", "n", "component", F.col("leader.doc").alias("lead"), F.col("leader.n").alias("least")).distinct()
+    apart = (members.groupBy(F.col("leader.doc").alias("lead"), "doc").agg(
+                F.first("n").alias("n"), F.first("component").alias("component"), F.min("least").alias("least"))
              .join(sets.withColumnRenamed("doc_id", "doc"), "doc").join(leading, "lead")
-             .withColumn("own", F.array_except("shingles", "led_by")))
+             .select("lead", "doc", "n", "component", "least", F.size("led_by").alias("size"), F.array_except("shingles", "led_by").alias("own")))
+    common = F.col("n") - F.size("own")
+    within = F.floor(common * (100 + percent) / percent) - F.col("n")
     partner = F.greatest("least", F.ceil(F.col("n") * percent / 100))
-    overlap = F.ceil((F.col("n") + partner) * percent / (100 + percent))
-    needed = F.greatest(F.lit(1), overlap - (F.col("n") - F.size("own")))
-    shown = stored(apart.select("lead", "doc", "n", "component", (F.size("own") - needed + 1).alias("shown"), F.explode("own").alias("shingle"))
-                   .where("shown > 0").withColumn("part", F.xxhash64("lead", "shingle")), "shingles")
+    needed = F.greatest(F.lit(1), F.ceil((F.col("n") + partner) * percent / (100 + percent)) - common)
+    apart = stored(apart.withColumn("within", within).withColumn("shown", F.size("own") - needed + 1), "apart")
+
+    inside = (apart.where("n < size or (within < size and within >= least)")
+              .select(F.xxhash64("lead").alias("part"), "doc", "n", "component"))
+    own = stored(apart.where("shown > 0").select("lead", "doc", F.explode("own").alias("shingle"))
+                 .select("lead", "doc", F.xxhash64("lead", "shingle").alias("part")), "shingles")
+    shared = own.join(own.groupBy("part").agg(F.count("*").alias("members")).where("members > 1"), "part")
+    # Shingles of one member only come first in its order; they are counted, not kept.
     order = Window.partitionBy("lead", "doc").orderBy("members", "part")
-    return (shown.join(shown.groupBy("part").agg(F.count("*").alias("members")), "part")
-            .withColumn("nth", F.row_number().over(order)).where("nth <= shown").select("part", "doc", "n", "component"))
+    number = F.count("*").over(Window.partitionBy("lead", "doc"))
+    placed = shared.withColumn("nth", F.row_number().over(order) - number).join(apart.drop("least", "within", "size"), ["lead", "doc"])
+    return inside.union(placed.where(F.col("nth") + F.size("own") <= F.col("shown")).select("part", "doc", "n", "component"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

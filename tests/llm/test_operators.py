@@ -100,10 +100,12 @@ def test_near_duplicates(spark, docs, by_id):
     assert near_dedup.near_duplicates(empty(spark)).isEmpty()
 
 
-def test_near_duplicates_in_crowded_bands(spark, monkeypatch):
+@pytest.mark.parametrize("seed, rest", [(5, 0), (5, 1)])
+def test_near_duplicates_in_crowded_bands(spark, monkeypatch, seed, rest):
     """Made-up edited copies of one text: some linked with it, some only with each other, some with none."""
     monkeypatch.setattr(near_dedup, "FEW", 3)
-    r = random.Random(5)
+    monkeypatch.setattr(near_dedup, "REST", rest)
+    r = random.Random(seed)
     word = lambda: r.choice(WORDS) + str(r.randrange(1000))
     base, copies = [word() for _ in range(120)], []
     for _ in range(90):
