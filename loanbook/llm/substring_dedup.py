@@ -38,7 +38,8 @@ KNOWN, OPEN = 1, 2  # an earlier document has it all; there are other surroundin
 SIDE = 33  # a string of 49 bytes or more around an anchor reaches at least this far from one of the anchor's ends
 # What is sent of an anchor, column by column: its hash, the hash of all it stands for, hashes of SIDE bytes that
 # begin and end with it (0 where its strings don't reach so far), document, first start, number of starts.
-ITEM = {"a": np.uint32, "b": np.uint32, "right": np.uint16, "left": np.uint16, "doc": np.int64, "start": np.int32, "size": np.uint8, "known": np.bool_}
+# Where a shared passage ends, only the hash of it all tells documents apart, so it keeps its 64 bits.
+ITEM = {"a": np.uint32, "b": np.uint64, "right": np.uint16, "left": np.uint16, "doc": np.int64, "start": np.int32, "size": np.uint8, "known": np.bool_}
 RUNS = "part int, " + ", ".join(f"{name} binary" for name in ITEM)
 FOUND = "doc_id long, start binary, size binary, state int"
 
@@ -222,8 +223,8 @@ def _with_places(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 start.append(s.begins[i] + _each(*_places(starts, sizes)))
                 document.append(np.full(len(start[-1]), i))
         start, document = np.concatenate(start), np.concatenate(document)
-        b = _hash(s.words, start, length, 5)
-        return (_hash(s.words, start, length, 4), b, b >> np.uint64(32), b >> np.uint64(48), s.keys[document], start - s.begins[document],
+        none = np.zeros(len(start), np.uint64)
+        return (_hash(s.words, start, length, 4), _hash(s.words, start, length, 5), none, none, s.keys[document], start - s.begins[document],
                 np.ones(len(start), np.int64))
 
     lists = [F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")]

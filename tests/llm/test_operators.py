@@ -145,6 +145,28 @@ def test_repeated_passages(spark, docs, by_id):
     assert substring_dedup.remove_repeats(empty(spark)).isEmpty()
 
 
+def test_passages_with_many_continuations(spark):
+    """Of made-up documents that go on differently after one passage, two whose hashes agree in 32 bits."""
+    passage, seen, pair = "".join(random.Random(103).choices("abcdefghijklmnopqrstuvwxyz", k=70)), {}, []
+    for first in range(0, 1_000_000, 10_000):
+        made = [f"{passage}{i * 7919 % 1_000_003:07d}.........." for i in range(first, first + 10_000)]
+        s = substring_dedup._Slice(list(range(len(made))), made, 50)
+        anchor, document, start, size = s.anchors()
+        # The strings of these anchors reach into the own text, the bytes beside the anchor do not.
+        edge = (start - s.begins[document] + size + 49 >= 77) & (anchor - s.begins[document] + substring_dedup.SIDE <= 70)
+        hashes = substring_dedup._hash(s.words, start[edge], size[edge] + 49, 3) & np.uint64(0xFFFFFFFF)
+        places = zip((anchor - s.begins[document])[edge].tolist(), hashes.tolist())
+        pair = [(seen[p], made[d]) for p, d in zip(places, document[edge].tolist()) if seen.setdefault(p, made[d]) != made[d]]
+        if pair:
+            break
+    one, other = pair[0]
+    known = {one[p : p + 50] for p in range(len(one) - 49)}
+    gone = {q for p in range(len(other) - 49) if other[p : p + 50] in known for q in range(p, p + 50)}
+    rows = spark.createDataFrame([(1, one), (2, other)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substring_dedup.remove_repeats(rows, parts=1).collect()}
+    assert got == {1: one, 2: "".join(c for p, c in enumerate(other) if p not in gone)}
+
+
 def test_packing_keeps_every_token(spark, docs, by_id):
     capacity = 64
     pieces = stored(packing.tokenize(docs, tokenizer_file("word_bpe_49k.json"), capacity), "pieces")
