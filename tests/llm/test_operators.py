@@ -300,6 +300,13 @@ def test_main_text_of_pages(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
 
+def test_names_do_not_hide_the_article():
+    for page in ("<div class='no-sidebar'><article>Text</article></div>", "<article class='comments-open'>Text</article>",
+                 "<div class='has-sidebar'>Text</div>", "<div id='search'>Find<article>Text<p class='share'>Send</p></article></div>",
+                 "<article>Text</article><div id='comments'><article>Nice!</article></div>", "<div class='x cookie-notice'>Yes</div><p>Text"):
+        assert html_text.blocks(page)[0] == ["Text"], page
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     import corpus_pipeline
 
