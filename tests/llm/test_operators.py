@@ -307,6 +307,13 @@ def test_names_do_not_hide_the_article():
         assert html_text.blocks(page)[0] == ["Text"], page
 
 
+def test_language_stage_without_labels(spark, docs, by_id):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in rows.collect()} == {i for i, t in by_id.items() if re.search(r"[^\W\d_]", t)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     import corpus_pipeline
 
