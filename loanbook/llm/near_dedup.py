@@ -274,6 +274,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
-    """The rows of ``docs`` that stay: of each group of near duplicates the one with the smallest key."""
-    kept = near_duplicates(docs, key, text, percent).where("kept").select(F.col("doc_id").alias(key))
-    return docs.join(kept, key, "left_semi")
+    """The rows of ``docs`` that stay: of each group of near duplicates the one with the smallest key.
+
+    Rows with a null key all stay and are not compared.
+    """
+    with_key = docs.where(F.col(key).isNotNull())
+    kept = near_duplicates(with_key, key, text, percent).where("kept").select(F.col("doc_id").alias(key))
+    return with_key.join(kept, key, "left_semi").select(docs.columns).union(docs.where(F.col(key).isNull()))

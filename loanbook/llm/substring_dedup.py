@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -216,7 +217,8 @@ def _with_places(docs: DataFrame, length: int, parts: int) -> DataFrame:
         return a, _hash(s.words, start, size + length - 1, 3), right, left, s.keys[document], start - s.begins[document], size
 
     def strings(batch: pa.RecordBatch) -> tuple:
-        s = _Slice(batch.column("_key").to_pylist(), batch.column("_text").to_pylist(), length)
+        # Rows with a null key have no places, so their number is never used.
+        s = _Slice(pc.fill_null(batch.column("_key"), 0).to_pylist(), batch.column("_text").to_pylist(), length)
         start, document = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, (starts, sizes) in enumerate(zip(batch.column("starts").to_pylist(), batch.column("sizes").to_pylist())):
             if starts:

@@ -314,6 +314,16 @@ def test_language_stage_without_labels(spark, docs, by_id):
     assert {r.doc_id for r in rows.collect()} == {i for i, t in by_id.items() if re.search(r"[^\W\d_]", t)}
 
 
+def test_pipeline_keeps_rows_without_a_key(spark, docs):
+    import corpus_pipeline
+
+    own = [(None, "a text of its own without any key", "en", "x"), (None, "another text that has no key either", "en", "x")]
+    rows = docs.union(spark.createDataFrame(own, docs.schema))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stored(stage(spark, rows, ""), "stage")
+    assert {r.text for r in rows.where("doc_id is null").collect()} == {t for _, t, _, _ in own}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     import corpus_pipeline
 
