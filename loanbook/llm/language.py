@@ -12,13 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from loanbook.llm.storage import stored
 from loanbook.llm.words import slices
 
 LONGEST = 4  # letters in the longest group
@@ -55,8 +55,25 @@ def _groups(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[inside], word[:n][inside]
 
 
-def _log_frequencies(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts + UNSEEN) / (counts.sum(axis=0) + 1))
+def _log_frequencies(counts: np.ndarray, total: np.ndarray, distinct: int) -> np.ndarray:
+    """Of ``distinct`` items with ``total`` occurrences in each language; a language with few of them gains nothing by it."""
+    return np.log((counts + UNSEEN) / (total + UNSEEN * distinct))
+
+
+def _count_groups(words: DataFrame) -> pa.Table:
+    """``size``, ``key``, ``lang`` and ``n``: how often each letter group occurs in ``words`` (``word``, ``lang``, ``count``)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size in range(1, LONGEST + 1):
+                keys, word = _groups(batch.column("word"), size)
+                word = pa.array(word)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)),
+                                                  batch.column("lang").take(word), batch.column("count").take(word)],
+                                                 names=["size", "key", "lang", "n"])
+
+    return (words.select("word", "lang", "count").mapInArrow(split, "size int, key long, lang string, n long")
+            .groupBy("size", "key", "lang").agg(F.sum("n").alias("n")).toArrow())
 
 
 def training_rows(docs: DataFrame, per_language: int, key: str = "doc_id", lang: str = "lang") -> DataFrame:
@@ -74,22 +91,31 @@ def fit(docs: DataFrame, per_language: int = 1500, max_words: int = 100_000, key
     sample count for the letter groups.
     """
     chosen = docs.select(key, text, lang).join(training_rows(docs, per_language, key, lang), key, "left_semi")
-    words = (chosen.where(F.col(lang).isNotNull()).select(lang, F.explode(F.split(F.lower(text), NOT_LETTERS)).alias("word"))
-             .where("word != ''").groupBy("word", lang).count())
-    wide = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct(lang, "count"))).alias("by"), F.sum("count").alias("n"))
+    words = (chosen.where(F.col(lang).isNotNull())
+             .select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), NOT_LETTERS)).alias("word"))
+             .where("word != ''").groupBy("word", "lang").count())
+    words = stored(words, "words")
+    totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
+    languages = sorted(totals)
+    wide = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"), F.sum("count").alias("n"))
     known = wide.orderBy(F.desc("n"), "word").limit(max_words).toPandas()
-    languages = sorted({name for by in known["by"] for name in by})
     counts = np.array([[by.get(name, 0) for name in languages] for by in known["by"]], float).reshape(len(known), len(languages))
     vocabulary = pa.array(known["word"], pa.string())
-    found = []
+    word_scores = _log_frequencies(counts, np.array([totals[name] for name in languages], float), wide.count())
+    found = _count_groups(words)
+    sizes, all_keys, n = (found.column(c).to_numpy() for c in ("size", "key", "n"))
+    column = pc.index_in(found.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()
+    keys, scores = [np.zeros(0, np.uint64)], [np.zeros((0, len(languages)))]
     for size in range(1, LONGEST + 1):
-        keys, word = _groups(vocabulary, size)
-        found.append(pd.DataFrame(counts[word], index=keys).groupby(level=0).sum())
-    groups = [(g.index.to_numpy(np.uint64), _log_frequencies(g.to_numpy())) for g in found if len(g)]
-    keys = np.concatenate([k for k, _ in groups]) if groups else np.zeros(0, np.uint64)
-    scores = np.concatenate([s for _, s in groups]) if groups else np.zeros((0, len(languages)))
+        own = sizes == size
+        distinct, row = np.unique(all_keys[own].view(np.uint64), return_inverse=True)
+        occurrences = np.zeros((len(distinct), len(languages)))
+        occurrences[row, column[own]] = n[own]
+        keys.append(distinct)
+        scores.append(_log_frequencies(occurrences, occurrences.sum(axis=0), len(distinct)))
+    keys, scores = np.concatenate(keys), np.concatenate(scores)
     order = np.argsort(keys, kind="stable")
-    return Model(languages, vocabulary, _log_frequencies(counts), keys[order], scores[order])
+    return Model(languages, vocabulary, word_scores, keys[order], scores[order])
 
 
 def word_scores(model: Model, words: pa.Array) -> np.ndarray:

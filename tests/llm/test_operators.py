@@ -246,6 +246,15 @@ def test_language_of_held_out_texts(spark, data_root):
     assert {r.lang_pred for r in language.predict(odd, nothing).collect()} == {"und"}
 
 
+def test_rare_words_count_for_languages(spark):
+    """Made-up texts: the words of the second language are all rarer than those that are kept as words."""
+    rows = [(i, "the house and the garden " * 5, "en") for i in range(20)] + [(99, "zqxj wqxz qxzj", "xx")]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_words=4)
+    assert model.languages == ["en", "xx"] and len(model.words) == 4
+    texts = spark.createDataFrame([(1, "the garden"), (2, "qxzj zqxj"), (3, "zqxjs")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict(texts, model).collect()} == {1: "en", 2: "xx", 3: "xx"}
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = language.held_out("doc_id", 3, 1)
