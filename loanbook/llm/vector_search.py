@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     answers = None
     for size, n in sorted(usable.where("q").groupBy(F.size("v")).count().collect()):
         rows = usable.where(F.size("v") == size).select("id", "v", "q")
-        first = rows.select("id", "v").limit(FIRST_LOOK).toArrow().combine_chunks().to_batches()
+        first = rows.sparkSession.sparkContext.broadcast(rows.select("id", "v").limit(FIRST_LOOK).toArrow().combine_chunks().to_batches())
         parts = -(-n * max(size, 1) * 8 // QUERY_SLICE_BYTES)
         for part in range(parts):
             chosen = rows.where("q").where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("id", "v").distinct()
@@ -114,19 +115,24 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
             .select("query_id", "rank", F.col("id").alias(key), "score"))
 
 
-def _answers(rows: DataFrame, chosen: DataFrame, first: list[pa.RecordBatch], k: int) -> DataFrame:
+def _answers(rows: DataFrame, chosen: DataFrame, first: Broadcast, k: int) -> DataFrame:
     spark = rows.sparkSession
-    table = chosen.toArrow().combine_chunks().to_batches()
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for queries in _blocks(iter([batch])):
+                seen: dict[int, dict[int, float]] = {}
+                for own, ids, scores in _search(queries, _blocks(iter(first.value)), np.full(len(queries.ids), -np.inf), k):
+                    seen.setdefault(own, {}).update(zip(ids.tolist(), scores.tolist()))
+                # The k-th best of any k different candidates is a bound for the k-th best of all.
+                bounds = [float(sorted(seen[q].values())[-k]) if len(seen.get(q, ())) >= k else -np.inf for q in queries.ids.tolist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bounds, pa.float64())], names=["id", "v", "bound"])
+
+    table = chosen.mapInArrow(look, "id long, v array<long>, bound double").toArrow().combine_chunks().to_batches()
     if not table:
         return spark.createDataFrame([], "query_id long, id long, score long")
     queries = next(_blocks(iter(table)))
-    bounds = np.full(len(queries.ids), -np.inf)
-    seen: dict[int, dict[int, float]] = {}
-    for own, ids, scores in _search(queries, _blocks(iter(first)), bounds, k):
-        seen.setdefault(own, {}).update(zip(ids.tolist(), scores.tolist()))
-    # The k-th best of any k different candidates is a bound for the k-th best of all.
-    bounds = np.array([sorted(seen[q].values())[-k] if len(seen.get(q, ())) >= k else -np.inf for q in queries.ids.tolist()])
-    shared = spark.sparkContext.broadcast((queries.ids, queries.columns.T, bounds))
+    shared = spark.sparkContext.broadcast((queries.ids, queries.columns.T, table[0].column("bound").to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors, bounds = shared.value

@@ -233,6 +233,18 @@ def test_nearest_vectors(spark):
     assert vector_search.top_k(rows.where("vec_id in (0, 1)"), F.col("vec_id") == 0).count() == 1
 
 
+def test_queries_are_searched_in_tasks(spark, monkeypatch):
+    search, here = vector_search._search, os.getpid()
+
+    def elsewhere(*args):
+        assert os.getpid() != here
+        return search(*args)
+
+    monkeypatch.setattr(vector_search, "_search", elsewhere)
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    assert [r.vec_id for r in vector_search.top_k(rows, F.col("vec_id") == 3, k=2).orderBy("rank").collect()] == [19, 18]
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = language.held_out("doc_id", 4, 2)
