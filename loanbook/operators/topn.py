@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def candidate(order: Sequence[Column], payload: Sequence[str]) -> Column:
+    """A row as a struct whose ``max`` is the row that sorts first under ``order``; its payload is in the named fields."""
+    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     payload: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One row per ``keys``: the payload of the row that sorts first under ``order``.
 
     ``order`` compares descending with NULL smallest (see
-    :mod:`loanbook.functions.ordering`).  The pick is a ``max`` over a struct,
-    a hash aggregate with a map-side partial step: every task reduces its
-    share of a hot group to one candidate before the shuffle, so group size
-    never bounds task size.  ``count_as`` adds the group's row count.
+    :mod:`loanbook.functions.ordering`).  The pick is a ``max`` over a struct
+    with a map-side partial step (planned as a sort aggregate): every task
+    reduces its share of a hot group to one candidate before the shuffle, so
+    group size never bounds task size.  ``count_as`` adds the group's row count.
     """
     keys = list(keys)
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in payload if c not in keys]
-    aggs = [F.max(F.struct(*fields)).alias("_top")]
+    aggs = [F.max(candidate(order, [c for c in payload if c not in keys])).alias("_top")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)

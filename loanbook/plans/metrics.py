@@ -56,15 +56,16 @@ def portfolio_at_risk(t: LoanTables, cfg: ReportConfig = ReportConfig(),
                       book: DataFrame | None = None) -> DataFrame:
     """PAR 1, 30 and 90 on overall DPD per month end and branch.
 
-    NULL DPD counts as not overdue; sums are NULL when nothing contributes.
+    NULL DPD counts as not overdue.  A group without overdue principal has 0
+    at risk; its volume is NULL when no row has a principal.
     """
     book = book if book is not None else marts.month_end_book(t, cfg, ["branch_id"])
     dpd, p = F.col("dpd"), F.col("principal")
     agg = book.groupBy("snapshot_date", "branch_id").agg(
         _sum(p).alias("volume"),
-        _sum(F.when(dpd >= 1, p)).alias("par1_principal"),
-        _sum(F.when(dpd > 30, p)).alias("par30_principal"),
-        _sum(F.when(dpd > 90, p)).alias("par90_principal"))
+        _sum0(F.when(dpd >= 1, p)).alias("par1_principal"),
+        _sum0(F.when(dpd > 30, p)).alias("par30_principal"),
+        _sum0(F.when(dpd > 90, p)).alias("par90_principal"))
     return agg.select("*", *[double_ratio(f"par{n}_principal", "volume").alias(f"par{n}_share")
                              for n in (1, 30, 90)])
 

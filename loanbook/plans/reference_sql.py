@@ -266,9 +266,9 @@ FROM bk GROUP BY snapshot_date, branch_id, client_status
 
 _PAR_SELECT = """
 SELECT snapshot_date, branch_id, CAST(sum(principal) AS DECIMAL(28,2)) AS volume,
-       CAST(sum(CASE WHEN dpd >= 1 THEN principal END) AS DECIMAL(28,2)) AS par1_principal,
-       CAST(sum(CASE WHEN dpd > 30 THEN principal END) AS DECIMAL(28,2)) AS par30_principal,
-       CAST(sum(CASE WHEN dpd > 90 THEN principal END) AS DECIMAL(28,2)) AS par90_principal
+       CAST(coalesce(sum(CASE WHEN dpd >= 1 THEN principal END), 0) AS DECIMAL(28,2)) AS par1_principal,
+       CAST(coalesce(sum(CASE WHEN dpd > 30 THEN principal END), 0) AS DECIMAL(28,2)) AS par30_principal,
+       CAST(coalesce(sum(CASE WHEN dpd > 90 THEN principal END), 0) AS DECIMAL(28,2)) AS par90_principal
 FROM bk GROUP BY snapshot_date, branch_id
 """
 
@@ -857,3 +857,75 @@ SELECT snapshot_date, reserved, reserve_type_id, bucket, count(*) AS loans,
        CAST(coalesce(sum(reserve), 0) AS DOUBLE) / nullif(CAST(coalesce(sum(principal), 0) AS DOUBLE), 0) AS coverage
 FROM j GROUP BY ALL
 """
+
+PAR_RESTATEMENT = f"""
+WITH {ELIGIBLE_CTE}, {month_ends_cte()},
+covering AS (
+  SELECT s.*, m.e, CAST(s.loaded_at AS DATE) <= m.e + 5 AS in_time
+  FROM loan_states s JOIN month_ends m ON (s.valid_from IS NULL OR s.valid_from <= m.e) AND (s.valid_to IS NULL OR m.e < s.valid_to)
+),
+now AS (SELECT * FROM covering QUALIFY row_number() OVER (PARTITION BY loan_key, e ORDER BY {STATE_ORDER_SQL}) = 1),
+then_ AS (SELECT * FROM covering WHERE in_time QUALIFY row_number() OVER (PARTITION BY loan_key, e ORDER BY {STATE_ORDER_SQL}) = 1),
+books AS (
+  SELECT n.e, l.branch_id, n.principal AS p1, n.dpd AS d1, t.principal AS p0, t.dpd AS d0,
+         t.loan_key IS NOT NULL AND CAST(l.loaded_at AS DATE) <= n.e + 5 AS reported
+  FROM now n JOIN eligible l ON l.loan_key = n.loan_key LEFT JOIN then_ t ON t.loan_key = n.loan_key AND t.e = n.e
+),
+sums AS (
+  SELECT e AS snapshot_date, branch_id,
+         CAST(coalesce(sum(p0) FILTER (reported), 0) AS DECIMAL(28,2)) AS reported_volume,
+         CAST(coalesce(sum(p1), 0) AS DECIMAL(28,2)) AS current_volume,
+         CAST(coalesce(sum(p0) FILTER (reported AND d0 > 30), 0) AS DECIMAL(28,2)) AS reported_par30,
+         CAST(coalesce(sum(p1) FILTER (d1 > 30), 0) AS DECIMAL(28,2)) AS current_par30,
+         count(*) FILTER (NOT reported OR p0 IS DISTINCT FROM p1 OR d0 IS DISTINCT FROM d1) AS changed_loans
+  FROM books GROUP BY ALL
+)
+SELECT snapshot_date, branch_id, reported_volume, current_volume, reported_par30, current_par30,
+       {_ratio('reported_par30', 'reported_volume')} AS reported_par30_share,
+       {_ratio('current_par30', 'current_volume')} AS current_par30_share, changed_loans
+FROM sums
+"""
+
+PAR_MOVEMENT = f"""
+WITH {ELIGIBLE_CTE}, {book_cte(first='2025-06-01')},
+b AS (SELECT b.*, l.branch_id, coalesce(b.dpd > 30, false) AS bad, coalesce(b.principal, 0) AS amount
+      FROM book b JOIN loans l ON l.loan_key = b.loan_key),
+pairs AS (
+  SELECT coalesce(c.snapshot_date, last_day(p.snapshot_date + INTERVAL 1 DAY)) AS snapshot_date, coalesce(c.branch_id, p.branch_id) AS branch_id,
+         c.loan_key IS NOT NULL AS there, coalesce(c.bad, false) AS bad, c.amount, coalesce(p.bad, false) AS was_bad, p.amount AS was
+  FROM b c FULL JOIN b p ON p.loan_key = c.loan_key AND last_day(p.snapshot_date + INTERVAL 1 DAY) = c.snapshot_date
+)
+SELECT CAST(snapshot_date AS DATE) AS snapshot_date, branch_id,
+       CAST(coalesce(sum(was) FILTER (was_bad), 0) AS DECIMAL(28,2)) AS opening,
+       CAST(coalesce(sum(amount) FILTER (bad AND NOT was_bad), 0) AS DECIMAL(28,2)) AS entered,
+       CAST(coalesce(sum(was) FILTER (was_bad AND there AND NOT bad), 0) AS DECIMAL(28,2)) AS cured,
+       CAST(coalesce(sum(was) FILTER (was_bad AND NOT there), 0) AS DECIMAL(28,2)) AS gone,
+       CAST(coalesce(sum(amount - was) FILTER (bad AND was_bad), 0) AS DECIMAL(29,2)) AS changed,
+       CAST(coalesce(sum(amount) FILTER (bad), 0) AS DECIMAL(28,2)) AS closing
+FROM pairs WHERE snapshot_date {PERIOD} GROUP BY ALL
+"""
+
+LIFETIME_DEFAULT_FORECAST = f"""
+WITH RECURSIVE {ELIGIBLE_CTE},
+bad AS (SELECT loan_key, min(valid_from) AS first_90 FROM loan_states WHERE dpd > 90 AND valid_from IS NOT NULL GROUP BY loan_key),
+aged AS (
+  SELECT CAST(date_trunc('month', disbursed_on) AS DATE) AS cohort_month,
+         CASE WHEN first_90 IS NOT NULL THEN greatest(date_diff('month', disbursed_on, first_90), 0) END AS age,
+         date_diff('month', disbursed_on, DATE '2026-06-30') AS known
+  FROM eligible LEFT JOIN bad USING (loan_key) WHERE disbursed_on < DATE '2026-07-01'
+),
+cohorts AS (SELECT cohort_month, known, count(*) AS loans FROM aged GROUP BY ALL),
+hazard AS (
+  SELECT k, coalesce((SELECT count(*) FROM aged WHERE known >= k AND age = k) / nullif((SELECT sum(loans) FROM cohorts WHERE known >= k), 0), 0) AS h
+  FROM range(37) t(k)
+),
+curve AS (
+  SELECT cohort_month, known, loans, CAST(-1 AS BIGINT) AS mob, CAST(0 AS DOUBLE) AS rate FROM cohorts
+  UNION ALL
+  SELECT c.cohort_month, c.known, c.loans, c.mob + 1,
+         CASE WHEN c.mob < c.known THEN (SELECT count(*) FROM aged a WHERE a.cohort_month = c.cohort_month AND a.age <= c.mob + 1) / c.loans
+              ELSE least(c.rate + (SELECT h FROM hazard WHERE k = c.mob + 1), 1) END
+  FROM curve c WHERE c.mob < 36
+)
+SELECT cohort_month, CAST(mob AS INTEGER) AS mob, loans, mob <= known AS observed, rate AS default_rate FROM curve WHERE mob >= 0
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import display, jobs, marts, metrics, models, quality
+from loanbook.plans import display, forecast, jobs, marts, metrics, models, par_changes, quality
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -528,3 +528,18 @@ def reserve_movement(spark: SparkSession, base: str) -> DataFrame:
 def reserve_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Reserves against the PAR 90 principal and the whole book, per month end and branch."""
     return metrics.reserve_coverage(_tables(spark, base), CFG)
+
+
+def par_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Volume and PAR 30 per month end and branch, as first reported and after all later arrivals."""
+    return par_changes.par_restatement(_tables(spark, base), CFG)
+
+
+def par_movement(spark: SparkSession, base: str) -> DataFrame:
+    """What moved PAR 30 from one month end to the next, per branch."""
+    return par_changes.par_movement(_tables(spark, base), CFG)
+
+
+def lifetime_default_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Default curve of every disbursement cohort, completed to 36 months on book."""
+    return forecast.lifetime_default_forecast(_tables(spark, base), CFG)
