@@ -17,11 +17,12 @@ import copy
 import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.config import ReportConfig
+from loanbook.config import ReportConfig, add_months
 from loanbook.functions import rules
 from loanbook.plans import marts, quality
 from loanbook.sources import fs, sinks
@@ -118,7 +119,8 @@ def replace_months(df: DataFrame, table: str, month_col: str, months: list[dt.da
 
 
 # --------------------------------------------------------------------------- committed runs
-def _commits(spark: SparkSession, table: str) -> dict[int, dict]:
+def commits(spark: SparkSession, table: str) -> dict[int, dict]:
+    """What each committed run of ``table`` recorded."""
     out = {}
     for name in fs.list_files(spark, f"{table}/_commits"):
         if name.isdigit():
@@ -127,18 +129,15 @@ def _commits(spark: SparkSession, table: str) -> dict[int, dict]:
 
 
 def last_commit(spark: SparkSession, table: str) -> tuple[int, dict | None]:
-    commits = _commits(spark, table)
-    if not commits:
-        return 0, None
-    n = max(commits)
-    return n, commits[n]
+    runs = commits(spark, table)
+    return max(runs.items(), default=(0, None))
 
 
 def _commit(spark: SparkSession, table: str, run: int, hwm_micros: int | None) -> None:
     fs.write_text(spark, f"{table}/_commits/{run}", json.dumps({"hwm": hwm_micros}))
 
 
-def _window(df: DataFrame, lo: int | None, hi: int) -> DataFrame:
+def loaded_between(df: DataFrame, lo: int | None, hi: int) -> DataFrame:
     """Rows loaded in (lo, hi], in microseconds since the epoch."""
     # The bare column is compared, so that the condition reaches the Parquet scan.
     cond = F.col("loaded_at") <= F.timestamp_micros(F.lit(hi))
@@ -166,7 +165,7 @@ def append_new_reserves(t: LoanTables, table: str, until: dt.datetime | None = N
     if hi is None or (lo is not None and hi <= lo):
         return 0
     run = last + 1
-    rows = marts.loan_reserves(t, cfg, reserves=_window(t.reserves, lo, hi))
+    rows = marts.loan_reserves(t, cfg, reserves=loaded_between(t.reserves, lo, hi))
     sinks.write_once(rows, f"{table}/data/run={run}")
     _commit(spark, table, run, hi)
     return run
@@ -182,7 +181,7 @@ def read_appended(spark: SparkSession, table: str, columns: list[str],
                   schema: str = RESERVE_MART_SCHEMA) -> DataFrame:
     """Union of the committed runs of an append-only table (declared schema,
     so runs that appended nothing read as empty)."""
-    paths = [f"{table}/data/run={n}" for n in sorted(_commits(spark, table))]
+    paths = [f"{table}/data/run={n}" for n in sorted(commits(spark, table))]
     if not paths:
         raise FileNotFoundError(f"no committed run of {table}")
     return spark.read.schema(schema).parquet(*paths).select(*columns)
@@ -213,16 +212,19 @@ def refresh_portfolio(t: LoanTables, table: str, until: dt.datetime | None = Non
     if hi is None or (lo is not None and hi <= lo):
         return 0
     run = last + 1
-    known = _window(t.loan_states, None, hi)
-    touched = (_window(t.loan_states, lo, hi).where(marts.in_period("valid_from", cfg))
+    known = loaded_between(t.loan_states, None, hi)
+    touched = (loaded_between(t.loan_states, lo, hi).where(marts.in_period("valid_from", cfg))
                .select("loan_key", "valid_from").distinct())
     # At most one entry per month of the reporting period.
-    months = sorted(r[0].isoformat() for r in touched.select(F.trunc("valid_from", "month")).distinct().collect())
+    starts = sorted(r[0] for r in touched.select(F.trunc("valid_from", "month")).distinct().collect())
+    months = [m.isoformat() for m in starts]
+    # Only states that start in these months are read again.
+    span = replace(cfg, start=starts[0], end=add_months(starts[-1], 1)) if starts else cfg
     scoped = LoanTables(spark, t.base, t.validate)
     for name in ("loans", "officer_assignments", "users"):
         setattr(scoped, name, getattr(t, name))
     scoped.loan_states = known.join(touched, ["loan_key", "valid_from"], "left_semi")
-    fresh = marts.portfolio_snapshots(scoped, cfg)
+    fresh = marts.portfolio_snapshots(scoped, span)
     old = _read_months(spark, table, {m: layout[m] for m in months if m in layout})
     if old is not None:
         keys = fresh.select("loan_id", "snapshot_date")

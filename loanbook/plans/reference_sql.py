@@ -929,3 +929,18 @@ curve AS (
 )
 SELECT cohort_month, CAST(mob AS INTEGER) AS mob, loans, mob <= known AS observed, rate AS default_rate FROM curve WHERE mob >= 0
 """
+
+STANDING_MARTS_REFRESH = f"""
+SELECT 'disbursements' AS mart, CAST(date_trunc('month', disbursed_on) AS DATE) AS month, count(*) AS row_count,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(29,2)) AS total FROM ({DISBURSEMENTS}) GROUP BY ALL UNION ALL
+SELECT 'portfolio_snapshots' AS mart, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, count(*) AS row_count,
+       CAST(coalesce(sum(principal), 0) AS DECIMAL(29,2)) AS total FROM ({PORTFOLIO_SNAPSHOTS}) GROUP BY ALL UNION ALL
+SELECT 'loan_reserves' AS mart, CAST(date_trunc('month', reserve_date) AS DATE) AS month, count(*) AS row_count,
+       CAST(coalesce(sum(principal_reserve + interest_reserve), 0) AS DECIMAL(29,2)) AS total FROM ({LOAN_RESERVES}) GROUP BY ALL UNION ALL
+SELECT 'first_payment_default' AS mart, CAST(date_trunc('month', disbursed_on) AS DATE) AS month, count(*) AS row_count,
+       CAST(NULL AS DECIMAL(29,2)) AS total FROM ({FIRST_PAYMENT_DEFAULT}) GROUP BY ALL UNION ALL
+SELECT 'vintage' AS mart, CAST(date_trunc('month', disbursed_on) AS DATE) AS month, count(*) AS row_count,
+       CAST(coalesce(sum(principal), 0) AS DECIMAL(29,2)) AS total FROM ({VINTAGE}) GROUP BY ALL UNION ALL
+SELECT 'roll_rate' AS mart, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, count(*) AS row_count,
+       CAST(coalesce(sum(principal), 0) AS DECIMAL(29,2)) AS total FROM ({ROLL_RATE}) GROUP BY ALL
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import display, forecast, jobs, marts, metrics, models, par_changes, quality
+from loanbook.plans import display, forecast, jobs, marts, metrics, models, par_changes, quality, standing
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -448,6 +448,19 @@ def loan_reserves_incremental_append(spark: SparkSession, base: str, table: str
     return jobs.read_appended(spark, table, marts.RESERVE_COLUMNS)
 
 
+def standing_marts_refresh(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """The six marts as lasting tables in ``warehouse``, after one run that takes in the rows loaded since the last one.
+
+    Without a warehouse, new tables are filled in several runs.  Returns rows
+    and money per mart and month, read back from the tables.
+    """
+    t, marks = _tables(spark, base), INCREMENTAL_RUN_MARKS[1:] if warehouse is None else (None,)
+    warehouse = warehouse or f"{run_folder(spark, 'standing_marts_refresh')}/marts"
+    for mark in marks:
+        standing.refresh(t, warehouse, mark, CFG)
+    return standing.summary(spark, warehouse)
+
+
 def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
     """Train on the month ends ``train_from``..``train_to``, score ``score_on``."""
     return models.default_probability_model(_tables(spark, base), CFG)

@@ -7,6 +7,8 @@ table data is always written by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,13 +39,22 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing an earlier one of the same name."""
+    """Write a small marker file that must not exist yet.
+
+    It appears under its name only when complete: a reader never sees half of
+    it, and of two jobs that write the same marker one fails.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    folder, _, name = path.rpartition("/")
+    _, draft = _fs(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
