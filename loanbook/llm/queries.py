@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm import chat, exact_dedup, html_text, language, near_dedup, packing, quality, sentencepiece_bpe, substring_dedup, vector_search
+from loanbook.llm import (chat, exact_dedup, html_text, language, near_dedup, packing, periodic_runs, quality, secret_scan,
+                          sentencepiece_bpe, substring_dedup, vector_search)
 from loanbook.llm.storage import stored
 
 
@@ -130,3 +131,26 @@ def sentencepiece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.encode(F.array_join(F.col("ids").cast("array<string>"), " "), "UTF-8"), 256).alias("ids_sha256"),
                           _sha256(sentencepiece_bpe.decoder(path)("ids")).alias("decoded_sha256"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """For every document (``doc_id``, ``text``), its periodic runs of words and what is left without their repetitions."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Exponents are compared as fractions; the runs are in order, so the first of equal ones stays.
+    none = F.lit(None).cast(periodic_runs.RUN)
+    stronger = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", F.aggregate("runs", none, stronger))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+                    _sha256(F.array_join(lines, "")).alias("runs_sha256"), _sha256(F.col("text")).alias("collapsed_sha256")))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: how many of the broad kinds, and where all of them are."""
+    found = secret_scan.find_secrets(_table(spark, base, "documents").select("doc_id", "text")).drop("text")
+    broad = ["assign", "access", "hex"]
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, broad), _sha256(places(F.filter("secrets", lambda s: s["kind"].isin(broad)))).alias("base_sha256"),
+                        places(F.col("secrets")).alias("spans"))
