@@ -17,9 +17,12 @@ from loanbook.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language: those without any letter go."""
-    model = language.fit(docs)
-    if not model.languages:
+    """Documents in a language: those without any letter go.
+
+    Languages are learned from the column ``lang``; without it, or without any
+    value there, every text with a letter stays.
+    """
+    if "lang" not in docs.columns or not (model := language.fit(docs)).languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = language.predict(docs.select(F.struct("*").alias("row"), "text"), model)
     return rows.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")

@@ -77,19 +77,21 @@ def _count_groups(words: DataFrame) -> pa.Table:
 
 
 def training_rows(docs: DataFrame, per_language: int, key: str = "doc_id", lang: str = "lang") -> DataFrame:
-    """Keys of at most ``per_language`` rows of each language, chosen by a hash of the key."""
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    return (docs.where(F.col(lang).isNotNull()).select(key, lang)
-            .withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_language).select(key))
+    """Keys of ``per_language`` rows of each language (all, if fewer), chosen by a hash of the key.
 
+    Only about twice as many rows as are needed get ranked, so a language that
+    most documents are in is no burden to the task that ranks it.
+    """
+    rows = docs.where(F.col(lang).isNotNull()).select(key, lang)
+    sizes = rows.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
+    place = F.xxhash64(key) / 2.0 ** 64 + 0.5  # evenly spread from 0 to 1
+    likely = rows.join(sizes, F.col(lang) == F.col("_lang")).where(place * F.col("_rows") <= 2 * per_language + 100)
+    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
+    return likely.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_language).select(key)
 
-def fit(docs: DataFrame, per_language: int = 1500, max_words: int = 100_000, key: str = "doc_id", text: str = "text",
-        lang: str = "lang") -> Model:
-    """Learn from the whole texts of at most ``per_language`` rows of each language.
 
-    The ``max_words`` most frequent words are known as words; all words of the
-    sample count for the letter groups.
-    """
+def fit(docs: DataFrame, per_language: int = 1500, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
+    """Learn all words and letter groups of the whole texts of at most ``per_language`` rows of each language."""
     chosen = docs.select(key, text, lang).join(training_rows(docs, per_language, key, lang), key, "left_semi")
     words = (chosen.where(F.col(lang).isNotNull())
              .select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), NOT_LETTERS)).alias("word"))
@@ -97,11 +99,11 @@ def fit(docs: DataFrame, per_language: int = 1500, max_words: int = 100_000, key
     words = stored(words, "words")
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
     languages = sorted(totals)
-    wide = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"), F.sum("count").alias("n"))
-    known = wide.orderBy(F.desc("n"), "word").limit(max_words).toPandas()
+    wide = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
+    known = wide.select("word", "by").toPandas()
     counts = np.array([[by.get(name, 0) for name in languages] for by in known["by"]], float).reshape(len(known), len(languages))
     vocabulary = pa.array(known["word"], pa.string())
-    word_scores = _log_frequencies(counts, np.array([totals[name] for name in languages], float), wide.count())
+    word_scores = _log_frequencies(counts, np.array([totals[name] for name in languages], float), len(known))
     found = _count_groups(words)
     sizes, all_keys, n = (found.column(c).to_numpy() for c in ("size", "key", "n"))
     column = pc.index_in(found.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()

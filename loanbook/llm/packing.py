@@ -31,9 +31,12 @@ from tokenizers import Tokenizer
 from loanbook.llm.words import WordTable, slices
 
 LETTER, OTHER = "a-zß-öø-ÿ", r"!-&(-@[-`{-~"
+# White space as the tokenizer has it; Python's has four control characters more.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters or signs where the tokenizer is sure to cut between the two, else all up to the next white space.
-WORD = re.compile(f"[{LETTER}]++(?=[{OTHER}\\s]|\\Z)|[{OTHER}]++(?=[{LETTER}\\s]|\\Z)|[^ \\n\\r\\t]++")
+WORD = re.compile(f"[{LETTER}]++(?=[{OTHER}{SPACE}]|\\Z)|[{OTHER}]++(?=[{LETTER}{SPACE}]|\\Z)|[^ \\n\\r\\t]++")
 LETTERS = re.compile(f"[{LETTER}]+")
+SLICE_BYTES = 1 << 20  # text tokenised at once
 # Texts in which lower-casing before the tokenizer's own steps could change the result.
 ODD = re.compile("[^\x00-įı-ɏ]")
 
@@ -90,7 +93,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task = WordTokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             flat, sizes = tokenizer.encode(batch.column(text).to_pylist())
             flat = np.insert(flat, np.cumsum(sizes), end_id).astype("<u4")
             sizes = sizes + 1

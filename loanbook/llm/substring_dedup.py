@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loanbook.llm.storage import stored
-from loanbook.llm.words import slices
+from loanbook.llm.words import give_back_memory, slices
 
 GROUP = 16  # bytes that make an anchor
 SLICE_BYTES = 1 << 20
 RUN_ITEMS = 1 << 20  # items sorted together before they are sent
+PART_BYTES = 8 << 20  # text whose anchors are compared in one place: the more text, the more places
 KNOWN, OPEN = 1, 2  # an earlier document has it all; there are other surroundings
 SIDE = 33  # a string of 49 bytes or more around an anchor reaches at least this far from one of the anchor's ends
 # What is sent of an anchor, column by column: its hash, the hash of all it stands for, hashes of SIDE bytes that
@@ -173,6 +174,7 @@ def _compare(table: pa.Table) -> pa.Table:
                 several = np.bincount(group, new[order])[group] > 1
                 open_here = at[order[several]]
                 state[open_here[state[open_here] == 0]] = OPEN
+    give_back_memory()
     doc, start, size = item["doc"], item["start"], item["size"]
     found = np.flatnonzero(state)
     found = found[np.lexsort((state[found], doc[found]))]
@@ -256,7 +258,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     Null texts count as empty.  A cut through a character leaves bytes that
     are no text; they are left out of ``text`` but count in the digest.  Keys
     must be unique whole numbers; rows with a null key stay as they are and are not compared.
-    ``keep_text=False`` leaves the texts out of the result.
+    ``keep_text=False`` leaves the texts out of the result.  ``parts``: into how
+    many groups the exchanged hashes are divided (by default as many as the
+    size of the texts needs).
     """
     if not 49 <= length <= 52:
         raise ValueError("length must be 49 to 52 bytes")
@@ -264,7 +268,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
             StructField("kept_sha256", StringType())]
     kept = [c for c in docs.columns if (keep_text or c != text) and c not in {f.name for f in made}]
     schema = StructType([*(docs.schema[c] for c in kept), *made])
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES + 1
     others = [c for c in kept if c not in (key, text)]
     joined = _with_places(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), *others), length, parts)
 

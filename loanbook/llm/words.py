@@ -7,6 +7,7 @@ word when it first meets it and afterwards only looks it up.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
@@ -68,8 +69,20 @@ class WordTable:
         return ids, np.diff(upto[np.concatenate([[0], np.cumsum(sizes)])])
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark uses a Python worker for one stage after the other; without this,
+    each stage would add to what the ones before have left behind.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU C library
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``limit`` bytes in each, one row at least."""
+    give_back_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         bins = np.cumsum(sizes, dtype=np.int64) // limit
@@ -77,3 +90,4 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    give_back_memory()

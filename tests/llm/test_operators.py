@@ -1,6 +1,7 @@
 """Each operator against brute force, the tokenizer's own library or held-out rows, odd rows included."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -167,6 +168,13 @@ def test_passages_with_many_continuations(spark):
     assert got == {1: one, 2: "".join(c for p, c in enumerate(other) if p not in gone)}
 
 
+def test_tokens_next_to_control_characters():
+    texts = ["".join(t) for t in itertools.product(("a", ")", ""), map(chr, [*range(9, 14), *range(28, 32), 0x85, 0xA0, 0x3000]), ("b", "(", ""))]
+    ids, sizes = packing.WordTokenizer(tokenizer_file("word_bpe_49k.json")).encode(texts)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_keeps_every_token(spark, docs, by_id):
     capacity = 64
     pieces = stored(packing.tokenize(docs, tokenizer_file("word_bpe_49k.json"), capacity), "pieces")
@@ -259,9 +267,9 @@ def test_language_of_held_out_texts(spark, data_root):
 
 
 def test_rare_words_count_for_languages(spark):
-    """Made-up texts: the words of the second language are all rarer than those that are kept as words."""
+    """Made-up texts: the words of the second language are all rare."""
     rows = [(i, "the house and the garden " * 5, "en") for i in range(20)] + [(99, "zqxj wqxz qxzj", "xx")]
-    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_words=4)
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert model.languages == ["en", "xx"] and len(model.words) == 4
     texts = spark.createDataFrame([(1, "the garden"), (2, "qxzj zqxj"), (3, "zqxjs")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.predict(texts, model).collect()} == {1: "en", 2: "xx", 3: "xx"}
@@ -335,6 +343,20 @@ def test_language_stage_without_labels(spark, docs, by_id):
     assert {r.doc_id for r in rows.collect()} == {i for i, t in by_id.items() if re.search(r"[^\W\d_]", t)}
 
 
+def test_pipeline_without_a_language_column(spark, docs, by_id):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.known_language(spark, docs.drop("lang"), "")
+    assert {r.doc_id for r in rows.collect()} == {i for i, t in by_id.items() if re.search(r"[^\W\d_]", t)}
+
+
+def test_training_rows_are_the_first_by_hash(spark):
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "en").when(F.col("id") % 20 == 0, "de").alias("lang"))
+    got = {r.doc_id for r in language.training_rows(rows, 500).collect()}
+    english = [r.doc_id for r in rows.where("lang = 'en'").orderBy(F.xxhash64("doc_id")).limit(500).collect()]
+    assert got == set(english) | set(range(0, 9000, 20))
+
+
 def test_pipeline_keeps_rows_without_a_key(spark, docs):
     import corpus_pipeline
 
