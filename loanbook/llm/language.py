@@ -97,16 +97,16 @@ def fit(docs: DataFrame, per_language: int = 1500, key: str = "doc_id", text: st
              .select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), NOT_LETTERS)).alias("word"))
              .where("word != ''").groupBy("word", "lang").count())
     words = stored(words, "words")
-    totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
-    languages = sorted(totals)
-    wide = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
-    known = wide.select("word", "by").toPandas()
-    counts = np.array([[by.get(name, 0) for name in languages] for by in known["by"]], float).reshape(len(known), len(languages))
-    vocabulary = pa.array(known["word"], pa.string())
-    word_scores = _log_frequencies(counts, np.array([totals[name] for name in languages], float), len(known))
+    known = words.toArrow()
+    languages = sorted(known.column("lang").unique().to_pylist())
+    names = pa.array(languages, pa.string())
+    spelled = known.column("word").combine_chunks().dictionary_encode()
+    counts = np.zeros((len(spelled.dictionary), len(languages)))
+    counts[spelled.indices.to_numpy(), pc.index_in(known.column("lang"), value_set=names).to_numpy()] = known.column("count").to_numpy()
+    word_scores = _log_frequencies(counts, counts.sum(axis=0), len(counts))
     found = _count_groups(words)
     sizes, all_keys, n = (found.column(c).to_numpy() for c in ("size", "key", "n"))
-    column = pc.index_in(found.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()
+    column = pc.index_in(found.column("lang"), value_set=names).to_numpy()
     keys, scores = [np.zeros(0, np.uint64)], [np.zeros((0, len(languages)))]
     for size in range(1, LONGEST + 1):
         own = sizes == size
@@ -117,7 +117,7 @@ def fit(docs: DataFrame, per_language: int = 1500, key: str = "doc_id", text: st
         scores.append(_log_frequencies(occurrences, occurrences.sum(axis=0), len(distinct)))
     keys, scores = np.concatenate(keys), np.concatenate(scores)
     order = np.argsort(keys, kind="stable")
-    return Model(languages, vocabulary, word_scores, keys[order], scores[order])
+    return Model(languages, spelled.dictionary, word_scores, keys[order], scores[order])
 
 
 def word_scores(model: Model, words: pa.Array) -> np.ndarray:

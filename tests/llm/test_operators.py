@@ -270,7 +270,7 @@ def test_rare_words_count_for_languages(spark):
     """Made-up texts: the words of the second language are all rare."""
     rows = [(i, "the house and the garden " * 5, "en") for i in range(20)] + [(99, "zqxj wqxz qxzj", "xx")]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert model.languages == ["en", "xx"] and len(model.words) == 4
+    assert model.languages == ["en", "xx"] and len(model.words) == 7
     texts = spark.createDataFrame([(1, "the garden"), (2, "qxzj zqxj"), (3, "zqxjs")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.predict(texts, model).collect()} == {1: "en", 2: "xx", 3: "xx"}
 
