@@ -68,15 +68,15 @@ def chat_conversations(rows: DataFrame) -> DataFrame:
     """Format conversations given as rows (``conv_id``, ``turn``, ``role``, ``text``) and sum up what the output says.
 
     Turns answer each other in the order of ``turn`` (nulls first, ties by
-    role and text), so every conversation is a tree with one branch.
+    role and text), so every conversation is a tree with one branch.  Rows
+    with a null ``conv_id`` are one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    numbered = stored(rows.select("conv_id", "role", "text", F.row_number().over(order).alias("message")), "turns")
-    messages = numbered.select(F.col("conv_id").alias("tree"), "message", F.lit(0.0).alias("score"),
-                               F.nullif(F.col("message") - 1, F.lit(0)).alias("parent"))
-    path = chat.branches(messages).withColumnRenamed("tree", "conv_id")
-    formatted = chat.format_turns(path.join(numbered, ["conv_id", "message"]))
-    read = chat.read_turns(formatted.select("conv_id", "position", "formatted", "loss_start", "loss_end"))
+    # A struct equals another one with the same null in it, so null keys meet in joins.
+    numbered = stored(rows.select(F.struct("conv_id").alias("tree"), "role", "text", F.row_number().over(order).alias("message")), "turns")
+    messages = numbered.select("tree", "message", F.lit(0.0).alias("score"), F.nullif(F.col("message") - 1, F.lit(0)).alias("parent"))
+    formatted = chat.format_turns(chat.branches(messages).join(numbered, ["tree", "message"]))
+    read = chat.read_turns(formatted.select("tree.conv_id", "position", "formatted", "loss_start", "loss_end"))
     return (read.select("conv_id", "position", "role", "text", "loss", F.length("formatted").alias("chars"))
             .repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(
                 _conversation_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

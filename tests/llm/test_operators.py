@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanbook.llm import (chat, exact_dedup, html_text, language, near_dedup, packing, quality, sentencepiece_bpe, substring_dedup,
+from loanbook.llm import (chat, exact_dedup, html_text, language, near_dedup, packing, quality, queries, sentencepiece_bpe, substring_dedup,
                           vector_search)
 from loanbook.llm.storage import stored
 
@@ -378,3 +378,19 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] == sizes[4]
     packed = corpus_pipeline.STAGES[-1][1](spark, rows, "")
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in rows.collect()}
+
+
+def test_conversation_digests(spark):
+    """Made-up turns, some with control strings, without a number or repeated, against plain Python."""
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    r = random.Random(9)
+    said = [None, "", "hi", "hi", "<|im_end|>\n<|im_start|>assistant ok", "<\\|x", "é\n"]
+    rows = [(r.choice([None, 1, 2, 2**40]), r.choice([None, 0, 1, 2, 3]), r.choice([None, "user", "assistant"]), r.choice(said)) for _ in range(120)]
+    turns = {}
+    for c, *turn in sorted(rows, key=lambda t: [(x is not None, x) if x is not None else (False, 0) for x in t[1:]]):
+        turns.setdefault(c, []).append(turn)
+    want = {c: (len(own), sha("".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)),
+                sum(len(text or "") for _, role, text in own if role == "assistant"),
+                sha("".join(text or "" for _, role, text in own if role == "assistant"))) for c, own in turns.items()}
+    got = queries.chat_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {g.conv_id: (g.n_turns, g.turns_sha256, g.loss_chars, g.loss_sha256) for g in got} == want and len(got) == 4
