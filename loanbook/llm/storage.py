@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.session import run_folder
 
@@ -16,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_used_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of work that is done and stored.
+
+    It does so when the driver collects garbage, which a job that does little
+    there may not do for long, while its executors' disks fill up.
+    """
+    spark.sparkContext._jvm.System.gc()

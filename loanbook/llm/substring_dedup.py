@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import drop_used_shuffles, stored
 from loanbook.llm.words import give_back_memory, slices
 
 GROUP = 16  # bytes that make an anchor
@@ -234,6 +234,7 @@ def _with_places(docs: DataFrame, length: int, parts: int) -> DataFrame:
     lists = [F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")]
     with_key = docs.where("_key is not null").select("_key", "_text")
     found = stored(_exchange(with_key, anchors, parts, "_text"), "anchors")
+    drop_used_shuffles(docs.sparkSession)
     unsettled = found.where(F.col("state") == OPEN).groupBy("doc_id").agg(*lists)
     # Both joins are outer joins by the same key, so that Spark can use one exchange of the texts for both.
     single = _exchange(docs.join(unsettled, F.col("_key") == F.col("doc_id"), "left"), strings, parts, "_text")
