@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import settled, stored
 
 BLOCK_BYTES = 4096
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -82,7 +82,7 @@ def duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each text, with all their columns."""
-    kept = stored(duplicates(docs.select(key, text), key, text).where("kept").select(key, "text_sha256"), "kept")
+    kept = settled(docs.sparkSession, lambda: duplicates(docs.select(key, text), key, text).where("kept").select(key, "text_sha256"), "kept")
     named = docs.withColumn("_sha256", F.sha2(F.encode(normalised(text), "UTF-8"), 256))
     one_each = kept.distinct().select(F.col(key).alias("_key"), F.col("text_sha256").alias("_kept"))
     rows = named.join(one_each, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_sha256") == F.col("_kept")), "left_semi")

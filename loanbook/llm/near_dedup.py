@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import settled, stored
 from loanbook.llm.words import MAX_WORDS, slices
 
 WORDS = 5  # in a shingle
@@ -279,5 +279,5 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Rows with a null key all stay and are not compared.
     """
     with_key = docs.where(F.col(key).isNotNull())
-    kept = near_duplicates(with_key, key, text, percent).where("kept").select(F.col("doc_id").alias(key))
+    kept = settled(docs.sparkSession, lambda: near_duplicates(with_key, key, text, percent).where("kept").select(F.col("doc_id").alias(key)), "kept")
     return with_key.join(kept, key, "left_semi").select(docs.columns).union(docs.where(F.col(key).isNull()))

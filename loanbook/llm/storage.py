@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.session import run_folder
+from loanbook.sources import fs
+
+# Folders written since the innermost call of ``settled`` began.
+_written: ContextVar[list[str]] = ContextVar("written", default=[])
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -15,13 +22,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _written.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def drop_used_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of work that is done and stored.
-
-    It does so when the driver collects garbage, which a job that does little
-    there may not do for long, while its executors' disks fill up.
-    """
-    spark.sparkContext._jvm.System.gc()
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the result of ``build`` and delete the tables that it stored on the way."""
+    outer = _written.get()
+    token = _written.set([])
+    try:
+        result = stored(build(), name)
+        *steps, last = _written.get()
+    finally:
+        _written.reset(token)
+    for path in steps:
+        fs.delete_own(spark, path)
+    outer.append(last)
+    return result

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from loanbook.llm.storage import drop_used_shuffles, stored
+from loanbook.llm.storage import stored
 from loanbook.llm.words import give_back_memory, slices
 
 GROUP = 16  # bytes that make an anchor
@@ -122,6 +122,17 @@ class _Slice:
         return anchor[first], document[first], starts[first], np.diff(np.append(first, len(starts)))
 
 
+def _packed(column: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones, and so on: equal and zero bytes come together and compress well."""
+    return column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()
+
+
+def _unpacked(blobs: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b, np.uint8).reshape(size, -1).T for b in blobs]
+    return np.concatenate(parts).reshape(-1).view(kind)
+
+
 class _Runs:
     """Collects items and sends them as sorted runs, one for each part of the hash range."""
 
@@ -152,13 +163,13 @@ class _Runs:
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(self.parts + 1))
         rows = [p for p in range(self.parts) if cuts[p + 1] > cuts[p]]
-        blobs = [pa.array([c[cuts[p] : cuts[p + 1]].tobytes() for p in rows], pa.binary()) for c in (item[name][order] for name in ITEM)]
+        blobs = [pa.array([_packed(c[cuts[p] : cuts[p + 1]]) for p in rows], pa.binary()) for c in (item[name][order] for name in ITEM)]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *blobs], names=["part", *ITEM])
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """Merge the runs of one part; one row for each document and state, with the places found."""
-    item = {name: np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in ITEM.items()}
+    item = {name: _unpacked(table.column(name).to_pylist(), kind) for name, kind in ITEM.items()}
     state = np.where(item["known"], KNOWN, 0)
     at = np.flatnonzero(~item["known"])
     at = at[np.lexsort([item[name][at] for name in ("doc", "left", "right", "b", "a")])]
@@ -234,7 +245,6 @@ def _with_places(docs: DataFrame, length: int, parts: int) -> DataFrame:
     lists = [F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")]
     with_key = docs.where("_key is not null").select("_key", "_text")
     found = stored(_exchange(with_key, anchors, parts, "_text"), "anchors")
-    drop_used_shuffles(docs.sparkSession)
     unsettled = found.where(F.col("state") == OPEN).groupBy("doc_id").agg(*lists)
     # Both joins are outer joins by the same key, so that Spark can use one exchange of the texts for both.
     single = _exchange(docs.join(unsettled, F.col("_key") == F.col("doc_id"), "left"), strings, parts, "_text")

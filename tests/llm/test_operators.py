@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from loanbook.llm import (chat, exact_dedup, html_text, language, near_dedup, packing, quality, queries, sentencepiece_bpe, substring_dedup,
                           vector_search)
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import settled, stored
 
 WORDS = "the of and to in that is was for with order river stone light paper glass wheel house garden table".split()
 DOCS = "doc_id long, text string, lang string, score string"  # score: a name the operators use too
@@ -394,3 +394,15 @@ def test_conversation_digests(spark):
                 sha("".join(text or "" for _, role, text in own if role == "assistant"))) for c, own in turns.items()}
     got = queries.chat_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     assert {g.conv_id: (g.n_turns, g.turns_sha256, g.loss_chars, g.loss_sha256) for g in got} == want and len(got) == 4
+
+
+def test_settled_tables_need_nothing_else(spark):
+    before = [stored(spark.range(3), "before")]
+
+    def build():
+        before.append(stored(before[0], "step"))
+        return before[1].where("id > 0")
+
+    result = settled(spark, build, "result")
+    assert result.count() == 2 and before[0].count() == 3
+    assert not os.path.exists(before[1].inputFiles()[0].removeprefix("file:").removeprefix("//"))
