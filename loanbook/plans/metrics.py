@@ -636,3 +636,30 @@ def officer_handovers(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> Data
     return changed.groupBy(F.trunc("segment_from", "month").alias("handover_month"), "from_role",
                            F.col("officer_role").alias("to_role")).agg(
         F.count(F.lit(1)).alias("handovers"), F.count_distinct("loan_key").alias("loans"))
+
+
+# --------------------------------------------------------------------------- drift of new business
+def disbursement_drift(t: LoanTables, cfg: ReportConfig = ReportConfig(), reference: dt.date | None = None) -> DataFrame:
+    """Stability index of each month's new loans against those of ``reference`` (by default the period's first month).
+
+    For amount (in tenths of the reference month), term, product, branch and
+    client status: the sum of ``(p - q) * ln(p / q)`` over the bins' shares of
+    the month and of the reference month.  0 means no drift.
+    """
+    reference = reference or cfg.start
+    loans = marts.disbursements(t, cfg).withColumn("month", F.trunc("disbursed_on", "month"))
+    tenths = "array(" + ", ".join(f"percentile_disc({i / 10}) WITHIN GROUP (ORDER BY amount)" for i in range(1, 10)) + ")"
+    cuts = loans.where(F.col("month") == F.lit(reference)).agg(F.expr(tenths).cast("array<decimal(18,2)>")).first()[0]
+    above = sum((F.when(F.col("amount") > F.lit(cut), 1).otherwise(0) for cut in cuts if cut is not None), F.lit(0))
+    features = {"amount": above} | {name: F.col(name) for name in ("term_months", "product_id", "branch_id", "client_status")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), value.cast("string").alias("bin")) for name, value in features.items()]))
+    counts = loans.select("month", each.alias("f")).groupBy("month", "f.feature", "f.bin").agg(F.count(F.lit(1)).alias("n"))
+    # From here on there is one row per month and bin; a bin may be empty in a month.
+    bins = counts.groupBy("feature", "bin").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"))
+    rows = bins.select("feature", F.explode(F.array(*map(F.lit, cfg.month_starts))).alias("month"), "by_month").select(
+        "feature", "month", *(F.coalesce(F.col("by_month")[m], F.lit(0)).alias(c) for c, m in (("now", F.col("month")), ("then", F.lit(reference)))))
+    group = Window.partitionBy("feature", "month")
+    share = {c: F.col(c) / F.nullif(F.sum(c).over(group), F.lit(0)) for c in ("now", "then")}
+    p, q = (F.when(share[c] == 0, 0.0001).otherwise(share[c]) for c in ("now", "then"))
+    return (rows.select("month", "feature", "now", p.alias("p"), q.alias("q")).groupBy("month", "feature")
+            .agg(F.sum("now").alias("loans"), F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q"))).alias("drift")).where("loans > 0"))

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from loanbook.functions import ordering, rules
 from loanbook.operators import temporal
+from loanbook.operators.sweep import responsible_periods
 from loanbook.operators.topn import first_per_group, first_per_group_sorted
 
 def _low() -> Column:
@@ -265,37 +266,10 @@ def reserve_type_name_check(reserves: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- officer history
 def officer_responsibility_segments(assignments: DataFrame) -> DataFrame:
-    """Disjoint periods of responsibility per loan.
+    """Disjoint periods of responsibility per loan, each as long as one employee holds it in one role.
 
-    The responsible assignment can only change on a start day or the day
-    after an end.  The responsible one is resolved at each such breakpoint
-    (a keyed lookup, reduced by a partial aggregate), the breakpoints are
-    ordered per loan, and consecutive intervals with the same (user, type)
-    are merged into runs.
+    One pass over each loan's assignments in order of their start, see
+    :func:`loanbook.operators.sweep.responsible_periods`.
     """
-    a = assignments.select("loan_key", "user_key", "start_date", "end_date", "officer_type_id").distinct()
-    points = (a.select("loan_key", F.col("start_date").alias("_b"))
-              .unionByName(a.where(F.col("end_date").isNotNull())
-                           .select("loan_key", F.date_add("end_date", 1).alias("_b")))
-              .distinct())
-    cand = points.alias("p").join(a.alias("a"), (F.col("p.loan_key") == F.col("a.loan_key"))
-                                  & rules.active_on(F.col("a.start_date"), F.col("a.end_date"), F.col("p._b")))
-    cand = cand.select(F.col("p.loan_key").alias("loan_key"), "p._b",
-                       *[F.col(f"a.{c}").alias(c) for c in temporal.ASSIGNMENT_PAYLOAD])
-    who = first_per_group(cand, ["loan_key", "_b"], ordering.assignment_order(),
-                          ["user_key", "officer_type_id"])
-    timeline = points.join(who, ["loan_key", "_b"], "left")
-    w = Window.partitionBy("loan_key").orderBy("_b")
-    same = (F.lag("user_key").over(w).eqNullSafe(F.col("user_key"))
-            & F.lag("officer_type_id").over(w).eqNullSafe(F.col("officer_type_id"))
-            & F.lag("user_key").over(w).isNotNull())
-    timeline = (timeline.withColumn("_next", F.lead("_b").over(w))
-                .withColumn("_new", F.when(same, 0).otherwise(1)))
-    timeline = timeline.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = timeline.where(F.col("user_key").isNotNull()).groupBy("loan_key", "_run").agg(
-        F.min("_b").alias("segment_from"),
-        F.when(F.count(F.when(F.col("_next").isNull(), 1)) > 0, F.lit(None))
-        .otherwise(F.date_sub(F.max("_next"), 1)).alias("segment_to"),
-        F.first("user_key").alias("user_key"), F.first("officer_type_id").alias("officer_type_id"))
-    return runs.select("loan_key", "segment_from", F.col("segment_to").cast("date").alias("segment_to"),
-                       "user_key", "officer_type_id", rules.officer_role().alias("officer_role"))
+    periods = responsible_periods(assignments)
+    return periods.select("loan_key", "segment_from", "segment_to", "user_key", "officer_type_id", rules.officer_role().alias("officer_role"))

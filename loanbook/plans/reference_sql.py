@@ -944,3 +944,48 @@ SELECT 'vintage' AS mart, CAST(date_trunc('month', disbursed_on) AS DATE) AS mon
 SELECT 'roll_rate' AS mart, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, count(*) AS row_count,
        CAST(coalesce(sum(principal), 0) AS DECIMAL(29,2)) AS total FROM ({ROLL_RATE}) GROUP BY ALL
 """
+
+DEFAULT_OR_CLOSURE = f"""
+WITH {ELIGIBLE_CTE},
+bad AS (SELECT loan_key, min(valid_from) AS b FROM loan_states WHERE dpd > 90 AND valid_from IS NOT NULL GROUP BY loan_key),
+spells AS (
+  SELECT term_months, CASE WHEN b <= coalesce(closed_on, b) THEN 'd' WHEN closed_on IS NOT NULL THEN 'c' END AS event,
+         greatest(CAST(coalesce(least(b, closed_on), DATE '2026-08-05') - disbursed_on AS INTEGER), 0) AS time
+  FROM eligible LEFT JOIN bad USING (loan_key) WHERE disbursed_on IS NOT NULL
+),
+days AS (SELECT term_months, time, count(*) FILTER (event = 'd') AS d, count(*) FILTER (event = 'c') AS c, count(*) AS loans FROM spells GROUP BY ALL),
+risk AS (SELECT *, sum(loans) OVER (PARTITION BY term_months ORDER BY time DESC) AS n FROM days),
+curve AS (
+  SELECT *, coalesce(product(1 - (d + c) / n) OVER (PARTITION BY term_months ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS s
+  FROM risk
+)
+SELECT term_months, CAST(t AS INTEGER) AS t, CAST(coalesce(sum(loans) FILTER (time >= t), 0) AS BIGINT) AS at_risk,
+       coalesce(sum(s * d / n) FILTER (time <= t), 0) AS default_share, coalesce(sum(s * c / n) FILTER (time <= t), 0) AS closed_share
+FROM curve, range(90, 1081, 90) h(t) GROUP BY ALL
+"""
+
+DISBURSEMENT_DRIFT = f"""
+WITH loans_out AS (SELECT *, CAST(date_trunc('month', disbursed_on) AS DATE) AS month FROM ({DISBURSEMENTS})),
+cuts AS (SELECT i, (SELECT min(a.amount) FROM loans_out a WHERE a.month = DATE '2025-07-01' AND
+                    10 * (SELECT count(*) FROM loans_out b WHERE b.month = DATE '2025-07-01' AND b.amount <= a.amount)
+                    >= i * (SELECT count(*) FROM loans_out WHERE month = DATE '2025-07-01')) AS cut FROM range(1, 10) t(i)),
+long AS (
+  SELECT month, 'amount' AS feature, CAST((SELECT count(*) FROM cuts WHERE cut < amount) AS VARCHAR) AS bin FROM loans_out
+  UNION ALL SELECT month, 'term_months', CAST(term_months AS VARCHAR) FROM loans_out
+  UNION ALL SELECT month, 'product_id', CAST(product_id AS VARCHAR) FROM loans_out
+  UNION ALL SELECT month, 'branch_id', CAST(branch_id AS VARCHAR) FROM loans_out
+  UNION ALL SELECT month, 'client_status', client_status FROM loans_out
+),
+months AS (SELECT month, count(*) AS loans FROM loans_out GROUP BY month),
+grid AS (SELECT m.month, m.loans, b.feature, b.bin FROM months m, (SELECT DISTINCT feature, bin FROM long) b),
+shares AS (
+  SELECT g.month, g.loans, g.feature,
+         (SELECT count(*) FROM long l WHERE l.month = g.month AND l.feature = g.feature AND l.bin IS NOT DISTINCT FROM g.bin) / g.loans AS p,
+         (SELECT count(*) FROM long l WHERE l.month = DATE '2025-07-01' AND l.feature = g.feature AND l.bin IS NOT DISTINCT FROM g.bin)
+           / (SELECT loans FROM months WHERE month = DATE '2025-07-01') AS q
+  FROM grid g
+)
+SELECT month, feature, loans, sum((greatest(p, CASE WHEN p = 0 THEN 0.0001 ELSE 0 END) - greatest(q, CASE WHEN q = 0 THEN 0.0001 ELSE 0 END))
+         * ln(greatest(p, CASE WHEN p = 0 THEN 0.0001 ELSE 0 END) / greatest(q, CASE WHEN q = 0 THEN 0.0001 ELSE 0 END))) AS drift
+FROM shares GROUP BY ALL
+"""

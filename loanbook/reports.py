@@ -556,3 +556,13 @@ def par_movement(spark: SparkSession, base: str) -> DataFrame:
 def lifetime_default_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Default curve of every disbursement cohort, completed to 36 months on book."""
     return forecast.lifetime_default_forecast(_tables(spark, base), CFG)
+
+
+def default_or_closure(spark: SparkSession, base: str) -> DataFrame:
+    """Share of loans that default, and share that close first, by age and term."""
+    return forecast.default_or_closure(_tables(spark, base), CFG)
+
+
+def disbursement_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each month's new loans have moved from those of July 2025."""
+    return metrics.disbursement_drift(_tables(spark, base), CFG)

@@ -1,6 +1,7 @@
 """Metrics on small made-up books whose answers were worked out by hand."""
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 import pytest
@@ -109,3 +110,22 @@ def test_young_cohorts_go_on_as_older_ones_did(spark):
     # Of the two loans that have been watched at age 2, one defaulted then.  Loan 3 defaults after the period.
     assert [got[D(2026, 3, 1), k][1:] for k in range(5)] == [(True, 0), (True, 0), (True, 0.5), (True, 0.5), (False, 0.5)]
     assert [got[D(2026, 5, 1), k][1:] for k in range(5)] == [(True, 0), (True, 0), (False, 0.5), (False, 0.5), (False, 0.5)]
+
+
+def test_closing_rules_out_a_later_default(spark):
+    start = D(2026, 1, 1)
+    ends = [(1, None, D(2026, 1, 31)), (2, D(2026, 3, 2), None), (3, D(2026, 3, 2), D(2026, 4, 1)), (4, None, None)]
+    book = Book(spark, loans=[loan(k, disbursed=start, closed=closed) for k, closed, _ in ends],
+                loan_states=[state(k, bad, None, dpd=91) for k, _, bad in ends if bad])
+    got = rows(forecast.default_or_closure(book, CFG), "term_months", "t")
+    # Day 30: one of four defaults.  Day 60: two of the other three close, so loan 3 no longer counts as a default.
+    assert got[12, 90] == (1, pytest.approx(1 / 4), pytest.approx(3 / 4 * 2 / 3)) and got[12, 270][0] == 0 and len(got) == 12
+
+
+def test_drift_of_new_loans(spark):
+    july, august = D(2025, 7, 5), D(2025, 8, 5)
+    book = Book(spark, loans=[loan(k, disbursed=july, branch=1 + k % 2) for k in range(4)] + [loan(k, disbursed=august, branch=1 + (k == 4)) for k in range(4, 8)])
+    got = {k: v[1] for k, v in rows(metrics.disbursement_drift(book, CFG), "month", "feature").items()}
+    assert got[D(2025, 7, 1), "branch_id"] == 0 and got[D(2025, 8, 1), "amount"] == 0 and len(got) == 10
+    assert got[D(2025, 8, 1), "branch_id"] == pytest.approx(0.25 * math.log(1.5) - 0.25 * math.log(0.5))
+    assert {v for v in rows(metrics.disbursement_drift(book, CFG, D(2025, 9, 1)), "month", "feature").values()} == {(4, None)}
