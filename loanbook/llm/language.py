@@ -85,7 +85,8 @@ def training_rows(docs: DataFrame, per_language: int, key: str = "doc_id", lang:
     rows = docs.where(F.col(lang).isNotNull()).select(key, lang)
     sizes = rows.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
     place = F.xxhash64(key) / 2.0 ** 64 + 0.5  # evenly spread from 0 to 1
-    likely = rows.join(sizes, F.col(lang) == F.col("_lang")).where(place * F.col("_rows") <= 2 * per_language + 100)
+    # One row per language; the model holds something for each of them anyway.
+    likely = rows.join(F.broadcast(sizes), F.col(lang) == F.col("_lang")).where(place * F.col("_rows") <= 2 * per_language + 100)
     order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
     return likely.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_language).select(key)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Callable
 from contextvars import ContextVar
 
@@ -39,3 +41,16 @@ def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> D
         fs.delete_own(spark, path)
     outer.append(last)
     return result
+
+
+def drop_used_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of work that is done and stored.
+
+    Spark does so when the driver collects garbage, which may be long after a
+    large exchange.  A finished query is garbage once its last events have been
+    handled, so this asks twice, a moment apart.
+    """
+    for _ in range(2):
+        time.sleep(1)
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
