@@ -176,6 +176,12 @@ def first_overdue_start(t: LoanTables, due: DataFrame, max_days: int) -> DataFra
     return hits.groupBy("loan_key").agg(F.min("valid_from").alias("first_overdue_start"))
 
 
+def watched_loans(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Eligible loans disbursed in the period that have a first due date, whose first payment is judged."""
+    loans = eligible_loans(t.loans, cfg.excluded_products).where(in_period("disbursed_on", cfg))
+    return loans.join(first_due_dates(t.payment_schedule), "loan_key").select("loan_key", "loan_id", "branch_id", "first_due_date")
+
+
 def _fpd_base(t: LoanTables, cfg: ReportConfig, max_days: int) -> DataFrame:
     loans = loans_with_status(t, cfg).where(in_period("disbursed_on", cfg))
     due = loans.join(first_due_dates(t.payment_schedule).drop("instalments"), "loan_key")

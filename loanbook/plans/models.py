@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,7 +33,7 @@ FEATURES = ["dpd_now", "principal_dpd_now", "balance_ratio", "interest_ratio", "
             "known_state", "product"]
 
 
-def _month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     out, d = [], first.replace(day=1)
     while month_end(d) <= last:
         out.append(month_end(d))
@@ -100,24 +100,27 @@ def observations(t: LoanTables, dates: list[dt.date], cfg: ReportConfig) -> Data
         F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"))
 
 
-def default_probability_model(t: LoanTables, cfg: ReportConfig = ReportConfig(),
-                              train_from: dt.date = dt.date(2024, 7, 31),
-                              train_to: dt.date = dt.date(2024, 12, 31),
-                              score_on: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
-    """Train on the month ends ``train_from``..``train_to``, score ``score_on``.
-
-    Returns ``loan_id, pd, label`` for every observation at ``score_on``.
-    """
-    train_dates = _month_ends(train_from, train_to)
+def fitted_model(t: LoanTables, cfg: ReportConfig = ReportConfig(), train_from: dt.date = dt.date(2024, 7, 31),
+                 train_to: dt.date = dt.date(2024, 12, 31)) -> PipelineModel:
+    """The model trained on the month ends ``train_from``..``train_to``."""
     # Training makes several passes over its input; keep the training
     # observations for the fit rather than re-deriving them on every pass.
-    train = observations(t, train_dates, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    score = observations(t, [score_on], cfg)
+    train = observations(t, month_ends(train_from, train_to), cfg).persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2,
                       subsamplingRate=0.8, seed=7),
     ]).fit(train)
     train.unpersist()
-    scored = model.transform(score)
-    return scored.select("loan_id", vector_to_array("probability")[1].alias("pd"), "label")
+    return model
+
+
+def scored(model: PipelineModel, observed: DataFrame, name: str = "pd") -> DataFrame:
+    """``loan_id``, the model's probability of default as ``name``, and ``label``."""
+    return model.transform(observed).select("loan_id", vector_to_array("probability")[1].alias(name), "label")
+
+
+def default_probability_model(t: LoanTables, cfg: ReportConfig = ReportConfig(),
+                              score_on: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """``loan_id, pd, label`` for every observation at ``score_on``, a month end the model has not seen."""
+    return scored(fitted_model(t, cfg), observations(t, [score_on], cfg))

@@ -989,3 +989,115 @@ SELECT month, feature, loans, sum((greatest(p, CASE WHEN p = 0 THEN 0.0001 ELSE
          * ln(greatest(p, CASE WHEN p = 0 THEN 0.0001 ELSE 0 END) / greatest(q, CASE WHEN q = 0 THEN 0.0001 ELSE 0 END))) AS drift
 FROM shares GROUP BY ALL
 """
+
+
+# Current payments, instalments with the loan's total up to each, and the loan's money up to each day.
+_MONEY_CTE = f"""
+pay AS (
+  SELECT loan_key, paid_on, amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC, amount DESC, paid_on DESC, loan_key DESC) AS rn
+    FROM payments) WHERE rn = 1 AND amount > 0
+),
+inst AS (
+  SELECT *, sum(amount_due) OVER (PARTITION BY loan_key ORDER BY pay_date, instalment_no) AS upto
+  FROM ({PAYMENT_SCHEDULE_CURRENT}) WHERE pay_date IS NOT NULL AND amount_due > 0
+),
+got AS (SELECT loan_key, paid_on, sum(sum(amount)) OVER (PARTITION BY loan_key ORDER BY paid_on) AS total FROM pay GROUP BY loan_key, paid_on)"""
+
+REPAYMENT_LEDGER = f"""
+WITH {_MONEY_CTE}
+SELECT i.loan_key, i.instalment_no, i.pay_date, i.amount_due,
+       CAST(greatest(0, least(i.amount_due, coalesce(max(g.total), 0) - i.upto + i.amount_due)) AS DECIMAL(18,2)) AS amount_paid,
+       min(g.paid_on) FILTER (g.total >= i.upto) AS settled_on,
+       CAST(min(g.paid_on) FILTER (g.total >= i.upto) - i.pay_date AS INTEGER) AS days_late
+FROM inst i LEFT JOIN got g ON g.loan_key = i.loan_key
+GROUP BY i.loan_key, i.instalment_no, i.pay_date, i.amount_due, i.upto
+"""
+
+ARREARS_FROM_PAYMENTS = f"""
+WITH {ELIGIBLE_CTE}, {book_cte()}, {_MONEY_CTE},
+paid AS (SELECT b.loan_key, b.snapshot_date, coalesce(sum(p.amount), 0) AS total
+         FROM book b LEFT JOIN pay p ON p.loan_key = b.loan_key AND p.paid_on <= b.snapshot_date GROUP BY ALL),
+checked AS (
+  SELECT b.loan_key, b.loan_id, b.snapshot_date, l.branch_id, b.dpd,
+         coalesce(CAST(b.snapshot_date - min(i.pay_date) FILTER (i.pay_date < b.snapshot_date AND i.upto > p.total) AS INTEGER), 0) AS days,
+         coalesce(sum(least(i.amount_due, i.upto - p.total)) FILTER (i.pay_date < b.snapshot_date AND i.upto > p.total), 0) AS overdue
+  FROM book b JOIN paid p USING (loan_key, snapshot_date) JOIN inst i ON i.loan_key = b.loan_key JOIN loans l ON l.loan_key = b.loan_key
+  GROUP BY b.loan_key, b.loan_id, b.snapshot_date, l.branch_id, b.dpd
+)
+SELECT loan_key, loan_id, snapshot_date, branch_id, days AS computed_dpd, dpd AS recorded_dpd,
+       CAST(overdue AS DECIMAL(28,2)) AS overdue_amount, (days > 30) = coalesce(dpd > 30, false) AS same_par30
+FROM checked
+"""
+
+PREPAYMENT_SPEED = f"""
+WITH {ELIGIBLE_CTE}, {_MONEY_CTE},
+months AS (SELECT CAST(d AS DATE) AS month, CAST(last_day(d) AS DATE) AS e
+           FROM generate_series(TIMESTAMP '2025-07-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) t(d)),
+live AS (SELECT m.month, m.e, l.loan_key, l.product_id,
+                coalesce((SELECT sum(amount) FROM pay p WHERE p.loan_key = l.loan_key AND p.paid_on < m.month), 0) AS before,
+                coalesce((SELECT sum(amount) FROM pay p WHERE p.loan_key = l.loan_key AND p.paid_on <= m.e), 0) AS after
+         FROM eligible l JOIN months m ON l.disbursed_on < m.month AND (l.closed_on IS NULL OR l.closed_on >= m.month)),
+parts AS (SELECT month, product_id, amount_due, greatest(0, least(amount_due, before - upto + amount_due)) AS old,
+                 greatest(0, least(amount_due, after - upto + amount_due)) AS new
+          FROM live v JOIN inst i ON i.loan_key = v.loan_key AND i.pay_date > v.e),
+sums AS (SELECT month, product_id, sum(amount_due - old) AS open_due, sum(new - old) AS prepaid FROM parts GROUP BY ALL)
+SELECT month, product_id, CAST(open_due AS DECIMAL(28,2)) AS open_due, CAST(prepaid AS DECIMAL(28,2)) AS prepaid,
+       CAST(prepaid AS DOUBLE) / CAST(open_due AS DOUBLE) AS prepayment_rate,
+       1 - pow(1 - CAST(prepaid AS DOUBLE) / CAST(open_due AS DOUBLE), 12) AS annual_rate
+FROM sums WHERE open_due > 0
+"""
+
+RECOVERY_AFTER_DEFAULT = f"""
+WITH {ELIGIBLE_CTE}, {_MONEY_CTE},
+bad AS (SELECT loan_key, min(valid_from) AS d FROM loan_states JOIN eligible USING (loan_key) WHERE dpd > 90 AND valid_from IS NOT NULL GROUP BY loan_key),
+debt AS (
+  SELECT loan_key, d, principal FROM (
+    SELECT s.*, b.d, row_number() OVER (PARTITION BY s.loan_key ORDER BY {state_order_sql('s.')}) AS rn
+    FROM loan_states s JOIN bad b ON b.loan_key = s.loan_key
+     AND (s.valid_from IS NULL OR s.valid_from <= b.d) AND (s.valid_to IS NULL OR b.d < s.valid_to))
+  WHERE rn = 1 AND principal > 0
+),
+grid AS (SELECT loan_key, d, principal, m, CAST(d + to_months(CAST(m AS INTEGER)) AS DATE) AS until FROM debt, range(1, 25) t(m)),
+sums AS (
+  SELECT g.*, coalesce((SELECT sum(amount) FROM pay p WHERE p.loan_key = g.loan_key AND p.paid_on > g.d AND p.paid_on <= g.until), 0) AS paid
+  FROM grid g WHERE until <= DATE '2026-08-05'
+)
+SELECT CAST(date_trunc('quarter', d) AS DATE) AS default_quarter, CAST(m AS INTEGER) AS m, count(*) AS loans,
+       CAST(sum(principal) AS DECIMAL(28,2)) AS exposure, CAST(sum(paid) AS DECIMAL(28,2)) AS recovered,
+       CAST(sum(paid) AS DOUBLE) / CAST(sum(principal) AS DOUBLE) AS recovery_rate
+FROM sums GROUP BY ALL
+"""
+
+RESERVE_POLICY_CHECK = f"""
+WITH {ELIGIBLE_CTE}, {book_cte()},
+res AS (SELECT r.* FROM ({RESERVES_LATEST_VERSION}) r JOIN eligible USING (loan_key)
+        WHERE reserve_date IN (SELECT e FROM book_month_ends)),
+both_sides AS (
+  SELECT coalesce(b.loan_key, r.loan_key) AS loan_key, coalesce(b.snapshot_date, r.reserve_date) AS snapshot_date,
+         r.loan_key IS NOT NULL AS reserved, r.reserve_type_id, b.principal, r.principal_reserve
+  FROM book b FULL JOIN res r ON r.loan_key = b.loan_key AND r.reserve_date = b.snapshot_date
+),
+rated AS (
+  SELECT s.*, l.branch_id, (SELECT p.rate FROM provisioning_rates p WHERE p.reserve_type_id = s.reserve_type_id AND p.valid_from <= s.snapshot_date
+                            ORDER BY p.valid_from DESC, p.rate_key DESC LIMIT 1) AS rate
+  FROM both_sides s JOIN loans l USING (loan_key)
+),
+needed AS (SELECT *, CAST(round(CAST(principal AS DECIMAL(20,2)) * rate * 0.01, 2) AS DECIMAL(18,2)) AS required FROM rated)
+SELECT loan_key, snapshot_date, branch_id, reserve_type_id, principal, principal_reserve, rate, required,
+       CASE WHEN NOT reserved THEN 'no_reserve' WHEN principal IS NULL THEN 'no_balance' WHEN rate IS NULL THEN 'no_rate'
+            WHEN principal_reserve < required THEN 'short' WHEN principal_reserve > required THEN 'over' ELSE 'ok' END AS finding
+FROM needed
+"""
+
+FIRST_PAYMENT_WATCH = _FPD_BASE + f""", hits AS (
+  SELECT b.loan_key, min(s.loaded_at) AS reported_at
+  FROM base b JOIN loan_states s ON s.loan_key = b.loan_key AND s.dpd > 0
+   AND s.valid_from BETWEEN b.first_due_date + INTERVAL 1 DAY AND b.first_due_date + INTERVAL 15 DAY
+  GROUP BY b.loan_key
+)
+SELECT b.loan_id, b.branch_id, b.first_due_date,
+       CASE WHEN h.loan_key IS NOT NULL THEN 'default' WHEN b.first_due_date + INTERVAL 15 DAY <= DATE '2026-08-05' THEN 'passed' ELSE 'open' END AS outcome,
+       h.reported_at
+FROM base b LEFT JOIN hits h ON h.loan_key = b.loan_key
+"""

@@ -1,6 +1,6 @@
 """Every report as a function of ``(spark, base)``.
 
-``base`` is the folder holding the six source tables as
+``base`` is the folder holding the source tables as
 ``<base>/<table>.parquet``.  Each function returns the report as a
 DataFrame.  Reports whose job is to publish a table write it under the
 session's shared checkpoint folder (``spark.checkpoint.dir``) and return
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import display, forecast, jobs, marts, metrics, models, par_changes, quality, standing
+from loanbook.plans import borrowers, calibration, display, forecast, jobs, marts, metrics, models, par_changes, quality, repayments, standing
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -462,7 +462,7 @@ def standing_marts_refresh(spark: SparkSession, base: str, warehouse: str | None
 
 
 def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
-    """Train on the month ends ``train_from``..``train_to``, score ``score_on``."""
+    """Probability that each performing loan passes 90 days past due within a year."""
     return models.default_probability_model(_tables(spark, base), CFG)
 
 
@@ -566,3 +566,55 @@ def default_or_closure(spark: SparkSession, base: str) -> DataFrame:
 def disbursement_drift(spark: SparkSession, base: str) -> DataFrame:
     """How far each month's new loans have moved from those of July 2025."""
     return metrics.disbursement_drift(_tables(spark, base), CFG)
+
+
+def repayment_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """What each instalment received and when it was settled, written as a table beside the money that none took."""
+    t, folder = _tables(spark, base), run_folder(spark, "repayment_ledger")
+    sinks.replace_table(repayments.repayment_ledger(t), f"{folder}/ledger")
+    ledger = sinks.read_current(spark, f"{folder}/ledger")
+    sinks.replace_table(repayments.unapplied_money(t.payments, ledger), f"{folder}/unapplied")
+    return ledger
+
+
+def arrears_from_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Days past due at each month end worked out from schedule and payments, beside the recorded ones."""
+    return repayments.arrears_from_payments(_tables(spark, base), CFG)
+
+
+def prepayment_speed(spark: SparkSession, base: str) -> DataFrame:
+    """How much of what is still to fall due borrowers pay ahead of schedule, per month and product."""
+    return repayments.prepayment_speed(_tables(spark, base), CFG)
+
+
+def recovery_after_default(spark: SparkSession, base: str) -> DataFrame:
+    """Money received after loans first pass 90 days past due, as a share of the debt then."""
+    return repayments.recovery_after_default(_tables(spark, base), CFG)
+
+
+def reserve_policy_check(spark: SparkSession, base: str) -> DataFrame:
+    """Booked reserves against the policy rate of their class at each month end."""
+    return repayments.reserve_policy_check(_tables(spark, base), CFG)
+
+
+def borrowers_over_spans(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Approximate distinct borrowers over every span of months, per branch and bank-wide.
+
+    With a standing ``table`` of monthly summaries only the last month is
+    added to it.  Without one, a new table is filled first.
+    """
+    t, ends = _tables(spark, base), CFG.month_ends
+    if table is None:
+        table = f"{run_folder(spark, 'borrowers_over_spans')}/summaries"
+        borrowers.store_summaries(t, table, ends[:-1], CFG)
+    borrowers.store_summaries(t, table, ends[-1:], CFG)
+    return borrowers.borrowers_over_spans(spark.read.schema(borrowers.SUMMARY_SCHEMA).parquet(table), ends)
+
+
+def calibrated_default_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Default probabilities in line with observed rates, written with a table that shows how well they match."""
+    folder = run_folder(spark, "calibrated_default_risk")
+    sinks.replace_table(calibration.calibrated_default_risk(_tables(spark, base), CFG), f"{folder}/risks")
+    risks = sinks.read_current(spark, f"{folder}/risks")
+    sinks.replace_table(calibration.reliability(risks), f"{folder}/reliability")
+    return risks

@@ -1,4 +1,4 @@
-"""Declared schemas of the six warehouse tables the reports read.
+"""Declared schemas of the warehouse tables the reports read.
 
 Money is ``decimal(18,2)``, days are ``date`` and load times ``timestamp``.
 """
@@ -76,6 +76,21 @@ RESERVES = _schema(
     ("loaded_at", T.TimestampType()),
 )
 
+PAYMENTS = _schema(
+    ("payment_id", T.LongType()),
+    ("loan_key", T.LongType()),
+    ("paid_on", T.DateType()),
+    ("amount", MONEY),
+    ("loaded_at", T.TimestampType()),
+)
+
+PROVISIONING_RATES = _schema(
+    ("rate_key", T.LongType()),
+    ("reserve_type_id", T.IntegerType()),
+    ("valid_from", T.DateType()),
+    ("rate", MONEY),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "loans": LOANS,
     "loan_states": LOAN_STATES,
@@ -83,4 +98,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "officer_assignments": OFFICER_ASSIGNMENTS,
     "users": USERS,
     "reserves": RESERVES,
+    "payments": PAYMENTS,
+    "provisioning_rates": PROVISIONING_RATES,
 }

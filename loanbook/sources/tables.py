@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, base: str, name: str, validate: bool = True)
 
 
 class LoanTables:
-    """The six source tables of a loan book under one folder.
+    """The source tables of a loan book under one folder.
 
     Each table is opened (and its schema checked) on first use only, so a
     job reads exactly the tables it touches.
@@ -85,3 +85,11 @@ class LoanTables:
     @cached_property
     def reserves(self) -> DataFrame:
         return self._read("reserves")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self._read("payments")
+
+    @cached_property
+    def provisioning_rates(self) -> DataFrame:
+        return self._read("provisioning_rates")

@@ -14,13 +14,14 @@ rows update earlier results without rereading history.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions import ordering
+from loanbook.functions import ordering, rules
 from loanbook.operators.topn import first_per_group
 from loanbook.plans import quality
 from loanbook.sources import fs
@@ -197,3 +198,63 @@ def run_state_ingest(spark: SparkSession, landing: str, loans: DataFrame, clean_
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return _read_batches(spark, table, CURRENT_STATE_SCHEMA).select(*STATE_COLUMNS)
+
+
+# --------------------------------------------------------------------------- first payments
+WATCH_SCHEMA = "loan_key bigint, outcome string, reported_at timestamp, clock timestamp"
+
+
+def first_payment_reports(batch: DataFrame, due: DataFrame, since: dt.datetime | None, days: int) -> DataFrame:
+    """What one batch of states tells about first payments.
+
+    Loans with an overdue state in the ``days`` after their first due date are
+    reported as defaults.  ``since`` is the latest load time of earlier batches;
+    loans whose days ended between then and this batch's latest load time are
+    reported as passed.  One row without a loan keeps that load time.
+    """
+    deadline = F.date_add("first_due_date", days)
+    starts = (batch.where((F.col("dpd") > 0) & F.col("valid_from").isNotNull())
+              .groupBy("loan_key", "valid_from").agg(F.min("loaded_at").alias("reported_at")))
+    late = starts.join(due, "loan_key").where((F.col("valid_from") > F.col("first_due_date")) & (F.col("valid_from") <= deadline))
+    defaults = late.groupBy("loan_key").agg(F.lit("default").alias("outcome"), F.min("reported_at").alias("reported_at"))
+    clock = batch.agg(F.max("loaded_at").alias("clock")).where(F.col("clock").isNotNull())
+    now = clock.first()
+    if now is None:
+        return defaults.withColumn("clock", F.lit(None).cast("timestamp"))
+    over = deadline < rules.utc_date(F.lit(now.clock))
+    if since is not None:
+        over = over & (deadline >= rules.utc_date(F.lit(since)))
+    passed = due.where(over).select("loan_key", F.lit("passed").alias("outcome"))
+    return (defaults.unionByName(passed, allowMissingColumns=True)
+            .unionByName(batch.sparkSession.createDataFrame([now], "clock timestamp"), allowMissingColumns=True))
+
+
+def run_first_payment_watch(spark: SparkSession, landing: str, due: DataFrame, table: str, checkpoint: str, days: int = 15,
+                            available_now: bool = True, files_per_batch: int | None = None):
+    """Report first payments as states land; ``due`` has ``loan_key`` and ``first_due_date``.
+
+    Reports only depend on their own batch and on the load times kept with
+    earlier ones, so the job holds no operator state and a batch that is
+    repeated after a stop writes the same reports again.
+    """
+    due = due.select("loan_key", "first_due_date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = _read_batches(spark, table, WATCH_SCHEMA).where(F.col("batch") < batch_id)
+        since = earlier.agg(F.max("clock").alias("clock")).first().clock
+        first_payment_reports(batch, due, since, days).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return _run(read_landing(spark, landing, LOAN_STATES, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_first_payment_watch(spark: SparkSession, table: str, due: DataFrame, as_of: dt.date, days: int = 15) -> DataFrame:
+    """Every loan of ``due`` with its outcome: 'default', 'passed' or 'open'.
+
+    A default stands whatever else was reported, with the earliest load time
+    that shows it.  ``as_of`` is the last day for which all states have landed;
+    loans whose days ended by then have passed even if no later row reported it.
+    """
+    reports = _read_batches(spark, table, WATCH_SCHEMA).where(F.col("loan_key").isNotNull())
+    told = reports.groupBy("loan_key").agg(F.min("outcome").alias("told"), F.min("reported_at").alias("reported_at"))  # 'default' < 'passed'
+    outcome = F.coalesce("told", F.when(F.date_add("first_due_date", days) <= F.lit(as_of), "passed"), F.lit("open"))
+    return due.join(told, "loan_key", "left").withColumn("outcome", outcome).drop("told")

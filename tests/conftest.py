@@ -5,7 +5,8 @@ import pytest
 
 from loanbook.session import build_session
 
-TABLES = ["loans", "loan_states", "payment_schedule", "officer_assignments", "users", "reserves"]
+TABLES = ["loans", "loan_states", "payment_schedule", "officer_assignments", "users", "reserves",
+          "payments", "provisioning_rates"]
 
 
 @pytest.fixture(scope="session")
