@@ -146,7 +146,7 @@ def loaded_between(df: DataFrame, lo: int | None, hi: int) -> DataFrame:
     return df.where(cond)
 
 
-def _upper_bound(df: DataFrame, until: dt.datetime | None) -> int | None:
+def upper_bound(df: DataFrame, until: dt.datetime | None) -> int | None:
     if until is not None:
         return rules.utc_micros(until)
     row = df.agg(F.max(F.unix_micros("loaded_at")).alias("m")).first()
@@ -161,7 +161,7 @@ def append_new_reserves(t: LoanTables, table: str, until: dt.datetime | None = N
     spark = t.loans.sparkSession
     last, info = last_commit(spark, table)
     lo = info["hwm"] if info else None
-    hi = _upper_bound(t.reserves, until)
+    hi = upper_bound(t.reserves, until)
     if hi is None or (lo is not None and hi <= lo):
         return 0
     run = last + 1
@@ -208,7 +208,7 @@ def refresh_portfolio(t: LoanTables, table: str, until: dt.datetime | None = Non
     last, info = last_commit(spark, table)
     lo = info["hwm"] if info else None
     layout = dict(info.get("months", {})) if info else {}
-    hi = _upper_bound(t.loan_states, until)
+    hi = upper_bound(t.loan_states, until)
     if hi is None or (lo is not None and hi <= lo):
         return 0
     run = last + 1

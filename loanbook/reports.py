@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from loanbook.config import ReportConfig
 from loanbook.operators import sequence, temporal
-from loanbook.plans import borrowers, calibration, display, forecast, jobs, marts, metrics, models, par_changes, quality, repayments, standing
+from loanbook.plans import (borrowers, calibration, current_tables, display, forecast, jobs, marts, metrics, models, par_changes, quality,
+                            repayments, standing)
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table
 from loanbook.session import run_folder
@@ -369,32 +370,37 @@ def bitemporal_state_as_of(spark: SparkSession, base: str) -> DataFrame:
                                           dt.datetime(2026, 4, 5))
 
 
-def _merge_in_two_loads(spark: SparkSession, table: str, source: DataFrame, merge, columns: list[str]) -> DataFrame:
-    """Upsert ``source`` into ``table`` as two loads (older rows, then newer
-    ones), each merge publishing a new version of the table."""
-    cut = F.lit(MERGE_SPLIT)
-    for part in (source.where(F.col("loaded_at") < cut), source.where(F.col("loaded_at") >= cut)):
-        current = sinks.read_current(spark, table) if sinks.current_version(spark, table) else None
-        sinks.replace_table(merge(current, part), table)
-    return sinks.read_current(spark, table).select(*columns)
+# Load time at which a new current-version table splits its source into two loads.
+MERGE_SPLIT = dt.datetime(2025, 7, 1)
 
 
-# Load time at which the merge reports split their source into two loads.
-MERGE_SPLIT = dt.datetime(2025, 7, 1)
+def _current_version(source: DataFrame, table: str | None, name: str, kind: current_tables.CurrentTable) -> DataFrame:
+    """Merge what is new in ``source`` into a standing ``table``, or all of it, as two loads, into a new one."""
+    spark = source.sparkSession
+    marks = (MERGE_SPLIT, None) if table is None else (None,)
+    table = table or f"{run_folder(spark, name)}/{name}"
+    for mark in marks:
+        current_tables.take_in(source, table, kind, mark)
+    current = current_tables.read(spark, table)
+    return kind.merge(None, source.limit(0)) if current is None else current
 
 
-def reserves_latest_version(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert all reserve rows into a current-reserves table keyed by (loan, month end)."""
-    table = f"{run_folder(spark, 'reserves_latest_version')}/reserves_current"
-    return _merge_in_two_loads(spark, table, _tables(spark, base).reserves, quality.merge_latest_reserves,
-                               quality.RESERVE_COLUMNS)
+def reserves_latest_version(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The latest version of each loan's reserve per month end, merged by (loan, month end).
 
+    With a standing ``table`` a call takes in the rows loaded since the last
+    one and rewrites only the months they touch.
+    """
+    return _current_version(_tables(spark, base).reserves, table, "reserves_latest_version", current_tables.RESERVES)
 
-def payment_schedule_current(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert all schedule rows into a current-schedule table keyed by (loan, instalment)."""
-    table = f"{run_folder(spark, 'payment_schedule_current')}/schedule_current"
-    return _merge_in_two_loads(spark, table, _tables(spark, base).payment_schedule,
-                               quality.merge_current_schedule, quality.SCHEDULE_COLUMNS)
+
+def payment_schedule_current(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The current version of each instalment, merged by (loan, instalment).
+
+    With a standing ``table`` a call takes in the rows loaded since the last
+    one and rewrites only the ranges of loans they touch.
+    """
+    return _current_version(_tables(spark, base).payment_schedule, table, "payment_schedule_current", current_tables.SCHEDULE)
 
 
 def officer_responsibility_segments(spark: SparkSession, base: str) -> DataFrame:
