@@ -26,6 +26,7 @@ from loanbook.llm.storage import stored
 DIMENSION_BLOCK = 16
 QUERY_SLICE_BYTES = 16 << 20  # of one broadcast slice of queries
 FIRST_LOOK = 2_000  # candidates that give the starting bounds
+LONG = -2 ** 63, 2 ** 63 - 1
 
 
 def as_integers(vector: Column | str, scale: int = 256) -> Column:
@@ -39,9 +40,7 @@ class _Block:
     """Vectors as columns, with the lengths of what remains from each block of dimensions on."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, step: int = DIMENSION_BLOCK):
-        largest = float(np.abs(vectors).max(initial=0))
-        # Sums of products stay exact in doubles as long as they are below 2 ** 53.
-        self.small = largest < 2.0 ** 26 and largest ** 2 * max(vectors.shape[1], 1) < 2.0 ** 53
+        self.largest = max(float(vectors.max(initial=0)), -float(vectors.min(initial=0)))
         self.ids, self.columns = ids, np.ascontiguousarray(vectors.T)
         self.starts = range(0, vectors.shape[1], step)
         squares = self.columns.astype(np.float64) ** 2
@@ -51,14 +50,17 @@ class _Block:
 def _best(query: np.ndarray, query_rest: np.ndarray, own: int, block: _Block, bound: float, k: int,
           step: int = DIMENSION_BLOCK) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the block's candidates that may be among the query's k best."""
+    # A little less than the bound makes up for rounding of the lengths.
+    least = bound - 1e-9 * abs(bound) - 1 if bound > LONG[0] else -np.inf
     alive = np.flatnonzero(block.ids != own)
     scores = np.zeros(len(alive), block.columns.dtype)
     for b, d in enumerate(block.starts):
         part = block.columns[d : d + step]
         scores = scores + query[d : d + step] @ (part if len(alive) == part.shape[1] else part[:, alive])
-        # One more than the bound on either side makes up for rounding of the lengths.
-        stay = scores + query_rest[b + 1] * block.rest[b + 1][alive] * (1 + 1e-9) + 1 >= bound
+        stay = scores + query_rest[b + 1] * block.rest[b + 1][alive] * (1 + 1e-9) >= least
         alive, scores = alive[stay], scores[stay]
+    if scores.dtype == object:
+        scores = np.clip(scores, *LONG).astype(np.int64)
     if len(alive) > k:
         worst = np.partition(scores, -k)[-k]
         alive, scores = alive[scores >= worst], scores[scores >= worst]
@@ -69,10 +71,10 @@ def _search(queries: _Block, blocks: Iterator[_Block], bounds: np.ndarray, k: in
     bounds = bounds.copy()
     best = [np.empty(0)] * len(queries.ids)
     for block in blocks:
-        if queries.small and block.small:
-            block.columns, vectors = block.columns.astype(np.float64), queries.columns.T.astype(np.float64)
-        else:
-            vectors = queries.columns.T
+        # Doubles hold sums of products exactly below 2 ** 53, and longs below 2 ** 63; Python's integers hold all.
+        top = queries.largest * block.largest * max(len(block.columns), 1)
+        exact = np.float64 if top < 2.0 ** 53 and max(queries.largest, block.largest) < 2.0 ** 53 else np.int64 if top < 2.0 ** 62 else object
+        block.columns, vectors = block.columns.astype(exact), queries.columns.T.astype(exact)
         for q, own in enumerate(queries.ids):
             ids, scores = _best(vectors[q], queries.rest[:, q], own, block, bounds[q], k)
             if len(ids):
@@ -96,6 +98,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     all.  Rows with the query's own key are not its candidates.  Vectors that
     are null, or hold a null or non-finite component, take no part; neither do
     null keys.  Vectors are compared with those of the same number of dimensions.
+    A score that no long can hold counts as the largest or smallest long.
     """
     usable = stored(vectors.select(F.col(key).cast("long").alias("id"), as_integers(vector, scale).alias("v"), is_query.alias("q"))
                     .where("id is not null and v is not null"), "vectors")

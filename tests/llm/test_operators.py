@@ -241,6 +241,18 @@ def test_nearest_vectors(spark):
     assert vector_search.top_k(rows.where("vec_id in (0, 1)"), F.col("vec_id") == 0).count() == 1
 
 
+def test_scores_of_very_large_vectors(spark):
+    """Made-up components whose products leave the range of a long, or nearly do."""
+    vectors = [[1e9, 1.0], [-1e9, 1.0], [1e9, 2.0], [3e6, 5e6], [0.5, 0.25], [2e9, -1.0], [1e-3, 1e4]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(256 * x)) for x in v] for v in vectors]
+    got = {}
+    for r in vector_search.top_k(rows, F.lit(True), k=3).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    score = lambda a, b: min(max(sum(x * y for x, y in zip(a, b)), -2 ** 63), 2 ** 63 - 1)
+    assert got == {q: sorted(((i, score(whole[q], v)) for i, v in enumerate(whole) if i != q), key=lambda x: (-x[1], x[0]))[:3] for q in range(7)}
+
+
 def test_queries_are_searched_in_tasks(spark, monkeypatch):
     search, here = vector_search._search, os.getpid()
 
@@ -329,6 +341,60 @@ def test_main_text_of_pages(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
 
+def unique_runs(pages, shared_tokens):
+    """Texts of different pages of one host without their boilerplate, by comparing all pages for every string."""
+    pairs = lambda line: set(itertools.pairwise([*line.split(), None]))
+    strings = {}
+    for p, blocks in pages.items():
+        for b, line in enumerate(blocks):
+            words = line.split()
+            for at in range(len(words)):
+                if at == 0 or at + shared_tokens <= len(words):
+                    strings.setdefault(tuple(words[at : at + shared_tokens]), []).append((p, b, at))
+
+    def differ(p, block, longest):
+        known = set().union(*map(pairs, pages[longest]))
+        others = [pairs(line) for b, line in enumerate(pages[p]) if b != block]
+        return 2 * sum(len(o & known) for o in others) < min(sum(map(len, others)), len(known - pairs(pages[p][block])))
+
+    gone = set()
+    for string, places in strings.items():
+        longest = max((len(" ".join(pages[p]).split()), p) for p, _, _ in places)[1]
+        if any(p != longest and differ(p, b, longest) for p, b, _ in places):
+            gone |= {(p, b, i) for p, b, at in places for i in range(at, at + len(string))}
+    kept = {p: [" ".join(w for i, w in enumerate(line.split()) if (p, b, i) not in gone) for b, line in enumerate(blocks)] for p, blocks in pages.items()}
+    return {p: "\n".join(filter(None, lines)) for p, lines in kept.items()}
+
+
+def test_boilerplate_of_random_pages(spark):
+    r = random.Random(11)
+    some = lambda n: " ".join(r.choice(WORDS) + r.choice("abcdefgh") for _ in range(n))
+    menu, notice, article = some(12), some(5), [some(20), some(30)]
+    pages = {}
+    for p in range(40):
+        own = [some(r.randint(3, 40)) for _ in range(r.randint(0, 3))]
+        if p % 4 == 0:  # a version of the article
+            own = [line.replace(r.choice(line.split()), "other", 1) for line in article]
+        pages[p] = [*[menu] * r.randint(0, 1), *own, *[notice + " " + some(r.randint(0, 2))] * r.randint(0, 1)] or [some(4)]
+    pages = {p: [" ".join(line.split()) for line in blocks] for p, blocks in pages.items()}
+    rows = spark.createDataFrame([("h", p, blocks) for p, blocks in pages.items()], "host string, page long, blocks array<string>")
+    got = {x.page: x.unique for x in html_text._unique_runs(rows, 8).collect()}
+    want = unique_runs(pages, 8)
+    assert {p: got.get(p, "") for p in pages} == want
+    assert all(menu not in text for text in want.values()) and all(line in want[p] for p in range(0, 40, 4) for line in pages[p] if "other" in line)
+
+
+def test_versions_of_an_article_keep_their_text(spark):
+    article = "the river rose all night and by morning the lower houses of the village stood in brown water"
+    menu = "<div>home news sport weather travel food games and much more</div>"
+    pages = [menu + f"<p>{article}</p>", menu + f"<p>{article.replace('brown', 'cold')}</p>", menu + "<p>a new bakery opens on monday</p>"]
+    alone = [p.removeprefix(menu) for p in pages[:2]]
+    rows = [(i, f"http://{'b' if i > 2 else 'a'}/{i}", p) for i, p in enumerate(pages + alone)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    changed = article.replace("brown", "cold")
+    assert got == {0: article, 1: changed, 2: "a new bakery opens on monday", 3: article, 4: changed}
+
+
 def test_names_do_not_hide_the_article():
     for page in ("<div class='no-sidebar'><article>Text</article></div>", "<article class='comments-open'>Text</article>",
                  "<div class='has-sidebar'>Text</div>", "<div id='search'>Find<article>Text<p class='share'>Send</p></article></div>",
