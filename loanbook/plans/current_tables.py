@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanbook.functions import rules
 from loanbook.plans import jobs, quality
 from loanbook.sources import fs
 
@@ -52,14 +53,14 @@ def take_in(source: DataFrame, table: str, kind: CurrentTable, until: dt.datetim
     spark = source.sparkSession
     last, done = jobs.last_commit(spark, table)
     lo = done["hwm"] if done else None
-    hi = jobs.upper_bound(source, until)
-    if hi is None or (lo is not None and hi <= lo):
-        return 0
-    part = F.coalesce(kind.part(), F.lit("none")).alias("part")
+    hi = rules.utc_micros(until) if until is not None else None
     new = jobs.loaded_between(source, lo, hi)
-    touched = [r["part"] for r in new.select(part).distinct().collect()]  # no more than the table has parts
+    part = F.coalesce(kind.part(), F.lit("none")).alias("part")
+    # No more rows than the table has parts.
+    touched = dict(new.groupBy(part).agg(F.max(F.unix_micros("loaded_at"))).collect())
     if not touched:
         return 0
+    new = jobs.loaded_between(source, lo, hi := max(touched.values()) if hi is None else hi)
     there = done["parts"] if done else {}
     old = _read(spark, table, done["schema"], {p: there[p] for p in touched if p in there}) if done else None
     merged = kind.merge(old, new)

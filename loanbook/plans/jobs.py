@@ -137,16 +137,17 @@ def _commit(spark: SparkSession, table: str, run: int, hwm_micros: int | None) -
     fs.write_text(spark, f"{table}/_commits/{run}", json.dumps({"hwm": hwm_micros}))
 
 
-def loaded_between(df: DataFrame, lo: int | None, hi: int) -> DataFrame:
-    """Rows loaded in (lo, hi], in microseconds since the epoch."""
+def loaded_between(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    """Rows loaded in (lo, hi], in microseconds since the epoch; None leaves an end open."""
     # The bare column is compared, so that the condition reaches the Parquet scan.
-    cond = F.col("loaded_at") <= F.timestamp_micros(F.lit(hi))
+    if hi is not None:
+        df = df.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(hi)))
     if lo is not None:
-        cond = cond & (F.col("loaded_at") > F.timestamp_micros(F.lit(lo)))
-    return df.where(cond)
+        df = df.where(F.col("loaded_at") > F.timestamp_micros(F.lit(lo)))
+    return df
 
 
-def upper_bound(df: DataFrame, until: dt.datetime | None) -> int | None:
+def _upper_bound(df: DataFrame, until: dt.datetime | None) -> int | None:
     if until is not None:
         return rules.utc_micros(until)
     row = df.agg(F.max(F.unix_micros("loaded_at")).alias("m")).first()
@@ -161,7 +162,7 @@ def append_new_reserves(t: LoanTables, table: str, until: dt.datetime | None = N
     spark = t.loans.sparkSession
     last, info = last_commit(spark, table)
     lo = info["hwm"] if info else None
-    hi = upper_bound(t.reserves, until)
+    hi = _upper_bound(t.reserves, until)
     if hi is None or (lo is not None and hi <= lo):
         return 0
     run = last + 1
@@ -208,7 +209,7 @@ def refresh_portfolio(t: LoanTables, table: str, until: dt.datetime | None = Non
     last, info = last_commit(spark, table)
     lo = info["hwm"] if info else None
     layout = dict(info.get("months", {})) if info else {}
-    hi = upper_bound(t.loan_states, until)
+    hi = _upper_bound(t.loan_states, until)
     if hi is None or (lo is not None and hi <= lo):
         return 0
     run = last + 1

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loanbook.config import BUCKETS, ReportConfig
+from loanbook.config import BUCKETS, ReportConfig, add_months, month_end
 from loanbook.functions import rules
 from loanbook.functions.rules import double_ratio
 from loanbook.operators import temporal
@@ -436,27 +436,27 @@ def survival_to_30_dpd(t: LoanTables, cfg: ReportConfig = ReportConfig(),
 
 
 def _project_mix(horizon: int):
-    # Runs on one tiny group holding the 5x5 matrix and the starting bucket
-    # counts, which it turns into shares.
-    def project(pdf):
+    """Turns one row of transition counts into the projected mixes."""
+
+    def project(batches):
         import numpy as np
-        import pandas as pd
+        import pyarrow as pa
 
         index = {b: i for i, b in enumerate(BUCKETS)}
-        n = len(BUCKETS)
-        m = np.zeros((n, n))
-        v = np.zeros(n)
-        for kind, a, b, x in pdf[["kind", "a", "b", "x"]].itertuples(index=False):
-            if kind == "p":
-                m[index[a], index[b]] = x
-            else:
-                v[index[b]] = x
-        v = v / v.sum() if v.sum() else v
-        rows = []
+        moves, mix = np.zeros((len(BUCKETS),) * 2), np.zeros(len(BUCKETS))
+        for row in (r for batch in batches for counts in batch.column("counts").to_pylist() for r in counts):
+            if row["previous"] is not None:
+                moves[index[row["previous"]], index[row["bucket"]]] += row["moved"]
+            mix[index[row["bucket"]]] += row["latest"]
+        unseen = moves.sum(axis=1) == 0
+        moves[unseen, unseen] = 1  # without observed moves, loans stay where they are
+        moves /= moves.sum(axis=1, keepdims=True)
+        mix /= mix.sum() or 1
+        out = []
         for h in range(1, horizon + 1):
-            v = v @ m
-            rows += [(h, b, float(v[index[b]])) for b in BUCKETS]
-        return pd.DataFrame(rows, columns=["horizon", "bucket", "share"])
+            mix = mix @ moves
+            out += [{"horizon": h, "bucket": b, "share": float(x)} for b, x in zip(BUCKETS, mix)]
+        yield pa.RecordBatch.from_pylist(out, pa.schema([("horizon", pa.int32()), ("bucket", pa.string()), ("share", pa.float64())]))
 
     return project
 
@@ -465,27 +465,22 @@ def markov_bucket_projection(t: LoanTables, cfg: ReportConfig = ReportConfig(),
                              window_from: dt.date = dt.date(2026, 1, 31)) -> DataFrame:
     """Bucket mix projected ``horizon`` months ahead with the recent average transition matrix.
 
-    The transition matrix (from the roll-rate mart) and the starting mix
-    (from the month-end book) are distributed aggregations.  What remains is
-    a 5x5 matrix and a 5-vector, whose powers are taken in one small pandas
-    group: that input is bounded by the number of buckets, not by the data.
+    One sample of the history at the month ends from the one before
+    ``window_from`` on gives both the moves between buckets and the starting
+    mix.  They are counted per pair of buckets; only this table, which does not
+    grow with the data, is put into one row and multiplied out.
     """
-    spark = t.loans.sparkSession
-    roll = marts.roll_rate(t, cfg).where(F.col("snapshot_date") >= F.lit(window_from))
-    counts = roll.groupBy(F.col("previous_bucket").alias("a"), F.col("current_bucket").alias("b")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    buckets = spark.createDataFrame([(b,) for b in BUCKETS], "a string")
-    observed = counts.groupBy("a").agg(F.sum("_n").alias("_tot"))
-    p = counts.join(observed, "a").select("a", "b", (F.col("_n") / F.col("_tot")).alias("x"))
-    absorbing = buckets.join(observed, "a", "left_anti").select("a", F.col("a").alias("b"), F.lit(1.0).alias("x"))
-    p = p.unionByName(absorbing).withColumn("kind", F.lit("p"))
-    book = marts.month_end_book(t, cfg).where(F.col("snapshot_date") == F.lit(cfg.last_month_end))
-    v0 = book.groupBy(rules.dpd_bucket("principal_dpd").alias("b")).agg(F.count(F.lit(1)).alias("_n"))
-    v = v0.select(F.lit(None).cast("string").alias("a"), "b", F.col("_n").cast("double").alias("x"),
-                  F.lit("v").alias("kind"))
-    inputs = p.unionByName(v).withColumn("_g", F.lit(0))
-    out = inputs.groupBy("_g").applyInPandas(_project_mix(horizon), "horizon int, bucket string, share double")
-    return out
+    before = month_end(add_months(window_from.replace(day=1), -1))
+    sample = temporal.sample_states(t.loan_states, "month_end", before, cfg.last_month_end, payload=["principal_dpd"])
+    by_day = Window.partitionBy("loan_key").orderBy("snapshot_date")
+    loans = eligible_loans(t.loans, cfg.excluded_products).select("loan_key")
+    moves = (sample.join(loans, "loan_key").withColumn("bucket", rules.dpd_bucket("principal_dpd"))
+             .withColumns({"_before": F.lag("snapshot_date").over(by_day), "_bucket": F.lag("bucket").over(by_day)})
+             .withColumn("previous", F.when(rules.consecutive_months("_before", "snapshot_date"), F.col("_bucket"))))
+    counts = moves.groupBy("previous", "bucket").agg(
+        F.count("previous").alias("moved"), _count_if(F.col("snapshot_date") == F.lit(cfg.last_month_end)).alias("latest"))
+    one_row = counts.agg(F.collect_list(F.struct("previous", "bucket", "moved", "latest")).alias("counts"))
+    return one_row.mapInArrow(_project_mix(horizon), "horizon int, bucket string, share double")
 
 
 def daily_portfolio_at_risk(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
