@@ -76,6 +76,29 @@ def sample_states(states: DataFrame, dates: str, first: dt.date, last: dt.date,
     return first_per_group(points, ["loan_key", "snapshot_date"], ordering.state_order(), payload)
 
 
+def states_by_month(compact: DataFrame, first: dt.date, last: dt.date, payload: Sequence[str]) -> DataFrame:
+    """``loan_key``, ``month`` (its first day) and ``states``: those that hold on a day of the month in ``[first, last]``.
+
+    For a compacted history, whose loans have one state per start day: a
+    month then holds at most that many.  Rows are kept together by loan.
+    """
+    lo = F.greatest(F.coalesce(F.col("valid_from"), F.lit(first)), F.lit(first))
+    hi = F.least(F.coalesce(state_last_day(F.col("valid_to")), F.lit(last)), F.lit(last))
+    months = F.when(lo <= hi, F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), _one_month()))
+    pieces = compact.select("loan_key", F.explode(months).alias("month"), F.struct("valid_from", "valid_to", *payload).alias("state"))
+    return pieces.repartition("loan_key").groupBy("loan_key", "month").agg(F.collect_list("state").alias("states"))
+
+
+def each_day(months: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of :func:`states_by_month` for each day that a state covers: ``snapshot_date`` and ``state``, the one that started last."""
+    days = F.sequence(F.greatest("month", F.lit(first)), F.least(F.last_day("month"), F.lit(last)))
+    # Start days differ, so the greatest struct is the first in state order.
+    on_day = F.transform(days, lambda d: F.struct(d.alias("snapshot_date"), F.array_max(
+        F.filter("states", lambda s: covers(s["valid_from"], s["valid_to"], d))).alias("state")))
+    rest = [c for c in months.columns if c not in ("month", "states")]
+    return months.select(*rest, F.inline(on_day)).where(F.col("state").isNotNull())
+
+
 def compact_states(states: DataFrame, count_as: str | None = "versions") -> DataFrame:
     """One state per loan and start day: the first in state order, with the
     number of rows it stands for.  Sampling a compacted history at any date
@@ -136,7 +159,7 @@ def assignment_as_of(facts: DataFrame, assignments: DataFrame, day_col: str,
 __all__ = [
     "STATE_COLUMNS", "STATE_VALUES", "assignment_as_of", "assignment_at_month_ends",
     "assignment_on_day", "compact_states", "covered_days", "covered_month_ends", "covers",
-    "month_calendar", "sample_states",
+    "each_day", "month_calendar", "sample_states", "states_by_month",
 ]
 
 

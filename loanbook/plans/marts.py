@@ -94,19 +94,23 @@ def month_end_book(t: LoanTables, cfg: ReportConfig = ReportConfig(),
                        *[c for c in extra if c != "loan_id"])
 
 
-def daily_book(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def daily_book(t: LoanTables, cfg: ReportConfig = ReportConfig(), tasks: int | None = None) -> DataFrame:
     """Every eligible loan's state on every day of the period.
 
     The history is first compacted to one state per loan and start day (the
-    answer on any day is unchanged), which keeps restated loans from
-    multiplying before the per-day expansion.
+    answer on any day is unchanged).  States then meet by loan and month, and
+    days are only told apart after the last exchange, so what is exchanged
+    does not grow with the number of days.  With ``tasks`` the rows come in so
+    many parts, in the order of their months.
     """
     compact = temporal.compact_states(t.loan_states, count_as=None)
-    daily = temporal.sample_states(compact, "day", cfg.start, cfg.last_month_end,
-                                   payload=["principal", "interest", "dpd", "principal_dpd"])
+    months = temporal.states_by_month(compact, cfg.start, cfg.last_month_end, ["principal", "interest", "dpd", "principal_dpd"])
     loans = eligible_loans(t.loans, cfg.excluded_products).select("loan_key", "loan_id", "branch_id")
-    return daily.join(loans, "loan_key").select(
-        "loan_id", "snapshot_date", "branch_id", "principal", "interest", "dpd", "principal_dpd")
+    months = months.join(loans, "loan_key")
+    if tasks:
+        months = months.repartitionByRange(tasks, "month", "loan_key")
+    return temporal.each_day(months, cfg.start, cfg.last_month_end).select(
+        "loan_id", "snapshot_date", "branch_id", "state.principal", "state.interest", "state.dpd", "state.principal_dpd")
 
 
 # --------------------------------------------------------------------------- portfolio

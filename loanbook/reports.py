@@ -56,13 +56,12 @@ def month_end_book(spark: SparkSession, base: str) -> DataFrame:
 def daily_book(spark: SparkSession, base: str) -> DataFrame:
     """The daily book, published partitioned by day.
 
-    Rows are range-partitioned on (day, loan) before the write, so each task
-    writes one or two days and a large day is split over several tasks.
+    Each task writes the days of about a month, for as many loans as it can sort in memory.
     """
-    df = marts.daily_book(_tables(spark, base), CFG)
-    cols = df.columns
-    df = df.repartitionByRange("snapshot_date", "loan_id")
-    return _publish(spark, "daily_book", df, cols, ["snapshot_date"])
+    t = _tables(spark, base)
+    loans_a_task = 4_000_000 // 31
+    df = marts.daily_book(t, CFG, tasks=len(CFG.month_ends) * (t.loans.count() // loans_a_task + 1))
+    return _publish(spark, "daily_book", df, df.columns, ["snapshot_date"])
 
 
 def expand_months(spark: SparkSession, base: str) -> DataFrame:

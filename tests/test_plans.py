@@ -50,3 +50,13 @@ def test_mart_builders_have_no_python_or_cartesian(spark, sf, name):
                 "SinglePartition"):
         assert bad not in p, bad
     assert "Exchange" in p
+
+
+def test_days_of_the_book_are_told_apart_after_the_last_exchange(spark, sf):
+    from loanbook.config import ReportConfig
+    from loanbook.plans import marts
+    from loanbook.sources.tables import LoanTables
+
+    p = marts.daily_book(LoanTables(spark, sf), ReportConfig(), tasks=12)._jdf.queryExecution().executedPlan().toString()
+    above, found, _ = p.partition("Generate")
+    assert found and "Exchange" not in above and "Exchange" in p
