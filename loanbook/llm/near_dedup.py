@@ -20,6 +20,7 @@ which have little in common beyond it, are not compared with each other.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,78 +30,131 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.storage import settled, stored
-from loanbook.llm.words import MAX_WORDS, slices
+from loanbook.llm.words import slices
 
 WORDS = 5  # in a shingle
 ROWS, BANDS = 5, 46  # values in a band, bands
 PERMUTATIONS = ROWS * BANDS // 2
-CHUNK = 1 << 12  # shingles permuted at once
+CHUNK = 1 << 10  # shingles permuted at once
+BYTES = 1 << 15  # of text hashed at once; a longer word is hashed whole
 FEW = 32  # so many members are compared with each other; more are split
 REST = 1  # pairs a set: once all parts together hold no more, they are compared instead of split again
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
 class Shingler:
-    """Turns texts into sorted arrays of their distinct shingles' hashes."""
+    """Turns texts into sorted arrays of their distinct shingles' hashes.
+
+    A word's hash is the sum, over its bytes, of a random number for the byte
+    times one for its place, so all words of many texts are hashed together.
+    """
 
     def __init__(self) -> None:
-        self.hashes = _Hashes()
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().lower().split()  # of bytes: A to Z, and ASCII white space only
-        if len(words) < WORDS:
-            return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), len(words))] if words else [], np.uint64)
-        if len(self.hashes) > MAX_WORDS:
-            self.hashes.clear()
-        h = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        n = len(h) - WORDS + 1
-        shingles = h[:n]
-        for i in range(1, WORDS):
-            shingles = _mix(shingles) + h[i : i + n]
-        return np.unique(_mix(shingles))
+        self.random = np.random.default_rng(21)
+        self.of_byte = self.random.integers(1, 2**63, 256, dtype=np.uint64)
+        self.of_byte[ord("A") : ord("Z") + 1] = self.of_byte[ord("a") : ord("z") + 1]
+        self.is_space = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+        self.of_byte[self.is_space] = 0
+        self.of_place = np.zeros(0, np.uint64)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = texts.fill_null("").cast(pa.large_string())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        starts, hashes = self._words(data, ends)
+        shingles = _shingled(hashes, WORDS)
+        sets = []
+        for a, b in itertools.pairwise(np.searchsorted(starts, ends).tolist()):
+            own = np.sort(shingles[a : b - WORDS + 1]) if b - a >= WORDS else _shingled(hashes[a:b], b - a)
+            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) > 1 else own)
+        return sets
+
+    def _words(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts, and its hash."""
+        space = self.is_space[data]
+        first = ~space
+        first[1:] &= space[:-1]
+        begins = ends[ends < len(data)]
+        first[begins] = ~space[begins]
+        starts = np.flatnonzero(first)
+        hashes = np.empty(len(starts), np.uint64)
+        cuts = [*np.unique(np.searchsorted(starts, np.arange(0, len(data), BYTES))).tolist(), len(starts)]
+        for a, b in itertools.pairwise(cuts):
+            if a == b:
+                continue
+            begin, end = starts[a], starts[b] if b < len(starts) else len(data)
+            own = starts[a:b] - begin
+            sizes = np.diff(own, append=end - begin)
+            while len(self.of_place) < sizes.max():
+                self.of_place = np.concatenate([self.of_place, self.random.integers(0, 2**63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)])
+            place = np.arange(end - begin) - np.repeat(own, sizes)
+            hashes[a:b] = np.add.reduceat(self.of_byte[data[begin:end]] * self.of_place[place], own)
+        return starts, _mix(hashes)
+
+
+def _shingled(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` words."""
+    n = len(words) - size + 1
+    if n < 1 or not size:
+        return words[:0]
+    shingles = words[:n]
+    for i in range(1, size):
+        shingles = _mix(shingles) + words[i : i + n]
+    return _mix(shingles)
 
 
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(20)
-    numbers = random.integers(0, 2**63, (2, PERMUTATIONS, 1), dtype=np.uint64)
-    return numbers[0] * np.uint64(2) + np.uint64(1), numbers[1]
+    numbers = random.integers(0, 2**31, (2, PERMUTATIONS, 1), dtype=np.uint32)
+    return numbers[0] * np.uint32(2) + np.uint32(1), numbers[1]
 
 
-def bands(shingles: np.ndarray, permutations: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """One number per band: equal in two documents if the band's signature values are."""
+def bands(sets: list[np.ndarray], permutations: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A row for each set with one number per band: equal in two sets if the band's signature values are.
+
+    The upper halves of the hashes are permuted.  Sets that agree in a band by
+    chance are told apart when their shingles are compared.
+    """
     factor, flip = permutations
-    low, high = np.full(PERMUTATIONS, 2**64 - 1, np.uint64), np.zeros(PERMUTATIONS, np.uint64)
-    for i in range(0, len(shingles), CHUNK):
-        mixed = (shingles[i : i + CHUNK] ^ flip) * factor
-        low, high = np.minimum(low, mixed.min(axis=1)), np.maximum(high, mixed.max(axis=1))
-    values = np.concatenate([low, high]).reshape(BANDS, ROWS)
+    values = np.empty((len(sets), 2, PERMUTATIONS), np.uint32)
+    for (low, high), shingles in zip(values, sets):
+        low[:], high[:] = 2**32 - 1, 0
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
+        for i in range(0, len(short), CHUNK):
+            mixed = (short[i : i + CHUNK] ^ flip) * factor
+            np.minimum(low, mixed.min(axis=1), out=low)
+            np.maximum(high, mixed.max(axis=1), out=high)
+    rows = values.reshape(len(sets), BANDS, ROWS).astype(np.uint64)
     key = np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
-        key = _mix(key + np.uint64(1)) + values[:, i]
+        key = _mix(key + np.uint64(1)) + rows[:, :, i]
     return _mix(key).view(np.int64)
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """An Arrow column of lists of longs."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *(r.view(np.int64) for r in rows)]))
+
+
 def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``bands``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, permutations = Shingler(), _permutations()
         for batch in slices(batches, "text"):
-            sets = [shingler(t) for t in batch.column("text").to_pylist()]
+            sets = shingler(batch.column("text"))
+            found = bands(sets, permutations)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([bands(s, permutations) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+                 pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+                 _lists([row if len(s) else row[:0] for row, s in zip(found, sets)])],
                 names=["doc_id", "n_shingles", "set_id", "bands"])
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
@@ -113,8 +167,7 @@ def full_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in slices(batches, "text"):
-            sets = [shingler(t).view(np.int64) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(shingler(batch.column("text")))], names=["doc_id", "shingles"])
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, shingles array<long>")
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -101,6 +102,19 @@ def test_near_duplicates(spark, docs, by_id):
     assert near_dedup.near_duplicates(empty(spark)).isEmpty()
 
 
+def test_shingles_of_many_texts_at_once():
+    """Made-up texts of odd shape, hashed together, have the sets that their words say."""
+    r = random.Random(4)
+    texts = [None, "", " \t", "A b", "a\x0bB ", "ab", "É a b c d", "é a b c d", "x" * 70_000 + " y", "x" * 69_999 + "z y", "a b c d e a b c d e a"]
+    texts += [r.choice(["", " "]) + r.choice(" \n\r").join(r.choices(["a", "B", "b", "ba", "\xa0"], k=r.randrange(8))) for _ in range(300)]
+    words = [(t or "").encode().lower().split() for t in texts]
+    want = [frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset() for w in words]
+    got = near_dedup.Shingler()(pa.array([None, "before", *texts])[2:])
+    assert [len(s) for s in got] == [len(s) for s in want] and all((s[1:] > s[:-1]).all() for s in got)
+    pairs = set(zip(want, (s.tobytes() for s in got)))
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
 @pytest.mark.parametrize("seed, rest", [(5, 0), (5, 1)])
 def test_near_duplicates_in_crowded_bands(spark, monkeypatch, seed, rest):
     """Made-up edited copies of one text: some linked with it, some only with each other, some with none."""
