@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def candidate(order: Sequence[Column], payload: Sequence[str]) -> Column:
+def candidate(order: Sequence[Column | str], payload: Sequence[str]) -> Column:
     """A row as a struct whose ``max`` is the row that sorts first under ``order``; its payload is in the named fields."""
-    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
+    return F.struct(*[o if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(order)], *[c for c in payload if c not in order_names(order)])
 
 
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def order_names(order: Sequence[Column | str]) -> set[str]:
+    return {o for o in order if isinstance(o, str)}
+
+
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                     payload: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One row per ``keys``: the payload of the row that sorts first under ``order``.
 
@@ -25,6 +29,7 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     group size never bounds task size.  ``count_as`` adds the group's row count.
     """
     keys = list(keys)
+    order = [o for o in order if not (isinstance(o, str) and o in keys)]  # the same in the whole group
     aggs = [F.max(candidate(order, [c for c in payload if c not in keys])).alias("_top")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))

@@ -126,11 +126,12 @@ def portfolio_snapshots(t: LoanTables, cfg: ReportConfig = ReportConfig()) -> Da
     loans = loans_with_status(t, cfg).select(
         "loan_key", "loan_id", "customer_id", "product_id", "amount", "client_status",
         "branch_id", "office_id")
-    facts = starts.select("loan_key", "snapshot_date", "principal", "interest", "dpd").join(loans, "loan_key")
+    # The loans' columns come last: facts and assignments then meet as narrow rows.
+    facts = starts.select("loan_key", "snapshot_date", "principal", "interest", "dpd")
     with_officer = temporal.assignment_as_of(facts, t.officer_assignments, "snapshot_date",
                                              cfg.start, cfg.last_month_end)
     users = t.users.select("user_key", F.col("full_name").alias("officer_name"))
-    out = with_officer.join(users, "user_key", "left")
+    out = with_officer.join(loans, "loan_key").join(users, "user_key", "left")
     return out.select(
         "customer_id", "loan_id", "product_id", "snapshot_date", "principal", "interest", "dpd",
         "client_status", rules.repayment_status().alias("repayment_status"), "officer_name",

@@ -74,7 +74,9 @@ def current_state_stream(states: DataFrame) -> DataFrame:
     """Per loan, the first state in state order among all rows seen so far
     (a streaming aggregate whose state is one row per loan)."""
     payload = [c for c in STATE_COLUMNS if c != "loan_key"]
-    return first_per_group(states, ["loan_key"], ordering.state_order(), payload)
+    # As columns, not names: checkpoints hold the rows in this form.
+    order = [F.col(o) if isinstance(o, str) else o for o in ordering.state_order()]
+    return first_per_group(states, ["loan_key"], order, payload)
 
 
 def run_current_state(spark: SparkSession, landing: str, table: str, checkpoint: str,

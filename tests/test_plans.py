@@ -60,3 +60,14 @@ def test_days_of_the_book_are_told_apart_after_the_last_exchange(spark, sf):
     p = marts.daily_book(LoanTables(spark, sf), ReportConfig(), tasks=12)._jdf.queryExecution().executedPlan().toString()
     above, found, _ = p.partition("Generate")
     assert found and "Exchange" not in above and "Exchange" in p
+
+
+def test_picked_states_carry_each_column_once(spark, sf):
+    from loanbook.functions import ordering
+    from loanbook.operators.topn import candidate
+    from loanbook.sources.tables import LoanTables
+
+    state = LoanTables(spark, sf).loan_states.select(candidate(ordering.state_order(), ["loan_id", "valid_to", "dpd"]).alias("state"))
+    names = state.schema["state"].dataType.names
+    assert sorted(n for n in names if not n.startswith("_")) == sorted(
+        ["valid_from", "valid_to", "principal", "dpd", "principal_dpd", "interest", "loaded_at", "loan_id"]) and len(names) == 9
