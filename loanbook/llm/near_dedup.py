@@ -10,12 +10,11 @@ full sets.
 Documents with equal sets are one class and enter once.  A band shared by many
 classes is not turned into all its pairs.  The member that agrees with the
 others in most bands leads and is compared with them; most near copies are
-linked then.  Two sets that are linked with each other, but not both with the
-leader, either share a shingle that the leader lacks, or one of them is smaller
-than the leader and both lie largely within it.  So a band with unlinked
-members is split by such shingles, with one more part for the second case, and
-each part again has a leader.  No link is lost, and edited copies of one text,
-which have little in common beyond it, are not compared with each other.
+linked then.  Where a band still holds unlinked members, all that have the same
+leader are dealt to blocks of bounded size, and a task counts the common
+shingles of two whole blocks at once, so a set is sent once for each block and
+not once for each pair.  No link is lost, and the number of steps does not
+depend on how many edited copies a text has.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.storage import settled, stored
@@ -37,8 +37,9 @@ ROWS, BANDS = 5, 46  # values in a band, bands
 PERMUTATIONS = ROWS * BANDS // 2
 CHUNK = 1 << 10  # shingles permuted at once
 BYTES = 1 << 15  # of text hashed at once; a longer word is hashed whole
-FEW = 32  # so many members are compared with each other; more are split
-REST = 1  # pairs a set: once all parts together hold no more, they are compared instead of split again
+FEW = 1 << 11  # sets in a block; BLOCK shingles, unless one set has more
+BLOCK = 1 << 20
+REST = 1 / 128  # shingles in more than this share of two blocks' pairs are counted by matrix product, the rest pair by pair
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -223,32 +224,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     members = stored(_undecided(entries), "members")
     sets = stored(full_sets(docs.join(members.select(F.col("doc").alias(key)).distinct(), key, "left_semi"), key, text), "sets")
 
-    n_classes = classes.count()
-    links = tested = others = joined = None
-    while not (members.isEmpty() and (others is None or others.isEmpty())):
-        led = stored(_led(members), "led")
-        pairs = _to_compare(led.select("doc", "n", "component", "leader"), percent)
-        pairs = (pairs if others is None else pairs.union(others)).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        found = stored(_confirmed(pairs, sets, percent), "confirmed")
-        if joined is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            joined = components(links).select(F.col("node").alias("doc"), F.col("component").alias("joined"))
-        rest = led.join(joined, "doc", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
-        rest = stored(_undecided(rest), "rest")
-        sizes = rest.groupBy("part").count()
-        n_pairs = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
-        few = sizes.select("part", ((F.col("count") <= FEW) | F.lit(n_pairs <= REST * n_classes)).alias("few"))
-        rest = rest.join(few, "part")
-        near = rest.where("few").select("part", F.struct("doc", "n", "component").alias("leader"))
-        others = stored(_to_compare(rest.where("few").drop("leader").join(near, "part").where("doc < leader.doc"), percent), "others")
-        members = stored(_undecided(_split(rest.where("not few"), sets, percent)), "members")
-
-    component = F.col("doc")
-    if links is not None:
-        classes = classes.join(joined, "doc", "left")
-        component = F.coalesce("joined", "doc")
+    led = stored(_led(members), "led")
+    links = stored(_confirmed(_to_compare(led, percent), sets, percent), "confirmed")
+    joined = components(links)
+    rest = led.join(joined.withColumnRenamed("node", "doc").withColumnRenamed("component", "joined"), "doc", "left")
+    rest = _undecided(rest.withColumn("component", F.coalesce("joined", "component")))
+    heads = joined.select(F.col("node").alias("lead"), F.col("component").alias("head"))
+    rest = (rest.select(F.col("leader.doc").alias("lead"), "doc", "n", "component").distinct().join(heads, "lead", "left")
+            .select("lead", "doc", "n", F.coalesce(F.col("component") == F.col("head"), F.lit(False)).alias("linked")))
+    found = stored(_links_in_blocks(stored(rest, "rest"), sets, percent), "found")
+    if not found.isEmpty():
+        joined = components(links.union(found))
+
+    classes = classes.join(joined.select(F.col("node").alias("doc"), F.col("component").alias("joined")), "doc", "left")
+    component = F.coalesce("joined", "doc")
     named = classes.select("set_id", component.alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -284,39 +273,93 @@ def _to_compare(led: DataFrame, percent: int) -> DataFrame:
             .select(F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")).distinct())
 
 
-def _split(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members by the shingles that their leader lacks, and those that may be linked without any.
+def _links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all linked sets with the same leader, ``lead``.
 
-    Linked sets of n and m shingles have ``share * (n + m)`` in common at
-    least.  What a set has in common with the leader covers partners up to a
-    size of ``within``; for larger ones it must share ``needed`` of its other
-    shingles.  All members sort theirs from rare to common, so partners still
-    meet if each leaves out its last ``needed - 1``, and what most members
-    share seldom decides.  If ``within`` is below the leader's size, a set is
-    not linked with the leader, and its partners without such a shingle are
-    smaller than the leader.
+    Sets that are ``linked`` with the leader have blocks of their own, which are
+    not compared with each other.
     """
-    leading = sets.select(F.col("doc_id").alias("lead"), F.col("shingles").alias("led_by"))
-    apart = (members.groupBy(F.col("leader.doc").alias("lead"), "doc").agg(
-                F.first("n").alias("n"), F.first("component").alias("component"), F.min("least").alias("least"))
-             .join(sets.withColumnRenamed("doc_id", "doc"), "doc").join(leading, "lead")
-             .select("lead", "doc", "n", "component", "least", F.size("led_by").alias("size"), F.array_except("shingles", "led_by").alias("own")))
-    common = F.col("n") - F.size("own")
-    within = F.floor(common * (100 + percent) / percent) - F.col("n")
-    partner = F.greatest("least", F.ceil(F.col("n") * percent / 100))
-    needed = F.greatest(F.lit(1), F.ceil((F.col("n") + partner) * percent / (100 + percent)) - common)
-    apart = stored(apart.withColumn("within", within).withColumn("shown", F.size("own") - needed + 1), "apart")
-
-    inside = (apart.where("n < size or (within < size and within >= least)")
-              .select(F.xxhash64("lead").alias("part"), "doc", "n", "component"))
-    own = stored(apart.where("shown > 0").select("lead", "doc", F.explode("own").alias("shingle"))
-                 .select("lead", "doc", F.xxhash64("lead", "shingle").alias("part")), "shingles")
-    shared = own.join(own.groupBy("part").agg(F.count("*").alias("members")).where("members > 1"), "part")
-    # Shingles of one member only come first in its order; they are counted, not kept.
-    order = Window.partitionBy("lead", "doc").orderBy("members", "part")
-    number = F.count("*").over(Window.partitionBy("lead", "doc"))
-    placed = shared.withColumn("nth", F.row_number().over(order) - number).join(apart.drop("least", "within", "size"), ["lead", "doc"])
-    return inside.union(placed.where(F.col("nth") + F.size("own") <= F.col("shown")).select("part", "doc", "n", "component"))
+    def blocks(linked: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(linked) / FEW, F.coalesce(F.sum(F.when(linked, F.col("n"))), F.lit(0)) / BLOCK))
+
+    numbers = members.groupBy("lead").agg(blocks(F.col("linked")).alias("near"), blocks(~F.col("linked")).alias("far")).where("far > 0")
+    deal = lambda number: F.pmod(F.xxhash64("doc"), F.greatest(F.col(number), F.lit(1)))
+    dealt = members.join(numbers, "lead").select(
+        "lead", "doc", F.when(F.col("linked"), deal("near")).otherwise(F.col("near") + deal("far")).alias("block"),
+        F.sequence(F.when(F.col("linked"), F.col("near")).otherwise(F.lit(0)), F.col("near") + F.col("far") - 1).alias("others"))
+    pairs = (dealt.join(sets.withColumnRenamed("doc_id", "doc"), "doc").withColumn("other", F.explode("others"))
+             .select("lead", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     (F.col("block") > F.col("other")).alias("second"), "doc", "shingles"))
+
+    def run(group: pa.Table) -> pa.Table:
+        docs, second = group.column("doc").to_numpy(), group.column("second").to_numpy()
+        shingles = group.column("shingles").combine_chunks()
+        sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
+        numbers = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
+        # A block paired with itself has one side only.
+        sides = [~second, second] if second.any() and not second.all() else [np.ones(len(docs), bool)] * 2
+        common = common_shingles(*((sizes[side], numbers[np.repeat(side, sizes)]) for side in sides))
+        a, b = sides
+        enough = -(-(sizes[a][:, None] + sizes[b]) * percent // (100 + percent))
+        return pa.table(dict(zip("ab", _stars(common >= enough, docs[a], docs[b]))))
+
+    return pairs.groupBy("lead", "low", "high").applyInArrow(run, "a long, b long")
+
+
+def common_shingles(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b``.
+
+    Both are given as the sizes of their sets and the numbers of all their
+    shingles, set by set.
+    """
+    (size_a, of_a), (size_b, of_b) = a, b
+    row_a, row_b = np.repeat(np.arange(len(size_a)), size_a), np.repeat(np.arange(len(size_b)), size_b)
+    n = max(of_a.max(), of_b.max()) + 1
+    in_a, in_b = np.bincount(of_a, minlength=n), np.bincount(of_b, minlength=n)
+    frequent = in_a * in_b > REST * len(size_a) * len(size_b)
+    common = np.zeros((len(size_a), len(size_b)), np.float32)
+
+    chosen = np.flatnonzero(frequent)
+    for i in range(0, len(chosen), CHUNK):
+        place = np.full(n, -1)
+        place[chosen[i : i + CHUNK]] = np.arange(len(chosen[i : i + CHUNK]))
+        has = []
+        for size, row, of in ((len(size_a), row_a, of_a), (len(size_b), row_b, of_b)):
+            at = place[of]
+            has.append(np.zeros((size, CHUNK), np.float32))
+            has[-1][row[at >= 0], at[at >= 0]] = 1
+        common += has[0] @ has[1].T
+
+    rare = ~frequent[of_a] & (in_b[of_a] > 0)
+    row_a, of_a = row_a[rare], of_a[rare]
+    row_b, starts = row_b[np.argsort(of_b, kind="stable")], np.cumsum(in_b) - in_b
+    ends = np.cumsum(in_b[of_a])
+    cuts = [*np.unique(np.searchsorted(ends, np.arange(0, ends[-1], BLOCK))).tolist(), len(ends)] if len(ends) else []
+    for x, y in itertools.pairwise(cuts):
+        times = in_b[of_a[x:y]]
+        before = np.cumsum(times) - times
+        partner = row_b[np.arange(times.sum()) + np.repeat(starts[of_a[x:y]] - before, times)]
+        np.add.at(common, (np.repeat(row_a[x:y], times), partner), 1)
+    return common
+
+
+def _stars(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the links between ``a`` and ``b``, as few as connect the same documents: each with the first of its group."""
+    roots, members = [a[:0]], [a[:0]]
+    left = linked.any(axis=1)
+    while left.any():
+        new = np.zeros(len(a), bool)
+        new[left.argmax()] = True
+        root, rows, columns = a[left.argmax()], new.copy(), np.zeros(len(b), bool)
+        while new.any():
+            reached = linked[new].any(axis=0) & ~columns
+            columns |= reached
+            new = linked[:, reached].any(axis=1) & ~rows
+            rows |= new
+        members += [a[rows], b[columns]]
+        roots.append(np.full(rows.sum() + columns.sum(), root))
+        left &= ~rows
+    return np.concatenate(roots), np.concatenate(members)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

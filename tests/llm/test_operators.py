@@ -136,6 +136,20 @@ def test_near_duplicates_in_crowded_bands(spark, monkeypatch, seed, rest):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()} == expected
 
 
+def test_many_edited_copies_take_no_more_steps(spark, monkeypatch):
+    """Made-up copies of one text, most of them edited too much to be linked with it."""
+    r = random.Random(8)
+    word = lambda: r.choice(WORDS) + str(r.randrange(1000))
+    base = [word() for _ in range(150)]
+    by_id = {i: " ".join(w if r.random() > 0.05 else r.choice(["", w + word()]) for w in base) for i in range(200)}
+    steps, stored = [], near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    docs = spark.createDataFrame(list(by_id.items()), "doc_id long, text string")
+    got = {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in near_dedup.near_duplicates(docs).collect()}
+    assert got == linked_groups(by_id) and len({component for _, component, _ in got.values()}) > 50
+    assert steps.count("led") == steps.count("confirmed") == 1
+
+
 def test_components_of_a_long_chain(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = spark.createDataFrame(list(zip(chain, chain[1:])) + [(500, 501), (7, 7)], "a long, b long")
