@@ -1,8 +1,7 @@
 """Extract the main text of web pages.
 
 What a page marks up as something else (menus, headers, footers, sidebars,
-notices, adverts, forms, scripts, comments) goes first.  If the page marks its
-article, that is the main text, whole.  On other pages the text left over
+notices, adverts, forms, scripts, comments) goes first.  The text left over
 still holds unmarked boilerplate.  It is found as the long token strings that
 distinct pages of a host share: the suffixes of all pages of a host, cut to a
 fixed number of tokens, are brought together by their beginning, as neighbours
@@ -10,6 +9,10 @@ in a suffix array would be; tokens covered by a suffix seen on different pages
 are removed, and the unique runs stay.  Versions of one article share long
 strings too.  So a string only counts as boilerplate if pages that share it
 differ in most of their other blocks.
+
+If a page marks its article, the main text is in there, and what it shares with
+some other pages is mostly quoted.  There only whole blocks go, and only if
+their strings are on nearly all pages of the host, as a site's notices are.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from loanbook.llm.storage import stored
 from loanbook.llm.words import slices
 
 SHARED_TOKENS = 8  # a token string this long on several pages is boilerplate; so is a shorter whole block
+# In marked articles, boilerplate is on this share of the host's pages, and on this many.
+SITE_SHARE, SITE_PAGES = 0.9, 10
 
 # HTML elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -118,7 +123,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     """``key``, ``url`` and ``text``: the main text, its blocks joined by line breaks.
 
     A null or empty page has an empty text.  Pages without a host are compared
-    with each other.  Copies of a page do not count as different pages, and
+    with each other, marked articles with marked articles.  Copies of a page do not count as different pages, and
     versions of an article keep what they share.
     """
 
@@ -134,6 +139,12 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     parsed = parsed.withColumns({"page": F.xxhash64("blocks"), "host": F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))})
     text = F.array_join("blocks", "\n")
     unmarked = parsed.where(~F.col("marked") & (F.size("blocks") > 0))
+    articles = parsed.where("marked")
+    starts = stored(_site_starts(articles, shared_tokens), "site-starts")
+    if not starts.isEmpty():
+        site = _site_blocks(articles, starts, shared_tokens).withColumn("marked", F.lit(True))
+        parsed = parsed.join(site, ["host", "page", "marked"], "left")
+        text = F.array_join(F.filter("blocks", lambda _, i: ~F.coalesce(F.array_contains("site", i), F.lit(False))), "\n")
     if unmarked.isEmpty():
         return parsed.select(F.col("id").alias(key), F.col("url").alias(url), text.alias("text"))
     unique = _unique_runs(unmarked.select("host", "page", "blocks").dropDuplicates(["host", "page"]), shared_tokens)
@@ -141,19 +152,65 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             .select(F.col("id").alias(key), F.col("url").alias(url), F.when(F.col("marked"), text).otherwise(F.coalesce("unique", F.lit(""))).alias("text")))
 
 
-def _unique_runs(pages: DataFrame, shared_tokens: int) -> DataFrame:
-    """``host``, ``page`` and ``unique``: the text without token strings that different pages of the host have too."""
+def _site_starts(articles: DataFrame, shared_tokens: int) -> DataFrame:
+    """``host``, ``start`` and ``enough``: first strings of blocks that may be on nearly all pages of the host, and how many pages that takes.
+
+    A block can only be boilerplate as a whole if its first string is.  Copies of
+    a page count here, so this finds too many strings rather than too few.
+    """
+    enough = F.greatest(F.lit(SITE_PAGES), F.ceil(SITE_SHARE * F.count_distinct("page")))
+    hosts = articles.groupBy("host").agg(enough.alias("enough"))
+    starts = articles.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda line: _start(line, shared_tokens)))).alias("start"))
+    return starts.where("start is not null").groupBy("host", "start").count().where(F.col("count") >= SITE_PAGES).join(hosts, "host").where("count >= enough").drop("count")
+
+
+def _start(line: Column, shared_tokens: int) -> Column:
+    """The first tokens of a line, null if it has fewer."""
+    start = F.substring_index(line, " ", shared_tokens)
+    return F.when(start != F.substring_index(line, " ", shared_tokens - 1), start)
+
+
+def _site_blocks(articles: DataFrame, starts: DataFrame, shared_tokens: int) -> DataFrame:
+    """``host``, ``page`` and ``site``: numbers of the blocks that consist of strings on nearly all pages of the host."""
+    pages = articles.select("host", "page", "blocks").dropDuplicates(["host", "page"])
+    lines = _lines(pages).withColumn("start", _start(F.col("line"), shared_tokens)).join(starts, ["host", "start"]).drop("start")
+    suffixes = stored(_suffixes(lines.drop("enough"), shared_tokens), "site-suffixes")
+    shared = _boilerplate(pages.join(suffixes.select("host", "page").distinct(), ["host", "page"], "left_semi"), suffixes.where(_long_enough(shared_tokens)))
+    enough = starts.select("host", "enough").distinct()
+    repeated = shared.join(enough, "host").where("pages >= enough").select("host", "suffix")
+    blocks = ["host", "page", "block"]
+    gone = suffixes.select(blocks).distinct().join(_uncovered(suffixes, repeated, shared_tokens), blocks, "left_anti")
+    return gone.groupBy("host", "page").agg(F.collect_list("block").alias("site"))
+
+
+def _lines(pages: DataFrame) -> DataFrame:
     words = F.size(F.split(F.array_join("blocks", " "), " ")).alias("words")
-    lines = pages.select("host", "page", words, F.posexplode("blocks").alias("block", "line")).withColumn("tokens", F.split("line", " "))
-    suffixes = lines.select("host", "page", "words", "block", "tokens", F.posexplode("tokens").alias("at", "token")).select(
+    return pages.select("host", "page", words, F.posexplode("blocks").alias("block", "line"))
+
+
+def _suffixes(lines: DataFrame, shared_tokens: int) -> DataFrame:
+    """Every token of the lines with the string that begins there."""
+    return lines.withColumn("tokens", F.split("line", " ")).select("host", "page", "words", "block", "tokens", F.posexplode("tokens").alias("at", "token")).select(
         "host", "page", "words", "block", "at", "token", F.slice("tokens", F.col("at") + 1, F.lit(shared_tokens)).alias("suffix"))
-    suffixes = stored(suffixes, "suffixes")
-    long_enough = (F.size("suffix") == shared_tokens) | (F.col("at") == 0)
-    repeated = stored(_boilerplate(pages, suffixes.where(long_enough)).withColumn("repeated", F.lit(True)), "boilerplate")
+
+
+def _long_enough(shared_tokens: int) -> Column:
+    return (F.size("suffix") == shared_tokens) | (F.col("at") == 0)
+
+
+def _uncovered(suffixes: DataFrame, repeated: DataFrame, shared_tokens: int) -> DataFrame:
+    """The rows of ``suffixes`` whose token is in none of the ``repeated`` strings."""
     upto = Window.partitionBy("host", "page", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.when(F.col("repeated") & long_enough, F.col("at") + F.size("suffix"))
-    left = (suffixes.join(repeated, ["host", "suffix"], "left").withColumn("covered", F.max(end).over(upto))
+    end = F.when(F.col("repeated") & _long_enough(shared_tokens), F.col("at") + F.size("suffix"))
+    return (suffixes.join(repeated.withColumn("repeated", F.lit(True)), ["host", "suffix"], "left").withColumn("covered", F.max(end).over(upto))
             .where(F.col("covered").isNull() | (F.col("covered") <= F.col("at"))))
+
+
+def _unique_runs(pages: DataFrame, shared_tokens: int) -> DataFrame:
+    """``host``, ``page`` and ``unique``: the text without token strings that different pages of the host have too."""
+    suffixes = stored(_suffixes(_lines(pages), shared_tokens), "suffixes")
+    repeated = stored(_boilerplate(pages, suffixes.where(_long_enough(shared_tokens))).select("host", "suffix"), "boilerplate")
+    left = _uncovered(suffixes, repeated, shared_tokens)
     words = F.transform(F.array_sort(F.collect_list(F.struct("at", "token"))), lambda x: x["token"])
     runs = left.groupBy("host", "page", "block").agg(F.array_join(words, " ").alias("line"))
     text = F.transform(F.array_sort(F.collect_list(F.struct("block", "line"))), lambda x: x["line"])
@@ -161,7 +218,7 @@ def _unique_runs(pages: DataFrame, shared_tokens: int) -> DataFrame:
 
 
 def _boilerplate(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """``host`` and ``suffix`` of the strings shared by pages that differ in most of their other blocks.
+    """``host`` and ``suffix`` of the strings shared by pages that differ in most of their other blocks, and the number of these ``pages``.
 
     Each page is compared with the longest one that has the string, not with all
     of them, by the pairs of neighbouring words outside the string's block.  They
@@ -177,11 +234,15 @@ def _boilerplate(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
         return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
 
     pairs = stored(pages.select("host", "page", F.transform("blocks", word_pairs).alias("pairs")), "word-pairs")
-    longest = pairs.select("host", F.col("page").alias("longest"), F.array_distinct(F.flatten("pairs")).alias("known"))
-    sizes = F.transform("pairs", lambda p: F.struct(F.size(p).alias("all"), F.size(F.array_intersect(p, F.col("known"))).alias("same")))
+    longest = (pairs.withColumnRenamed("page", "longest").join(places.select("host", "longest").distinct(), ["host", "longest"], "left_semi")
+               .select("host", "longest", F.array_distinct(F.flatten("pairs")).alias("known")))
+    # The longest page may be very long: it is searched once for each page, not for each block.
+    both = F.array_intersect("known", F.array_distinct(F.flatten("pairs")))
+    count = lambda both: F.transform("pairs", lambda p: F.struct(F.size(p).alias("all"), F.size(F.array_intersect(p, both)).alias("same")))
+    sizes = F.transform(F.array(both), count)[0]
     total = lambda field: F.aggregate("sizes", F.lit(0), lambda s, x: s + x[field])
     others = (places.select("host", "page", "longest").distinct().join(pairs, ["host", "page"]).join(longest, ["host", "longest"])
               .select("host", "page", "longest", F.size("known").alias("of_longest"), sizes.alias("sizes")).withColumns({"all": total("all"), "same": total("same")})
               .select("host", "page", "longest", "of_longest", "all", "same", F.posexplode("sizes").alias("block", "own"))
               .where(2 * (F.col("same") - F.col("own.same")) < F.least(F.col("all") - F.col("own.all"), F.col("of_longest") - F.col("own.same"))))
-    return places.join(others, ["host", "page", "longest", "block"], "left_semi").select("host", "suffix").distinct()
+    return places.join(others, ["host", "page", "longest", "block"], "left_semi").groupBy("host", "suffix").agg((F.count_distinct("page") + 1).alias("pages"))

@@ -423,6 +423,22 @@ def test_versions_of_an_article_keep_their_text(spark):
     assert got == {0: article, 1: changed, 2: "a new bakery opens on monday", 3: article, 4: changed}
 
 
+def test_notices_of_a_site_leave_marked_articles(spark):
+    notice = "support our work and read every story first for two euros a month"
+    quote = "the river rose all night and by morning the lower houses stood in water"
+    own = [" ".join(f"{w}{i}" for w in WORDS) for i in range(12)]
+    page = lambda *lines: "<nav>Home</nav><article><h2>Summary</h2>" + "".join(f"<p>{line}</p>" for line in lines) + "</article>"
+    # Site a: the notice is on all pages but one, the quote on most, and one page goes on after the notice's words.
+    lines = {i: [own[i], *[quote] * (i < 8), *[notice + " says anna" * (i == 3)] * (i > 0)] for i in range(12)}
+    rows = [(i, f"http://a/{i}", page(*lines[i])) for i in lines]
+    rows += [(20 + i, f"http://b/{i}", page(own[i], notice)) for i in range(9)]  # too few pages to tell
+    rows += [(40 + i, f"http://c/{i}", page(quote, own[0], f"version {i}")) for i in range(12)]  # one article
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: [line for line in lines[i] if line != notice] for i in lines}
+    want |= {20 + i: [own[i], notice] for i in range(9)} | {40 + i: [quote, own[0], f"version {i}"] for i in range(12)}
+    assert got == {i: "\n".join(["Summary", *kept]) for i, kept in want.items()}
+
+
 def test_names_do_not_hide_the_article():
     for page in ("<div class='no-sidebar'><article>Text</article></div>", "<article class='comments-open'>Text</article>",
                  "<div class='has-sidebar'>Text</div>", "<div id='search'>Find<article>Text<p class='share'>Send</p></article></div>",
