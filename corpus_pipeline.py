@@ -24,8 +24,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     if "lang" not in docs.columns or not (model := language.fit(docs)).languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = language.predict(docs.select(F.struct("*").alias("row"), "text"), model)
-    return rows.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    # The other columns go in a struct, so that none of them is taken for a prediction; each text is sent once.
+    rows = language.predict(docs.select(F.struct("*").dropFields("text").alias("row"), "text"), model, keep_text=True)
+    columns = ["text" if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.where(F.col("lang_pred") != language.UNKNOWN).select(*columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from loanbook.llm.storage import stored
-from loanbook.llm.words import slices
+from loanbook.llm.words import returning_memory, slices
 
 LONGEST = 4  # letters in the longest group
 UNKNOWN = "und"
@@ -72,7 +72,7 @@ def _count_groups(words: DataFrame) -> pa.Table:
                                                   batch.column("lang").take(word), batch.column("count").take(word)],
                                                  names=["size", "key", "lang", "n"])
 
-    return (words.select("word", "lang", "count").mapInArrow(split, "size int, key long, lang string, n long")
+    return (words.select("word", "lang", "count").mapInArrow(returning_memory(split), "size int, key long, lang string, n long")
             .groupBy("size", "key", "lang").agg(F.sum("n").alias("n")).toArrow())
 
 
@@ -136,7 +136,7 @@ def word_scores(model: Model, words: pa.Array) -> np.ndarray:
         hit = model.groups[at] == keys
         at, word = at[hit], word[hit]
         n = np.bincount(word, minlength=len(todo))
-        sums = np.stack([np.bincount(word, c, len(todo)) for c in model.group_scores[at].T], axis=1)
+        sums = np.stack([np.bincount(word, c[at], len(todo)) for c in model.group_scores.T], axis=1)
         found = n > 0
         scores[todo[found]] = sums[found] / n[found, None]
         todo = todo[~found]
@@ -147,28 +147,31 @@ def _predict(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     words = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), NOT_LETTERS)
     doc = pc.list_parent_indices(words).to_numpy()
     flat = words.flatten().dictionary_encode()
-    scores = word_scores(model, flat.dictionary)[flat.indices.to_numpy()]
-    real = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)[flat.indices.to_numpy()]
-    usable = real & ~np.isnan(scores).any(axis=1)
-    n = np.bincount(doc[usable], minlength=len(texts))
-    sums = np.stack([np.bincount(doc[usable], c, len(texts)) for c in scores[usable].T], axis=1)
+    word = flat.indices.to_numpy()
+    scores = word_scores(model, flat.dictionary)
+    real = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)
+    has_letter = np.bincount(doc[real[word]], minlength=len(texts)) > 0
+    usable = (real & ~np.isnan(scores).any(axis=1))[word]
+    doc, word = doc[usable], word[usable]
+    n = np.bincount(doc, minlength=len(texts))
+    # One language after the other: a score of every word for all of them at once would take much memory.
+    sums = np.stack([np.bincount(doc, c[word], len(texts)) for c in scores.T], axis=1)
     means = sums / np.maximum(n, 1)[:, None]
     # How likely each language is by the means, sharper the more words there are.
     odds = np.exp((means - means.max(axis=1, keepdims=True)) * np.sqrt(np.maximum(n, 1))[:, None])
-    has_letter = np.bincount(doc[real], minlength=len(texts)) > 0
     best = np.where(has_letter, odds.argmax(axis=1), -1)
     names = [model.languages[b] if b >= 0 else UNKNOWN for b in best]
     return names, np.where(has_letter, odds.max(axis=1) / odds.sum(axis=1), 0.0)
 
 
-def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, with ``lang_pred`` and ``score`` (0 to 1, how clearly that language leads).
+def predict(docs: DataFrame, model: Model, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` without ``text`` (unless ``keep_text``), with ``lang_pred`` and ``score`` (0 to 1, how clearly that language leads).
 
     A text that is null or has no letter is ``und`` with score 0; so is every
     text if the model has learned no language.  Ties go to the first language
     in alphabetical order.
     """
-    kept = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score") and (keep_text or c != text)]
     schema = StructType([*(docs.schema[c] for c in kept), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -182,7 +185,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores)],
                                              names=schema.names)
 
-    return docs.select(*kept, text).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(returning_memory(run), schema)
 
 
 def held_out(key: str, parts: int, part: int) -> Column:

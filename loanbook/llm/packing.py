@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from loanbook.llm.words import WordTable, slices
+from loanbook.llm.words import WordTable, returning_memory, slices
 
 LETTER, OTHER = "a-zß-öø-ÿ", r"!-&(-@[-`{-~"
 # White space as the tokenizer has it; Python's has four control characters more.
@@ -115,7 +115,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id:
                 [*columns, pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), ids,
                  pa.array(np.full(len(row), task)), pa.array(nth)], names=schema.names)
 
-    return docs.select(*kept, text).mapInArrow(run, schema)
+    return docs.select(*kept, text).mapInArrow(returning_memory(run), schema)
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

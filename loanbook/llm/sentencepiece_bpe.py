@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from loanbook.llm.words import WordTable, slices
+from loanbook.llm.words import WordTable, returning_memory, slices
 
 MARK = "▁"  # stands for a space in the vocabulary
 LETTER, OTHER = "A-Za-zÀ-ÖØ-öø-ÿ", r"\n\r\t!-&(-@[-`{-~"
@@ -167,7 +167,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(flat, pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, ids])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(returning_memory(run), schema)
 
 
 def decoder(model_path: str):

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loanbook.llm.storage import drop_used_shuffles, stored
-from loanbook.llm.words import give_back_memory, slices
+from loanbook.llm.words import give_back_memory, returning_memory, slices
 
 GROUP = 16  # bytes that make an anchor
 SLICE_BYTES = 1 << 20
@@ -205,7 +205,7 @@ def _exchange(rows: DataFrame, items: Callable[[pa.RecordBatch], tuple], parts:
             yield from runs.add(*items(batch))
         yield from runs.send()
 
-    return rows.mapInArrow(send, RUNS).groupBy("part").applyInArrow(_compare, FOUND)
+    return rows.mapInArrow(returning_memory(send), RUNS).groupBy("part").applyInArrow(_compare, FOUND)
 
 
 def _places(starts: list[bytes], sizes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ word when it first meets it and afterwards only looks it up.
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
@@ -75,11 +76,22 @@ def give_back_memory() -> None:
     Spark uses a Python worker for one stage after the other; without this,
     each stage would add to what the ones before have left behind.
     """
+    gc.collect()  # objects that refer to each other, such as a word table and its tokenizer
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU C library
         trim(0)
 
 
+def returning_memory(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, a function for ``mapInArrow``, that returns its memory when it has ended and its variables are gone."""
+
+    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+
+    return whole
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``limit`` bytes in each, one row at least."""
     give_back_memory()

@@ -5,6 +5,8 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from tokenizers import Tokenizer
 from loanbook.llm import (chat, exact_dedup, html_text, language, near_dedup, packing, quality, queries, sentencepiece_bpe, substring_dedup,
                           vector_search)
 from loanbook.llm.storage import settled, stored
+from loanbook.llm.words import returning_memory
 
 WORDS = "the of and to in that is was for with order river stone light paper glass wheel house garden table".split()
 DOCS = "doc_id long, text string, lang string, score string"  # score: a name the operators use too
@@ -315,6 +318,36 @@ def test_rare_words_count_for_languages(spark):
     assert {r.doc_id: r.lang_pred for r in language.predict(texts, model).collect()} == {1: "en", 2: "xx", 3: "xx"}
 
 
+def test_many_languages_need_no_score_for_each_word_of_a_text():
+    scores = np.log(np.random.default_rng(1).random((2, 100)))
+    names = [f"l{i:02}" for i in range(100)]
+    model = language.Model(names, pa.array(["river", "stone"]), scores, np.zeros(0, np.uint64), np.zeros((0, 100)))
+    text = pa.array(["river stone " * 50_000, "stone", None])
+    tracemalloc.start()
+    try:
+        found, _ = language._predict(model, text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [names[scores.sum(axis=0).argmax()], names[scores[1].argmax()], "und"]
+    assert peak < 20e6  # 100,000 words with 100 scores each would be 80 MB
+
+
+def test_tasks_leave_no_memory_behind():
+    class Table:
+        pass
+
+    left = []
+
+    def run(batches):
+        table = Table()
+        table.encode = [table]  # as a word table refers to its tokenizer and back
+        left.append(weakref.ref(table))
+        yield from batches
+
+    assert list(returning_memory(run)([1, 2])) == [1, 2] and left[0]() is None
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = language.held_out("doc_id", 3, 1)
@@ -453,6 +486,18 @@ def test_language_stage_without_labels(spark, docs, by_id):
     assert {r.doc_id for r in rows.collect()} == {i for i, t in by_id.items() if re.search(r"[^\W\d_]", t)}
 
 
+def test_language_stage_keeps_all_columns_and_sends_texts_once(spark, monkeypatch):
+    import corpus_pipeline
+
+    rows = [(1, "the house", "en", "a", 0.5), (2, "12 %", "en", "b", None), (3, None, None, "c", 1.0), (4, "das Haus", "de", None, 2.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, `a.b` string, score double")
+    sent, predict = [], language.predict
+    monkeypatch.setattr(language, "predict", lambda docs, *args, **more: sent.append(docs) or predict(docs, *args, **more))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+    assert sent[0].schema.simpleString().count("text:") == 1
+
+
 def test_pipeline_without_a_language_column(spark, docs, by_id):
     import corpus_pipeline
 
